@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.operators import selection, strata, validation
-from cohort_release.schema import STRATUM_KEYS, UNIT_KEYS
+from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.schema import DEFAULT_PERIOD_START, STRATUM_KEYS, UNIT_KEYS
 from cohort_release.sources import tables
 
 NEXT_WAVE = 3
@@ -143,3 +143,139 @@ def stratified_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     wave, units, _, total, quotas = _wave_quotas(spark, data_dir)
     allocation = strata.allocate_sample(strata.stratum_priority(quotas), wave.number_of_samples, total)
     return strata.stratified_draw(units, allocation, wave.draw_seed, wave.number_of_samples, total)
+
+
+# ---------------------------------------------------------------- pseudonyms and checks
+
+def load_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir))
+
+
+def unmapped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    eligible = _wave_units(spark, data_dir, NEXT_WAVE)[1]
+    return pseudonyms.unmapped_ids(eligible, tables.id_mappings(spark, data_dir))
+
+
+def apply_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = select_subject_events(spark, data_dir)
+    winners = pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir))
+    return pseudonyms.apply_pseudonyms(events, winners)
+
+
+def export_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pseudonyms.export_id_mappings(pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir)))
+
+
+def check_draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wave, units, _, total, quotas = _wave_quotas(spark, data_dir)
+    allocation = strata.allocate_sample(strata.stratum_priority(quotas), wave.number_of_samples, total)
+    drawn = strata.stratified_draw(units, allocation, wave.draw_seed, wave.number_of_samples, total)
+    return checks.check_draw_counts(allocation, drawn)
+
+
+def check_wave_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    drawn = stratified_draw(spark, data_dir)
+    return checks.check_wave_overlap(drawn, ineligible_subjects(spark, data_dir))
+
+
+def check_pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_pseudonym_collisions(tables.id_mappings(spark, data_dir))
+
+
+def check_id_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_id_leaks(tables.prior_release(spark, data_dir), tables.activity_log(spark, data_dir))
+
+
+def mapping_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.mapping_integrity_report(tables.id_mappings(spark, data_dir), tables.activity_log(spark, data_dir))
+
+
+def release_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.release_completeness_check(
+        tables.prior_release(spark, data_dir), tables.id_mappings(spark, data_dir), tables.activity_log(spark, data_dir)
+    )
+
+
+def released_subjects_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.released_subjects_by_wave(tables.prior_release(spark, data_dir))
+
+
+def wave_overlap_across_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.wave_overlap_across_mappings(tables.id_mappings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality and profiles
+
+def _valid(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return validation.valid_events(tables.activity_log(spark, data_dir), keep)
+
+
+def _published_period(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return selection.period_events(
+        tables.activity_log(spark, data_dir), DEFAULT_PERIOD_START, checks.PUBLISHED_PERIOD_END, keep
+    )
+
+
+def _first_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.prior_release(spark, data_dir).where(F.col("wave_id") == F.lit(FIRST_WAVE))
+
+
+def compare_mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.compare_mean_history(_valid(spark, data_dir), _first_release(spark, data_dir))
+
+
+def compare_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.compare_history_percentiles(_valid(spark, data_dir), _first_release(spark, data_dir))
+
+
+def sample_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sample_quality_report(_published_period(spark, data_dir), tables.prior_release(spark, data_dir))
+
+
+def cohort_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cohort_share_comparison(_published_period(spark, data_dir), _first_release(spark, data_dir))
+
+
+def event_type_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_type_mix_comparison(_published_period(spark, data_dir), _first_release(spark, data_dir))
+
+
+def history_percentiles_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.history_percentiles_by_stratum(history_length(spark, data_dir))
+
+
+def organization_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.organization_activity_summary(_valid(spark, data_dir))
+
+
+def cohort_population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.cohort_population_summary(_published_period(spark, data_dir))
+
+
+def multi_stratum_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.multi_stratum_subjects(_published_period(spark, data_dir))
+
+
+def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.duplicate_event_report(tables.activity_log(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.late_arrival_report(_valid(spark, data_dir, ("received_at",)))
+
+
+def exclusion_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    exclusions = selection.explicit_exclusions(tables.exclusion_requests(spark, data_dir))
+    return profiles.exclusion_match_report(exclusions, tables.activity_log(spark, data_dir))
+
+
+def approx_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_history_percentiles(_valid(spark, data_dir))
+
+
+def approx_distinct_subjects_per_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_subjects_per_stratum(_published_period(spark, data_dir))
+
+
+def approx_top_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_organizations(_valid(spark, data_dir))

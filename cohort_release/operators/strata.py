@@ -229,3 +229,29 @@ STRATUM_PRIORITY_SQL = strata_sql(
 )
 ALLOCATE_SAMPLE_SQL = strata_sql("SELECT * FROM allocation")
 STRATIFIED_DRAW_SQL = strata_sql("SELECT * FROM drawn")
+CHECK_DRAW_COUNTS_SQL = strata_sql(r"""
+SELECT coalesce(a.organization_id, d.organization_id) AS organization_id,
+       coalesce(a.professional_cohort, d.professional_cohort) AS professional_cohort,
+       coalesce(a.allocated, 0) AS allocated, coalesce(d.n, 0) AS drawn,
+       coalesce(a.allocated, 0) = coalesce(d.n, 0) AS ok
+FROM allocation a FULL OUTER JOIN
+     (SELECT organization_id, professional_cohort, count(*) AS n FROM drawn GROUP BY ALL) d
+     USING (organization_id, professional_cohort)
+""")
+CHECK_WAVE_OVERLAP_SQL = strata_sql(r"""
+SELECT professional_id, professional_id IN (SELECT professional_id FROM excluded) AS excluded,
+       professional_id IN (SELECT professional_id FROM mapped) AS mapped
+FROM (SELECT DISTINCT professional_id FROM drawn)
+WHERE professional_id IN (SELECT professional_id FROM excluded UNION SELECT professional_id FROM mapped)
+""")
+HISTORY_PERCENTILES_BY_STRATUM_SQL = strata_sql(r"""
+SELECT organization_id, professional_cohort, count(*) AS units,
+       quantile_cont(history_length, 0.1) AS p10, quantile_cont(history_length, 0.5) AS p50,
+       quantile_cont(history_length, 0.9) AS p90, max(history_length) AS max_history
+FROM units GROUP BY ALL
+""")
+UNMAPPED_IDS_SQL = strata_sql(r"""
+SELECT 'organization' AS kind, organization_id AS original_id, count(*) AS events FROM eligible
+WHERE organization_id NOT IN (SELECT original_id FROM id_mappings WHERE kind = 'organization')
+GROUP BY organization_id
+""")

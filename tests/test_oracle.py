@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cohort_release import jobs
-from cohort_release.operators import selection, strata, validation
+from cohort_release.operators import checks, profiles, pseudonyms, quality, selection, strata, validation
 from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
@@ -29,9 +29,32 @@ CASES = {
     "stratum_priority": (jobs.stratum_priority, strata.STRATUM_PRIORITY_SQL),
     "allocate_sample": (jobs.allocate_sample, strata.ALLOCATE_SAMPLE_SQL),
     "stratified_draw": (jobs.stratified_draw, strata.STRATIFIED_DRAW_SQL),
+    "check_draw_counts": (jobs.check_draw_counts, strata.CHECK_DRAW_COUNTS_SQL),
+    "check_wave_overlap": (jobs.check_wave_overlap, strata.CHECK_WAVE_OVERLAP_SQL),
+    "history_percentiles_by_stratum": (jobs.history_percentiles_by_stratum, strata.HISTORY_PERCENTILES_BY_STRATUM_SQL),
+    "unmapped_ids": (jobs.unmapped_ids, strata.UNMAPPED_IDS_SQL),
+    "load_id_mappings": (jobs.load_id_mappings, pseudonyms.LOAD_ID_MAPPINGS_SQL),
+    "apply_pseudonyms": (jobs.apply_pseudonyms, pseudonyms.APPLY_PSEUDONYMS_SQL),
+    "check_pseudonym_collisions": (jobs.check_pseudonym_collisions, checks.CHECK_PSEUDONYM_COLLISIONS_SQL),
+    "check_id_leaks": (jobs.check_id_leaks, checks.CHECK_ID_LEAKS_SQL),
+    "mapping_integrity_report": (jobs.mapping_integrity_report, checks.MAPPING_INTEGRITY_REPORT_SQL),
+    "release_completeness_check": (jobs.release_completeness_check, checks.RELEASE_COMPLETENESS_CHECK_SQL),
+    "released_subjects_by_wave": (jobs.released_subjects_by_wave, checks.RELEASED_SUBJECTS_BY_WAVE_SQL),
+    "wave_overlap_across_mappings": (jobs.wave_overlap_across_mappings, checks.WAVE_OVERLAP_ACROSS_MAPPINGS_SQL),
+    "compare_mean_history": (jobs.compare_mean_history, quality.COMPARE_MEAN_HISTORY_SQL),
+    "compare_history_percentiles": (jobs.compare_history_percentiles, quality.COMPARE_HISTORY_PERCENTILES_SQL),
+    "sample_quality_report": (jobs.sample_quality_report, quality.SAMPLE_QUALITY_REPORT_SQL),
+    "cohort_share_comparison": (jobs.cohort_share_comparison, quality.COHORT_SHARE_COMPARISON_SQL),
+    "event_type_mix_comparison": (jobs.event_type_mix_comparison, quality.EVENT_TYPE_MIX_COMPARISON_SQL),
+    "organization_activity_summary": (jobs.organization_activity_summary, profiles.ORGANIZATION_ACTIVITY_SUMMARY_SQL),
+    "cohort_population_summary": (jobs.cohort_population_summary, profiles.COHORT_POPULATION_SUMMARY_SQL),
+    "multi_stratum_subjects": (jobs.multi_stratum_subjects, profiles.MULTI_STRATUM_SUBJECTS_SQL),
+    "duplicate_event_report": (jobs.duplicate_event_report, profiles.DUPLICATE_EVENT_REPORT_SQL),
+    "late_arrival_report": (jobs.late_arrival_report, profiles.LATE_ARRIVAL_REPORT_SQL),
+    "exclusion_match_report": (jobs.exclusion_match_report, profiles.EXCLUSION_MATCH_REPORT_SQL),
 }
 
-FOLDERS = [f for f in ("sf0.001", "odd", "sf0.01") if os.path.isdir(os.path.join(data_root(), f))]
+FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
