@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.schema import DEFAULT_PERIOD_START, STRATUM_KEYS, UNIT_KEYS
+from cohort_release.plans import waves
+from cohort_release.runtime import new_work_dir
 from cohort_release.sources import tables
+from cohort_release.sources.store import ReleaseStore
 
 NEXT_WAVE = 3
 FIRST_WAVE = 1
@@ -279,3 +282,100 @@ def approx_distinct_subjects_per_stratum(spark: SparkSession, data_dir: str) ->
 
 def approx_top_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_organizations(_valid(spark, data_dir))
+
+
+# ---------------------------------------------------------------- waves, sinks and audit
+
+def _store(spark: SparkSession, purpose: str) -> ReleaseStore:
+    return ReleaseStore(spark, new_work_dir(spark, purpose))
+
+
+def _release_job(spark: SparkSession, data_dir: str, wave_id: int, with_mappings: bool):
+    """Run one wave into a fresh store; returns (store, outcome or None when a check fired)."""
+    store = _store(spark, f"wave-{wave_id}")
+    request = tables.wave_request(tables.wave_requests(spark, data_dir), wave_id)
+    base = tables.id_mappings(spark, data_dir) if with_mappings else None
+    try:
+        outcome = waves.run_wave(
+            tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store, base
+        )
+    except waves.ReleaseCheckError:
+        return store, None
+    return store, outcome
+
+
+def _empty_release(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "organization_id string, professional_id string, professional_cohort string, ts timestamp_ntz, "
+            "event_type string"
+    )
+
+
+def release_first_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 1 from scratch (no earlier mappings) and return the published rows."""
+    store, outcome = _release_job(spark, data_dir, FIRST_WAVE, with_mappings=False)
+    return store.release(FIRST_WAVE) if outcome else _empty_release(spark)
+
+
+def release_next_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 3 on top of the stored mappings and return the published rows."""
+    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    return store.release(NEXT_WAVE) if outcome else _empty_release(spark)
+
+
+def release_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 4 (new draw plus every earlier-mapped subject). When a release
+    check fires nothing is published and the result is empty."""
+    store, outcome = _release_job(spark, data_dir, CUMULATIVE_WAVE, with_mappings=True)
+    return store.release(CUMULATIVE_WAVE) if outcome else _empty_release(spark)
+
+
+def sink_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave 3's shareable CSV read back as text."""
+    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    if outcome is None:
+        return _empty_release(spark).withColumn("ts", F.col("ts").cast("string"))
+    return store.release_text(NEXT_WAVE)
+
+
+def sink_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave 3's roster of raw drawn subject ids, read back from restricted storage."""
+    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    if outcome is None:
+        return spark.createDataFrame([], "wave_id long, professional_id string")
+    return store.roster(NEXT_WAVE)
+
+
+def sink_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping table after wave 3: earlier rows plus the wave's stored new rows."""
+    base = tables.id_mappings(spark, data_dir)
+    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    merged = store.mappings(base)
+    return merged.select("wave_id", "kind", "original_id", "pseudonym")
+
+
+def wave_audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave 3's audit row, read back from the store."""
+    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    audit = store.audit()
+    if audit is None:
+        return spark.createDataFrame([], waves.AUDIT_SCHEMA)
+    return audit.select(*waves.AUDIT_COLUMNS)
+
+
+def generate_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh pseudonyms for wave 3's unmapped organizations, stored, then read back."""
+    mappings = tables.id_mappings(spark, data_dir)
+    needed = unmapped_ids(spark, data_dir).select("kind", "original_id")
+    store = _store(spark, "pseudonyms")
+    fresh = pseudonyms.generate_pseudonyms(
+        needed, mappings.select("pseudonym"), pseudonyms.raw_id_values(tables.activity_log(spark, data_dir))
+    )
+    store.append_mappings(NEXT_WAVE, fresh)
+    return store.staged_mappings(NEXT_WAVE).select("kind", "original_id", "pseudonym")
+
+
+def merge_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored mappings plus wave 3's generated pseudonyms; old rows win."""
+    new = generate_pseudonyms(spark, data_dir)
+    return pseudonyms.merge_mappings(tables.id_mappings(spark, data_dir), new, NEXT_WAVE)
