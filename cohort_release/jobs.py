@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.schema import DEFAULT_PERIOD_START, STRATUM_KEYS, UNIT_KEYS
-from cohort_release.plans import waves
+from cohort_release.plans import ingest, series, waves
 from cohort_release.runtime import new_work_dir
-from cohort_release.sources import tables
+from cohort_release.sources import feed, tables
 from cohort_release.sources.store import ReleaseStore
+from cohort_release.streaming import feeds
 
 NEXT_WAVE = 3
 FIRST_WAVE = 1
@@ -379,3 +380,141 @@ def merge_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored mappings plus wave 3's generated pseudonyms; old rows win."""
     new = generate_pseudonyms(spark, data_dir)
     return pseudonyms.merge_mappings(tables.id_mappings(spark, data_dir), new, NEXT_WAVE)
+
+
+# ---------------------------------------------------------------- wave requests and series
+
+def validate_wave_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.resolved_wave_requests(tables.wave_requests(spark, data_dir)).select(
+        "wave_id", "after", "until", "problem"
+    )
+
+
+def _previews(spark: SparkSession, data_dir: str) -> list:
+    raw = tables.activity_log(spark, data_dir)
+    exclusions = tables.exclusion_requests(spark, data_dir)
+    mappings = tables.id_mappings(spark, data_dir)
+    return [
+        series.preview_wave(raw, exclusions, mappings, request)
+        for request in tables.pending_wave_requests(tables.wave_requests(spark, data_dir))
+    ]
+
+
+def wave_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.wave_dry_run(spark, _previews(spark, data_dir))
+
+
+def unfunded_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.unfunded_strata(spark, _previews(spark, data_dir))
+
+
+def check_quota_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.check_quota_total(spark, _previews(spark, data_dir))
+
+
+def release_wave_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every pending request in wave order into one fresh store and summarize each wave."""
+    store = _store(spark, "series")
+    outcomes = series.release_wave_series(
+        tables.activity_log(spark, data_dir),
+        tables.exclusion_requests(spark, data_dir),
+        tables.pending_wave_requests(tables.wave_requests(spark, data_dir)),
+        store,
+        tables.id_mappings(spark, data_dir),
+    )
+    return series.series_summary(spark, outcomes)
+
+
+# ---------------------------------------------------------------- feed and ingest
+
+def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_header_check(tables.feed_lines(spark, data_dir))
+
+
+def scan_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.scan_event_csv(tables.feed_lines(spark, data_dir))
+
+
+def parse_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.parse_event_files(tables.feed_lines(spark, data_dir))
+
+
+def ingest_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all uploads into a fresh event table and read it back."""
+    table = ingest.FeedTable(spark, new_work_dir(spark, "feed"))
+    return ingest.ingest_event_feed(tables.feed_lines(spark, data_dir), table).events()
+
+
+def ingest_event_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load uploads in runs of one batch each until none is pending, then once
+    more (which adds nothing), and read the event table back."""
+    lines = tables.feed_lines(spark, data_dir)
+    table = ingest.FeedTable(spark, new_work_dir(spark, "feed-restart"))
+    while ingest.pending_files(lines, table):
+        ingest.ingest_event_feed(lines, table, files_per_batch=16, max_batches=1)
+    ingest.ingest_event_feed(lines, table)
+    return table.events()
+
+
+def ingest_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the activity log into a versioned, date-partitioned table and read it back."""
+    table = ingest.ActivityTable(spark, new_work_dir(spark, "activity"))
+    table.load(tables.activity_log(spark, data_dir))
+    return table.events()
+
+
+def stratum_funding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stratum of wave 3 with its size, quota, priority and allocation."""
+    wave, _, _, total, quotas = _wave_quotas(spark, data_dir)
+    priority = strata.stratum_priority(quotas)
+    allocation = strata.allocate_sample(priority, wave.number_of_samples, total)
+    return strata.stratum_funding_report(priority, allocation, wave.number_of_samples, total)
+
+
+def output_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects wave 4 releases: its new draw plus every earlier-mapped subject, minus exclusions."""
+    wave, units, _, total, quotas = _wave_quotas(spark, data_dir, CUMULATIVE_WAVE)
+    allocation = strata.allocate_sample(strata.stratum_priority(quotas), wave.number_of_samples, total)
+    drawn = strata.stratified_draw(units, allocation, wave.draw_seed, wave.number_of_samples, total)
+    excluded = selection.wave_exclusions(tables.exclusion_requests(spark, data_dir), CUMULATIVE_WAVE)
+    return selection.output_roster(drawn, tables.id_mappings(spark, data_dir), excluded, wave.include_all_in_output)
+
+
+# ---------------------------------------------------------------- streams
+
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.event_stream(spark, data_dir, f"{tables.ACTIVITY_LOG}.parquet")
+
+
+def stream_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into a fresh event table and read the table back."""
+    events, _ = feeds.stream_event_feed(_event_stream(spark, data_dir), new_work_dir(spark, "stream-feed"))
+    return spark.read.parquet(events).select(
+        "organization_id", "professional_id", "professional_cohort", "ts", "event_type", "received_at",
+        "source_file", "event_date",
+    )
+
+
+def stream_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = feeds.stream_history_length(_event_stream(spark, data_dir), new_work_dir(spark, "stream-history"))
+    return table.latest(feeds.UNIT_HISTORY_SCHEMA)
+
+
+def stream_stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = feeds.stream_stratum_stats(_event_stream(spark, data_dir), new_work_dir(spark, "stream-strata"))
+    return table.latest(feeds.STRATUM_STATS_SCHEMA)
+
+
+def stream_late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = feeds.stream_late_event_report(_event_stream(spark, data_dir), new_work_dir(spark, "stream-late"))
+    return spark.read.parquet(path)
+
+
+def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = feeds.stream_validation_counts(_event_stream(spark, data_dir), new_work_dir(spark, "stream-checks"))
+    return table.latest(feeds.VALIDATION_COUNTS_SCHEMA)
+
+
+def stream_daily_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = feeds.stream_daily_counts_watermarked(_event_stream(spark, data_dir), new_work_dir(spark, "stream-daily"))
+    return spark.read.parquet(path)

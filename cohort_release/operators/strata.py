@@ -114,6 +114,24 @@ def allocation_for(units: DataFrame, n: int) -> tuple[DataFrame, DataFrame, int]
     return priority, allocate_sample(priority, n, total), total
 
 
+def stratum_funding_report(priority: DataFrame, allocation: DataFrame, n: int, total: int) -> DataFrame:
+    """Every stratum with size, mean history, quota, priority and allocation (0 when
+    unfunded), and its share of the population and of the sample."""
+    sample_size = min(n, total)
+    joined = priority.join(allocation, list(STRATUM_KEYS), "left")
+    allocated = F.coalesce(F.col("allocated"), F.lit(0)).cast("long")
+    return joined.select(
+        *STRATUM_KEYS,
+        "bucket_size",
+        "avg_history_length",
+        "quota",
+        "priority",
+        allocated.alias("allocated"),
+        (F.col("bucket_size") / F.lit(float(total))).alias("population_share"),
+        (allocated / F.lit(float(sample_size)) if sample_size else F.lit(None).cast("double")).alias("sample_share"),
+    )
+
+
 def draw_from_stratum(units: DataFrame, match: dict[str, str], k: int, seed: int) -> DataFrame:
     """Draw min(k, matching units) distinct units uniformly without replacement
     from the units whose columns equal ``match``; repeatable for a seed.
@@ -255,3 +273,19 @@ SELECT 'organization' AS kind, organization_id AS original_id, count(*) AS event
 WHERE organization_id NOT IN (SELECT original_id FROM id_mappings WHERE kind = 'organization')
 GROUP BY organization_id
 """)
+STRATUM_FUNDING_REPORT_SQL = strata_sql(r"""
+SELECT p.organization_id, p.professional_cohort, p.bucket_size, p.avg_history_length, p.quota, p.priority,
+       coalesce(a.allocated, 0) AS allocated,
+       p.bucket_size / (SELECT t FROM tot) AS population_share,
+       coalesce(a.allocated, 0) / least((SELECT n FROM wave), (SELECT t FROM tot)) AS sample_share
+FROM priority p LEFT JOIN allocation a USING (organization_id, professional_cohort)
+""")
+OUTPUT_ROSTER_SQL = strata_sql(r"""
+SELECT DISTINCT professional_id, 'drawn' AS source FROM drawn
+WHERE professional_id NOT IN (SELECT professional_id FROM excluded)
+UNION ALL
+SELECT DISTINCT original_id, 'mapped' FROM id_mappings
+WHERE kind = 'professional' AND original_id NOT IN (SELECT professional_id FROM excluded)
+  AND (SELECT include_all_in_output FROM wave)
+  AND original_id NOT IN (SELECT professional_id FROM drawn)
+""", wave=4)

@@ -1,0 +1,36 @@
+"""The two-map JSON document form of a mapping table.
+
+``{"organizations": {raw id: pseudonym, ...}, "professionals": {...}}`` is how
+small tools exchange mappings. It holds every mapping in one document, so it
+is an export format only: the jobs themselves keep the long table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohort_release.schema import KIND_ORGANIZATION, KIND_PROFESSIONAL
+
+DOCUMENT_SCHEMA = "organizations map<string,string>, professionals map<string,string>"
+
+
+def write_mapping_json(exported: DataFrame, path: str) -> None:
+    """Write the one-row output of ``export_id_mappings`` as one JSON document."""
+    exported.coalesce(1).write.mode("errorifexists").json(path)
+
+
+def import_mapping_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read a two-map document into (kind, original_id, pseudonym) rows.
+
+    Values are kept exactly as written; a missing key gives no rows for that
+    kind and an unreadable document fails the read.
+    """
+    doc = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    orgs = doc.select(F.explode("organizations").alias("original_id", "pseudonym")).select(
+        F.lit(KIND_ORGANIZATION).alias("kind"), "original_id", "pseudonym"
+    )
+    subjects = doc.select(F.explode("professionals").alias("original_id", "pseudonym")).select(
+        F.lit(KIND_PROFESSIONAL).alias("kind"), "original_id", "pseudonym"
+    )
+    return orgs.unionByName(subjects)

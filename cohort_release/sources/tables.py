@@ -131,3 +131,11 @@ def _to_request(row) -> WaveRequest:
         draw_seed=int(row["draw_seed"]),
         status=row["status"],
     )
+
+
+VALIDATE_WAVE_REQUESTS_SQL = r"""
+SELECT wave_id, coalesce(start_period, DATE '2022-01-01') AS after, end_period AS until,
+       CASE WHEN number_of_samples < 0 THEN 'negative_sample_size'
+            WHEN coalesce(start_period, DATE '2022-01-01') > end_period THEN 'empty_period' END AS problem
+FROM wave_requests
+"""

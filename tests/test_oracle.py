@@ -8,6 +8,7 @@ import pytest
 
 from cohort_release import jobs
 from cohort_release.operators import checks, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.sources import feed, tables
 from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
@@ -52,6 +53,10 @@ CASES = {
     "duplicate_event_report": (jobs.duplicate_event_report, profiles.DUPLICATE_EVENT_REPORT_SQL),
     "late_arrival_report": (jobs.late_arrival_report, profiles.LATE_ARRIVAL_REPORT_SQL),
     "exclusion_match_report": (jobs.exclusion_match_report, profiles.EXCLUSION_MATCH_REPORT_SQL),
+    "stratum_funding_report": (jobs.stratum_funding_report, strata.STRATUM_FUNDING_REPORT_SQL),
+    "output_roster": (jobs.output_roster, strata.OUTPUT_ROSTER_SQL),
+    "feed_header_check": (jobs.feed_header_check, feed.FEED_HEADER_CHECK_SQL),
+    "validate_wave_requests": (jobs.validate_wave_requests, tables.VALIDATE_WAVE_REQUESTS_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
