@@ -40,6 +40,16 @@ FEED_EVENT_SCHEMA = (
 )
 
 
+def clustered_by_date(events: DataFrame, tiebreak: str) -> DataFrame:
+    """Range-partition rows on (event_date, ``tiebreak``) before a date-partitioned write.
+
+    Each task then holds a contiguous run of dates, so the write makes about one
+    file per date instead of one per date and task, and the second key lets a
+    date holding a large share of rows span several balanced tasks.
+    """
+    return events.repartitionByRange("event_date", tiebreak)
+
+
 class FeedTable:
     """The typed event table, quarantine and file log loaded from feed uploads."""
 
@@ -80,7 +90,9 @@ class FeedTable:
         chosen = self.spark.createDataFrame([(f,) for f in files], "source_file string")
         batch_lines = join_small(lines, chosen, "source_file", "left_semi")
         classified = feed.classify_lines(batch_lines)
-        feed.typed_feed_events(classified).write.mode("errorifexists").partitionBy("event_date").parquet(
+        clustered_by_date(feed.typed_feed_events(classified), "line_no").write.mode("errorifexists").partitionBy(
+            "event_date"
+        ).parquet(
             self._part("events", batch)
         )
         feed.feed_quarantine(classified).write.mode("errorifexists").parquet(self._part("quarantine", batch))
@@ -151,10 +163,10 @@ class ActivityTable:
         typed = validation.valid_events(valid, ("received_at", "source_file")).withColumn(
             "event_date", F.to_date("ts")
         )
-        typed.select(
+        clustered_by_date(typed.select(
             "organization_id", "professional_id", "professional_cohort", "ts", "event_type", "event_date",
             "received_at", "source_file",
-        ).write.mode("errorifexists").partitionBy("event_date").parquet(self._path("events", version))
+        ), "received_at").write.mode("errorifexists").partitionBy("event_date").parquet(self._path("events", version))
         checked.where(F.size("failed_columns") > 0).write.mode("errorifexists").parquet(
             self._path("quarantine", version)
         )
