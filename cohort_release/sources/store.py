@@ -49,6 +49,11 @@ CSV_OPTIONS = {
 }
 
 
+# Releases never hold NULLs (the checks refuse them), so reading maps no text to
+# NULL: an empty field comes back as the empty string it was written as.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\ue000no-null\ue000"}
+
+
 class WaveAlreadyPublishedError(RuntimeError):
     """The wave already has a committed release; it is never overwritten."""
 
@@ -180,7 +185,7 @@ class ReleaseStore:
     def release_text(self, wave_id: int) -> DataFrame:
         """The committed release of a wave, read back as text."""
         path = self.release_path(wave_id, self.committed_attempt(wave_id))
-        return self.spark.read.schema(RELEASE_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(path)
+        return self.spark.read.schema(RELEASE_TEXT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
     def release(self, wave_id: int) -> DataFrame:
         """The committed release of a wave with ``ts`` parsed."""
