@@ -94,7 +94,8 @@ def event_cells(lines_with_fields: DataFrame) -> list[Column]:
     cells = []
     for name in EVENT_COLUMNS:
         position = F.array_position(F.col("header"), F.lit(name))
-        cells.append(F.when(position > 0, F.element_at(F.col("fields"), position.cast("int"))).alias(name))
+        inside = (position > 0) & (position <= F.size("fields"))
+        cells.append(F.when(inside, F.element_at(F.col("fields"), position.cast("int"))).alias(name))
     return cells
 
 
