@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.schema import DEFAULT_PERIOD_START, STRATUM_KEYS, UNIT_KEYS
 from cohort_release.plans import ingest, series, waves
-from cohort_release.runtime import new_work_dir
+from cohort_release.runtime import materialize, new_work_dir
 from cohort_release.sources import feed, tables
 from cohort_release.sources.store import ReleaseStore
 from cohort_release.streaming import feeds
@@ -113,7 +113,8 @@ def stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wave_quotas(spark: SparkSession, data_dir: str, wave_id: int = NEXT_WAVE):
     wave, eligible = _wave_units(spark, data_dir, wave_id)
-    units = strata.history_length(eligible)
+    # Units feed T, the quotas, the funding order and the draw: compute them once.
+    units = materialize(strata.history_length(eligible))
     stats = strata.stratum_stats(units)
     total = strata.population_size(stats)
     return wave, units, stats, total, strata.proportional_quota(stats, wave.number_of_samples, total)
@@ -394,10 +395,8 @@ def _previews(spark: SparkSession, data_dir: str) -> list:
     raw = tables.activity_log(spark, data_dir)
     exclusions = tables.exclusion_requests(spark, data_dir)
     mappings = tables.id_mappings(spark, data_dir)
-    return [
-        series.preview_wave(raw, exclusions, mappings, request)
-        for request in tables.pending_wave_requests(tables.wave_requests(spark, data_dir))
-    ]
+    requests = tables.pending_wave_requests(tables.wave_requests(spark, data_dir))
+    return series.preview_waves(raw, exclusions, mappings, requests)
 
 
 def wave_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ of releases run in wave order into one store."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.operators import selection, strata
 from cohort_release.plans.waves import ReleaseCheckError, WaveOutcome, run_wave
+from cohort_release.runtime import materialize
 from cohort_release.sources.store import ReleaseStore
 from cohort_release.sources.tables import WaveRequest, WaveRequestError
 
@@ -38,7 +40,7 @@ def preview_wave(raw_events: DataFrame, exclusion_requests: DataFrame, mappings:
         return WavePreview(request, valid_request=False)
     excluded = selection.wave_exclusions(exclusion_requests, request.wave_id)
     eligible = selection.eligible_population(raw_events, request.after, request.until, excluded, mappings)
-    units = strata.history_length(eligible)
+    units = materialize(strata.history_length(eligible))
     priority, allocation, total = strata.allocation_for(units, request.number_of_samples)
     per_stratum = priority.select("organization_id", "professional_cohort", "bucket_size").join(
         allocation, ["organization_id", "professional_cohort"], "left"
@@ -66,6 +68,14 @@ def preview_wave(raw_events: DataFrame, exclusion_requests: DataFrame, mappings:
     )
 
 
+def preview_waves(raw_events: DataFrame, exclusion_requests: DataFrame, mappings: DataFrame | None,
+                  requests: list[WaveRequest], parallelism: int = 4) -> list[WavePreview]:
+    """Preview independent requests concurrently: each request's jobs are
+    submitted from its own driver thread and share the cluster's cores."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda r: preview_wave(raw_events, exclusion_requests, mappings, r), requests))
+
+
 def wave_dry_run(spark: SparkSession, previews: list[WavePreview]) -> DataFrame:
     rows = [
         (p.request.wave_id, p.eligible_units, p.strata, p.funded_strata, p.allocated_total, p.largest_allocation,
