@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.operators.strata import history_length
+from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.schema import ORGANIZATION, REPORT_PERCENTILES, STRATUM_KEYS, SUBJECT
 
 # Quantile summary accuracy: rank error at most 1 / accuracy of the units (0.1%).
@@ -50,3 +51,10 @@ def approx_top_organizations(valid: DataFrame, min_share: float = 0.01) -> DataF
     counts = valid.groupBy(ORGANIZATION).agg(F.count(F.lit(1)).alias("estimated_rows"))
     total = valid.count()
     return counts.where(F.col("estimated_rows") >= F.lit(min_share * total))
+
+
+# DuckDB statement with the exact counts, which meet the report's tolerance.
+APPROX_TOP_ORGANIZATIONS_SQL = "WITH valid AS (" + VALID_EVENTS_SQL + ")" + r"""
+SELECT organization_id, count(*) AS estimated_rows FROM valid GROUP BY organization_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)
+"""

@@ -289,3 +289,28 @@ WHERE kind = 'professional' AND original_id NOT IN (SELECT professional_id FROM
   AND (SELECT include_all_in_output FROM wave)
   AND original_id NOT IN (SELECT professional_id FROM drawn)
 """, wave=4)
+DRAW_FROM_STRATUM_SQL = strata_sql(r"""
+, largest AS (SELECT organization_id, professional_cohort FROM strata
+              ORDER BY bucket_size DESC, organization_id, professional_cohort LIMIT 1)
+SELECT u.organization_id, u.professional_id, u.professional_cohort
+FROM units u JOIN largest USING (organization_id, professional_cohort), wave w
+ORDER BY sha256(concat_ws('|', CAST(w.draw_seed AS VARCHAR), u.organization_id, u.professional_cohort,
+                          u.professional_id)), u.professional_id
+LIMIT 25
+""")
+SINK_ROSTER_SQL = strata_sql(r"""
+SELECT DISTINCT CAST(3 AS BIGINT) AS wave_id, professional_id FROM drawn
+""")
+WAVE_AUDIT_RECORD_SQL = strata_sql(r"""
+SELECT w.wave_id, w.after, w.until, w.n AS output_sample_count, w.include_all_in_output, w.draw_seed,
+       (SELECT count(*) FROM excluded) AS explicit_exclusions,
+       (SELECT count(DISTINCT original_id) FROM id_mappings WHERE kind = 'professional') AS input_subject_mappings,
+       (SELECT count(DISTINCT original_id) FROM id_mappings WHERE kind = 'organization') AS input_organization_mappings,
+       (SELECT t FROM tot) AS eligible_units,
+       (SELECT count(DISTINCT professional_id) FROM units) AS eligible_subjects,
+       (SELECT count(*) FROM drawn) AS drawn_units,
+       (SELECT count(DISTINCT professional_id) FROM drawn) AS drawn_subjects,
+       (SELECT count(*) FROM in_period WHERE professional_id NOT IN (SELECT professional_id FROM excluded)
+          AND professional_id IN (SELECT professional_id FROM drawn)) AS released_rows
+FROM wave w
+""")

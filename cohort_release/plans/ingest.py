@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from cohort_release.functions.joins import join_small
 from cohort_release.operators import validation
+from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.sources import feed
 from cohort_release.sources.store import path_exists
 
@@ -188,3 +189,11 @@ class ActivityTable:
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self._path("quarantine", self.current_version()))
+
+
+# DuckDB statement stating what the loaded activity table holds.
+INGEST_ACTIVITY_LOG_SQL = "WITH valid AS (" + VALID_EVENTS_SQL + ")" + r"""
+SELECT organization_id, professional_id, professional_cohort, ts, event_type, CAST(ts AS DATE) AS event_date,
+       received_at, source_file
+FROM valid
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.operators import selection, strata
+from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.plans.waves import ReleaseCheckError, WaveOutcome, run_wave
 from cohort_release.runtime import materialize
 from cohort_release.sources.store import ReleaseStore
@@ -160,3 +161,62 @@ def series_summary(spark: SparkSession, outcomes: list[WaveOutcome]) -> DataFram
         "new_subject_mappings long",
     )
 
+
+
+# DuckDB statements over all pending requests at once: each request's eligible
+# events, units, strata, quotas and allocation, keyed by wave_id.
+_PENDING_ALLOCATIONS = r"""
+WITH req AS (
+  SELECT wave_id, number_of_samples AS n, coalesce(start_period, DATE '2022-01-01') AS after, end_period AS until
+  FROM wave_requests WHERE status = 'pending'),
+okreq AS (SELECT * FROM req WHERE n >= 0 AND after <= until),
+valid AS (""" + VALID_EVENTS_SQL + r"""),
+elig AS (
+  SELECT r.wave_id, v.organization_id, v.professional_id, v.professional_cohort
+  FROM valid v JOIN okreq r ON v.ts >= CAST(r.after AS TIMESTAMP) AND v.ts <= CAST(r.until AS TIMESTAMP)
+  WHERE NOT EXISTS (SELECT 1 FROM exclusion_requests e
+                    WHERE e.wave_id = r.wave_id AND e.professional_id = v.professional_id)
+    AND v.professional_id NOT IN (SELECT original_id FROM id_mappings WHERE kind = 'professional')),
+units AS (SELECT wave_id, organization_id, professional_id, professional_cohort, count(*) AS h FROM elig GROUP BY ALL),
+strata AS (SELECT wave_id, organization_id, professional_cohort, count(*) AS bucket_size, avg(h) AS avg_h
+           FROM units GROUP BY ALL),
+tot AS (SELECT r.wave_id, r.n, CAST(coalesce(sum(s.bucket_size), 0) AS BIGINT) AS t
+        FROM okreq r LEFT JOIN strata s USING (wave_id) GROUP BY r.wave_id, r.n),
+quotas AS (
+  SELECT s.*, tot.n, tot.t,
+         CASE WHEN tot.n >= tot.t THEN s.bucket_size
+              ELSE greatest(1, CAST(ceil(CAST(s.bucket_size AS DOUBLE) / CAST(tot.t AS DOUBLE)
+                                         * CAST(tot.n AS DOUBLE)) AS BIGINT)) END AS quota
+  FROM strata s JOIN tot USING (wave_id)),
+prio AS (
+  SELECT *, sum(quota) OVER (PARTITION BY wave_id ORDER BY quota DESC, avg_h DESC, bucket_size DESC,
+                             organization_id, professional_cohort
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM quotas),
+alloc AS (
+  SELECT *, CASE WHEN n >= t THEN bucket_size WHEN running - quota < n THEN least(quota, n - (running - quota))
+                 ELSE 0 END AS allocated
+  FROM prio),
+per_wave AS (
+  SELECT tot.wave_id, tot.n, tot.t, count(a.wave_id) AS strata,
+         count(*) FILTER (WHERE a.allocated > 0) AS funded,
+         CAST(coalesce(sum(a.allocated), 0) AS BIGINT) AS allocated_total,
+         max(a.allocated) FILTER (WHERE a.allocated > 0) AS largest,
+         CAST(coalesce(sum(a.bucket_size) FILTER (WHERE a.allocated = 0), 0) AS BIGINT) AS unfunded_units,
+         max(a.bucket_size) FILTER (WHERE a.allocated = 0) AS largest_unfunded
+  FROM tot LEFT JOIN alloc a USING (wave_id) GROUP BY tot.wave_id, tot.n, tot.t)
+"""
+
+WAVE_DRY_RUN_SQL = _PENDING_ALLOCATIONS + r"""
+SELECT req.wave_id, p.t AS eligible_units, p.strata, p.funded AS funded_strata, p.allocated_total,
+       p.largest AS largest_allocation, p.wave_id IS NOT NULL AS valid_request
+FROM req LEFT JOIN per_wave p USING (wave_id)
+"""
+
+UNFUNDED_STRATA_SQL = _PENDING_ALLOCATIONS + r"""
+SELECT wave_id, strata, strata - funded AS unfunded_strata, unfunded_units, largest_unfunded FROM per_wave
+"""
+
+CHECK_QUOTA_TOTAL_SQL = _PENDING_ALLOCATIONS + r"""
+SELECT wave_id, least(n, t) AS expected_total, allocated_total, least(n, t) = allocated_total AS ok FROM per_wave
+"""

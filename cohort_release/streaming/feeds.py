@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_release.functions.validation import column_validity, failed_columns, parse_event_time
+from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.operators.profiles import is_late, lateness_seconds
 from cohort_release.schema import STRATUM_KEYS, UNIT_KEYS
 from cohort_release.sources.store import path_exists
@@ -137,7 +138,9 @@ def stream_event_feed(events: DataFrame, root: str) -> tuple[str, str]:
     """Append valid typed rows (partitioned by event date) and quarantine invalid ones.
     Returns the event and quarantine folders."""
     event_path, quarantine_path = f"{root}/events", f"{root}/quarantine"
-    append_to_files(valid_stream(events), event_path, f"{root}/_checkpoints/events", ("event_date",))
+    # One writer per date within a micro-batch keeps the sink at one file per date and batch.
+    typed = valid_stream(events).repartition("event_date")
+    append_to_files(typed, event_path, f"{root}/_checkpoints/events", ("event_date",))
     quarantined = checked_stream(events).where(F.size("failed_columns") > 0).drop("event_ts")
     append_to_files(quarantined, quarantine_path, f"{root}/_checkpoints/quarantine")
     return event_path, quarantine_path
@@ -229,3 +232,48 @@ def stream_daily_counts_watermarked(events: DataFrame, root: str) -> str:
     path = f"{root}/daily_counts"
     append_to_files(daily, path, f"{root}/_checkpoints/daily_counts")
     return path
+
+
+# DuckDB statements stating the end result of each stream once every row has arrived.
+_VALID = "WITH valid AS (" + VALID_EVENTS_SQL + ")"
+
+STREAM_EVENT_FEED_SQL = _VALID + r"""
+SELECT organization_id, professional_id, professional_cohort, ts, event_type, received_at, source_file,
+       CAST(ts AS DATE) AS event_date
+FROM valid
+"""
+
+STREAM_HISTORY_LENGTH_SQL = _VALID + r"""
+SELECT organization_id, professional_id, professional_cohort, count(*) AS history_length, max(ts) AS last_ts
+FROM valid GROUP BY ALL
+"""
+
+STREAM_STRATUM_STATS_SQL = _VALID + r"""
+, units AS (SELECT organization_id, professional_id, professional_cohort, count(*) AS h FROM valid GROUP BY ALL)
+SELECT organization_id, professional_cohort, count(*) AS bucket_size, sum(h) AS events,
+       sum(h) / count(*) AS avg_history_length
+FROM units GROUP BY ALL
+"""
+
+STREAM_LATE_EVENT_REPORT_SQL = _VALID + r"""
+SELECT organization_id, professional_id, professional_cohort, ts, event_type, received_at,
+       CAST(floor(epoch(received_at) - epoch(ts)) AS BIGINT) AS lateness_seconds
+FROM valid WHERE received_at - ts > INTERVAL 48 HOURS
+"""
+
+STREAM_VALIDATION_COUNTS_SQL = r"""
+WITH checked AS (
+  SELECT source_file,
+    organization_id IS NOT NULL AND professional_id IS NOT NULL AS ids_ok,
+    coalesce(regexp_matches(professional_cohort, '^[0-9]{4}-[0-9]{2}-[0-9]{2}'), false) AS cohort_ok,
+    coalesce(regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+             AND substr(ts, 1, 4) <> '0000' AND try_cast(ts AS TIMESTAMP) IS NOT NULL, false) AS ts_ok,
+    event_type IS NOT NULL AS type_ok
+  FROM activity_log)
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE ids_ok AND cohort_ok AND ts_ok AND type_ok) AS valid_rows,
+       count(*) FILTER (WHERE NOT (ids_ok AND cohort_ok AND ts_ok AND type_ok)) AS invalid_rows,
+       count(*) FILTER (WHERE NOT ts_ok) AS bad_ts, count(*) FILTER (WHERE NOT cohort_ok) AS bad_cohort,
+       count(*) FILTER (WHERE NOT ids_ok) AS missing_ids
+FROM checked GROUP BY source_file
+"""

@@ -7,8 +7,10 @@ import os
 import pytest
 
 from cohort_release import jobs
-from cohort_release.operators import checks, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.plans import ingest, series
 from cohort_release.sources import feed, tables
+from cohort_release.streaming import feeds
 from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
@@ -57,6 +59,19 @@ CASES = {
     "output_roster": (jobs.output_roster, strata.OUTPUT_ROSTER_SQL),
     "feed_header_check": (jobs.feed_header_check, feed.FEED_HEADER_CHECK_SQL),
     "validate_wave_requests": (jobs.validate_wave_requests, tables.VALIDATE_WAVE_REQUESTS_SQL),
+    "wave_dry_run": (jobs.wave_dry_run, series.WAVE_DRY_RUN_SQL),
+    "unfunded_strata": (jobs.unfunded_strata, series.UNFUNDED_STRATA_SQL),
+    "check_quota_total": (jobs.check_quota_total, series.CHECK_QUOTA_TOTAL_SQL),
+    "draw_from_stratum": (jobs.draw_from_stratum, strata.DRAW_FROM_STRATUM_SQL),
+    "sink_roster": (jobs.sink_roster, strata.SINK_ROSTER_SQL),
+    "wave_audit_record": (jobs.wave_audit_record, strata.WAVE_AUDIT_RECORD_SQL),
+    "ingest_activity_log": (jobs.ingest_activity_log, ingest.INGEST_ACTIVITY_LOG_SQL),
+    "stream_event_feed": (jobs.stream_event_feed, feeds.STREAM_EVENT_FEED_SQL),
+    "stream_history_length": (jobs.stream_history_length, feeds.STREAM_HISTORY_LENGTH_SQL),
+    "stream_stratum_stats": (jobs.stream_stratum_stats, feeds.STREAM_STRATUM_STATS_SQL),
+    "stream_late_event_report": (jobs.stream_late_event_report, feeds.STREAM_LATE_EVENT_REPORT_SQL),
+    "stream_validation_counts": (jobs.stream_validation_counts, feeds.STREAM_VALIDATION_COUNTS_SQL),
+    "approx_top_organizations": (jobs.approx_top_organizations, approx.APPROX_TOP_ORGANIZATIONS_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
