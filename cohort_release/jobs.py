@@ -391,24 +391,31 @@ def validate_wave_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _previews(spark: SparkSession, data_dir: str) -> list:
-    raw = tables.activity_log(spark, data_dir)
-    exclusions = tables.exclusion_requests(spark, data_dir)
-    mappings = tables.id_mappings(spark, data_dir)
-    requests = tables.pending_wave_requests(tables.wave_requests(spark, data_dir))
-    return series.preview_waves(raw, exclusions, mappings, requests)
+def _pending_allocations(spark: SparkSession, data_dir: str):
+    requests = tables.resolved_wave_requests(tables.wave_requests(spark, data_dir)).where(
+        F.col("status") == F.lit("pending")
+    )
+    allocations = series.pending_allocations(
+        tables.activity_log(spark, data_dir),
+        tables.exclusion_requests(spark, data_dir),
+        tables.id_mappings(spark, data_dir),
+        requests,
+    )
+    return requests, allocations
 
 
 def wave_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.wave_dry_run(spark, _previews(spark, data_dir))
+    """Eligible units and allocation totals of every pending request, without drawing or writing."""
+    requests, allocations = _pending_allocations(spark, data_dir)
+    return series.dry_run_report(requests, allocations)
 
 
 def unfunded_strata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.unfunded_strata(spark, _previews(spark, data_dir))
+    return series.unfunded_report(_pending_allocations(spark, data_dir)[1])
 
 
 def check_quota_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.check_quota_total(spark, _previews(spark, data_dir))
+    return series.quota_total_report(_pending_allocations(spark, data_dir)[1])
 
 
 def release_wave_series(spark: SparkSession, data_dir: str) -> DataFrame:

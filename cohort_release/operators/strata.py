@@ -10,7 +10,7 @@ short-history strata can get nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_release.functions.draw import draw_key
@@ -58,6 +58,26 @@ def population_size(strata: DataFrame) -> int:
     return int(total or 0)
 
 
+def quota_column(bucket_size: Column, n: Column, total: Column) -> Column:
+    """``max(1, ceil(bucket_size / T * N))`` in double precision, or the stratum's
+    size when N >= T, for N and T given per row (several waves at once)."""
+    share = bucket_size.cast("double") / total.cast("double") * n.cast("double")
+    rounded = F.greatest(F.lit(1).cast("long"), F.ceil(share).cast("long"))
+    return F.when(n >= total, bucket_size).otherwise(rounded).cast("long")
+
+
+def allocation_column(quota: Column, running_total: Column, bucket_size: Column, n: Column,
+                      total: Column) -> Column:
+    """Units allocated to a stratum in funding order, 0 when it is not funded."""
+    prior = running_total - quota
+    return (
+        F.when(n >= total, bucket_size)
+        .when(prior < n, F.least(quota, n - prior))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+
+
 def proportional_quota(strata: DataFrame, n: int, total: int) -> DataFrame:
     """Each stratum's ``quota``: ``max(1, ceil(bucket_size / T * N))`` in double
     precision, divide before multiply (14 / 50 * 25 rounds up to 8); every

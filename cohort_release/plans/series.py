@@ -1,113 +1,122 @@
-"""Several wave requests at once: previews without side effects, and a series
-of releases run in wave order into one store."""
+"""Several wave requests at once: allocation previews of all pending requests
+in one pass, without drawing or writing, and a series of releases run in wave
+order into one store."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_release.functions.joins import fits_broadcast, join_small
+from cohort_release.functions.sequencing import sequence_within
 from cohort_release.operators import selection, strata
 from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.plans.waves import ReleaseCheckError, WaveOutcome, run_wave
 from cohort_release.runtime import materialize
+from cohort_release.schema import STRATUM_KEYS, SUBJECT, UNIT_KEYS
 from cohort_release.sources.store import ReleaseStore
 from cohort_release.sources.tables import WaveRequest, WaveRequestError
 
 
-@dataclass
-class WavePreview:
-    """Allocation totals of one request, computed without drawing or writing."""
-
-    request: WaveRequest
-    valid_request: bool
-    eligible_units: int | None = None
-    strata: int | None = None
-    funded_strata: int | None = None
-    allocated_total: int | None = None
-    largest_allocation: int | None = None
-    unfunded_strata: int | None = None
-    unfunded_units: int | None = None
-    largest_unfunded: int | None = None
-
-
-def preview_wave(raw_events: DataFrame, exclusion_requests: DataFrame, mappings: DataFrame | None,
-                 request: WaveRequest) -> WavePreview:
-    """Eligible units, strata and allocation totals of one request, evaluated on
-    its own against ``mappings`` and its own exclusions."""
-    if request.problem is not None:
-        return WavePreview(request, valid_request=False)
-    excluded = selection.wave_exclusions(exclusion_requests, request.wave_id)
-    eligible = selection.eligible_population(raw_events, request.after, request.until, excluded, mappings)
-    units = materialize(strata.history_length(eligible))
-    priority, allocation, total = strata.allocation_for(units, request.number_of_samples)
-    per_stratum = priority.select("organization_id", "professional_cohort", "bucket_size").join(
-        allocation, ["organization_id", "professional_cohort"], "left"
+def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, mappings: DataFrame | None,
+                        requests: DataFrame) -> DataFrame:
+    """Allocation totals of every runnable request in one pass over the log.
+
+    ``requests`` holds resolved requests (``resolved_wave_requests``). Each valid
+    event joins the (broadcast, one row per wave) requests whose period holds
+    it, exclusions are removed per wave, and units, strata, quotas, funding
+    order and allocations are computed for all waves together, keyed by
+    ``wave_id``. One row per runnable request: n, T, strata, funded strata,
+    allocated total, largest allocation, unfunded units and the largest
+    unfunded stratum.
+    """
+    runnable = requests.where(F.col("problem").isNull()).select(
+        "wave_id",
+        F.col("number_of_samples").alias("n"),
+        F.col("after").cast("timestamp_ntz").alias("_after"),
+        F.col("until").cast("timestamp_ntz").alias("_until"),
     )
-    funded = F.coalesce(F.col("allocated"), F.lit(0)) > 0
-    row = per_stratum.agg(
+    if not fits_broadcast(runnable):
+        raise ValueError("too many wave requests to preview together")
+    bounds = runnable.agg(F.min("_after").alias("lo"), F.max("_until").alias("hi")).first()
+    spark = raw_events.sparkSession
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], PENDING_ALLOCATION_SCHEMA)
+    valid = selection.period_events(raw_events, bounds["lo"].date(), bounds["hi"].date())
+    events = valid.join(F.broadcast(runnable), F.col("ts").between(F.col("_after"), F.col("_until")))
+    excluded = exclusion_requests.where(F.col(SUBJECT).isNotNull()).select("wave_id", SUBJECT).distinct()
+    events = join_small(events, excluded, ["wave_id", SUBJECT], "left_anti")
+    if mappings is not None:
+        events = join_small(events, selection.mapped_subjects(mappings), SUBJECT, "left_anti")
+    units = events.groupBy("wave_id", *UNIT_KEYS).agg(F.count(F.lit(1)).alias("history_length"))
+    per_stratum = units.groupBy("wave_id", *STRATUM_KEYS).agg(
+        F.count(F.lit(1)).alias("bucket_size"), F.avg("history_length").alias("avg_history_length")
+    )
+    per_stratum = materialize(per_stratum)
+    totals = runnable.select("wave_id", "n").join(
+        per_stratum.groupBy("wave_id").agg(F.sum("bucket_size").alias("t")), "wave_id", "left"
+    ).select("wave_id", "n", F.coalesce("t", F.lit(0)).cast("long").alias("t"))
+    quotas = per_stratum.join(F.broadcast(totals), "wave_id").withColumn(
+        "quota", strata.quota_column(F.col("bucket_size"), F.col("n"), F.col("t"))
+    )
+    ranked = sequence_within(
+        quotas, order=strata.priority_order(), group_cols=["wave_id"], value_col="quota",
+        position_col="priority", running_col="running_total",
+    )
+    allocated = ranked.withColumn(
+        "allocated",
+        strata.allocation_column(F.col("quota"), F.col("running_total"), F.col("bucket_size"), F.col("n"), F.col("t")),
+    )
+    funded = F.col("allocated") > 0
+    summary = allocated.groupBy("wave_id").agg(
         F.count(F.lit(1)).alias("strata"),
-        F.count_if(funded).alias("funded"),
-        F.coalesce(F.sum("allocated"), F.lit(0)).alias("allocated_total"),
-        F.max("allocated").alias("largest"),
-        F.coalesce(F.sum(F.when(~funded, F.col("bucket_size"))), F.lit(0)).alias("unfunded_units"),
+        F.count_if(funded).alias("funded_strata"),
+        F.sum("allocated").alias("allocated_total"),
+        F.max(F.when(funded, F.col("allocated"))).alias("largest_allocation"),
+        F.sum(F.when(~funded, F.col("bucket_size"))).alias("unfunded_units"),
         F.max(F.when(~funded, F.col("bucket_size"))).alias("largest_unfunded"),
-    ).first()
-    return WavePreview(
-        request,
-        valid_request=True,
-        eligible_units=total,
-        strata=int(row["strata"]),
-        funded_strata=int(row["funded"]),
-        allocated_total=int(row["allocated_total"]),
-        largest_allocation=None if row["largest"] is None else int(row["largest"]),
-        unfunded_strata=int(row["strata"]) - int(row["funded"]),
-        unfunded_units=int(row["unfunded_units"]),
-        largest_unfunded=None if row["largest_unfunded"] is None else int(row["largest_unfunded"]),
+    )
+    return totals.join(summary, "wave_id", "left").select(
+        "wave_id",
+        "n",
+        F.col("t").alias("eligible_units"),
+        F.coalesce("strata", F.lit(0)).cast("long").alias("strata"),
+        F.coalesce("funded_strata", F.lit(0)).cast("long").alias("funded_strata"),
+        F.coalesce("allocated_total", F.lit(0)).cast("long").alias("allocated_total"),
+        F.col("largest_allocation").cast("long"),
+        F.coalesce("unfunded_units", F.lit(0)).cast("long").alias("unfunded_units"),
+        F.col("largest_unfunded").cast("long"),
     )
 
 
-def preview_waves(raw_events: DataFrame, exclusion_requests: DataFrame, mappings: DataFrame | None,
-                  requests: list[WaveRequest], parallelism: int = 4) -> list[WavePreview]:
-    """Preview independent requests concurrently: each request's jobs are
-    submitted from its own driver thread and share the cluster's cores."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda r: preview_wave(raw_events, exclusion_requests, mappings, r), requests))
+PENDING_ALLOCATION_SCHEMA = (
+    "wave_id long, n long, eligible_units long, strata long, funded_strata long, allocated_total long, "
+    "largest_allocation long, unfunded_units long, largest_unfunded long"
+)
 
 
-def wave_dry_run(spark: SparkSession, previews: list[WavePreview]) -> DataFrame:
-    rows = [
-        (p.request.wave_id, p.eligible_units, p.strata, p.funded_strata, p.allocated_total, p.largest_allocation,
-         p.valid_request)
-        for p in previews
-    ]
-    return spark.createDataFrame(
-        rows,
-        "wave_id long, eligible_units long, strata long, funded_strata long, allocated_total long, "
-        "largest_allocation long, valid_request boolean",
+def dry_run_report(requests: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Per pending request: allocation totals, or NULL counts when it cannot run."""
+    return requests.select("wave_id").join(allocations, "wave_id", "left").select(
+        "wave_id", "eligible_units", "strata", "funded_strata", "allocated_total", "largest_allocation",
+        F.col("n").isNotNull().alias("valid_request"),
     )
 
 
-def unfunded_strata(spark: SparkSession, previews: list[WavePreview]) -> DataFrame:
-    rows = [
-        (p.request.wave_id, p.strata, p.unfunded_strata, p.unfunded_units, p.largest_unfunded)
-        for p in previews if p.valid_request
-    ]
-    return spark.createDataFrame(
-        rows, "wave_id long, strata long, unfunded_strata long, unfunded_units long, largest_unfunded long"
+def unfunded_report(allocations: DataFrame) -> DataFrame:
+    return allocations.select(
+        "wave_id", "strata", (F.col("strata") - F.col("funded_strata")).alias("unfunded_strata"),
+        "unfunded_units", "largest_unfunded",
     )
 
 
-def check_quota_total(spark: SparkSession, previews: list[WavePreview]) -> DataFrame:
-    rows = []
-    for p in previews:
-        if not p.valid_request:
-            continue
-        expected = min(p.request.number_of_samples, p.eligible_units)
-        rows.append((p.request.wave_id, expected, p.allocated_total, expected == p.allocated_total))
-    return spark.createDataFrame(rows, "wave_id long, expected_total long, allocated_total long, ok boolean")
+def quota_total_report(allocations: DataFrame) -> DataFrame:
+    expected = F.least(F.col("n"), F.col("eligible_units"))
+    return allocations.select(
+        "wave_id", expected.alias("expected_total"), "allocated_total",
+        (expected == F.col("allocated_total")).alias("ok"),
+    )
 
 
 def release_wave_series(
