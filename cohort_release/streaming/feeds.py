@@ -220,7 +220,12 @@ def stream_validation_counts(events: DataFrame, root: str) -> SnapshotTable:
 def stream_daily_counts_watermarked(events: DataFrame, root: str) -> str:
     """Daily event counts per organization; rows more than two days behind the
     latest event time seen are dropped by the watermark. Each day is appended
-    once the watermark has passed it."""
+    once the watermark has passed it.
+
+    As everywhere in Structured Streaming, a row counts as late against the
+    watermark of the previous micro-batch, so a row is dropped once the
+    watermark had passed its day before the batch that brings it.
+    """
     daily = (
         valid_stream(events)
         .withColumn("event_time", F.col("ts").cast("timestamp"))
