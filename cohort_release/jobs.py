@@ -524,3 +524,9 @@ def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     path = feeds.stream_daily_counts_watermarked(_event_stream(spark, data_dir), new_work_dir(spark, "stream-daily"))
     return spark.read.parquet(path)
+
+
+def scan_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier waves' mappings as stored: one typed row per mapping row, both kinds,
+    repeats and conflicts kept (``load_id_mappings`` resolves them)."""
+    return pseudonyms.scan_id_mappings(tables.id_mappings(spark, data_dir))

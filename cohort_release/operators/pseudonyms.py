@@ -44,6 +44,23 @@ def keyed_pseudonym(key: str, kind: Column | str, original_id: Column | str) ->
     )
 
 
+def scan_id_mappings(mappings: DataFrame) -> DataFrame:
+    """The long mapping table with fixed column types, rows of unknown kinds left out."""
+    return mappings.where(F.col("kind").isin(KIND_ORGANIZATION, KIND_PROFESSIONAL)).select(
+        F.col("wave_id").cast("long"),
+        F.col("kind").cast("string"),
+        F.col("original_id").cast("string"),
+        F.col("pseudonym").cast("string"),
+        F.col("created_at").cast("timestamp_ntz"),
+    )
+
+
+SCAN_ID_MAPPINGS_SQL = r"""
+SELECT wave_id, kind, original_id, pseudonym, created_at FROM id_mappings
+WHERE kind IN ('organization', 'professional')
+"""
+
+
 def load_id_mappings(mappings: DataFrame) -> DataFrame:
     """One row per (kind, original_id): the winning pseudonym and its wave, and
     ``candidates``, the number of distinct pseudonyms the id has.

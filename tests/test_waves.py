@@ -116,3 +116,10 @@ def test_cumulative_release_with_self_mapping_publishes_nothing(spark, folder):
         run_wave(tables.activity_log(spark, folder), tables.exclusion_requests(spark, folder), request, store,
                  tables.id_mappings(spark, folder))
     assert not store.is_committed(4)
+
+
+def test_keyed_pseudonym_is_recomputable(spark):
+    row = spark.createDataFrame([("professional", "pro-1")], "kind string, original_id string").select(
+        pseudonyms.keyed_pseudonym("test-key", "kind", "original_id").alias("p")
+    ).first()
+    assert row["p"] == "bf183352-435d-903e-7f7c-99ee94f1f2cc"
