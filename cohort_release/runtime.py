@@ -39,10 +39,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table under the shared checkpoint folder
+    and continue from the stored copy, cutting the lineage.
 
     Used where a result is read by several later steps, or where later steps
     need the exact same rows (partition ids, generated values) on every retry.
+    Unlike an eager ``checkpoint()``, which computes its input once to count it
+    and again to save it, the write computes it once, and the stored copy gives
+    the optimizer real sizes for later join decisions.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
