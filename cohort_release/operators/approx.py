@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.operators.strata import history_length
 from cohort_release.operators.validation import VALID_EVENTS_SQL
+from cohort_release.runtime import materialize
 from cohort_release.schema import ORGANIZATION, REPORT_PERCENTILES, STRATUM_KEYS, SUBJECT
 
 # Quantile summary accuracy: rank error at most 1 / accuracy of the units (0.1%).
@@ -48,8 +49,8 @@ def approx_top_organizations(valid: DataFrame, min_share: float = 0.01) -> DataF
     row per organization and task; the counts are exact, which meets any
     tolerance an estimate would have.
     """
-    counts = valid.groupBy(ORGANIZATION).agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = valid.count()
+    counts = materialize(valid.groupBy(ORGANIZATION).agg(F.count(F.lit(1)).alias("estimated_rows")))
+    total = counts.agg(F.sum("estimated_rows")).first()[0] or 0
     return counts.where(F.col("estimated_rows") >= F.lit(min_share * total))
 
 

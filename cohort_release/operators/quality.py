@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.operators.strata import history_length
+from cohort_release.runtime import materialize
 from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.schema import REPORT_PERCENTILES, STRATUM_KEYS, UNIT_KEYS
 
@@ -106,10 +107,11 @@ def share_comparison(population: DataFrame, sample: DataFrame, key: str, count_n
     ``population`` and ``sample`` hold one row per counted item with a ``key``
     column; side totals are scalars, so no window gathers all keys in one task.
     """
-    pop_counts = population.groupBy(key).agg(F.count(F.lit(1)).alias(f"population_{count_name}"))
-    smp_counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias(f"sample_{count_name}"))
-    pop_total = population.count()
-    smp_total = sample.count()
+    pop_counts = materialize(population.groupBy(key).agg(F.count(F.lit(1)).alias(f"population_{count_name}")))
+    smp_counts = materialize(sample.groupBy(key).agg(F.count(F.lit(1)).alias(f"sample_{count_name}")))
+    # Side totals come from the small per-key tables, not from another pass over the data.
+    pop_total = pop_counts.agg(F.sum(f"population_{count_name}")).first()[0] or 0
+    smp_total = smp_counts.agg(F.sum(f"sample_{count_name}")).first()[0] or 0
     joined = pop_counts.alias("p").join(
         smp_counts.alias("s"), F.col(f"p.{key}").eqNullSafe(F.col(f"s.{key}")), "full_outer"
     )

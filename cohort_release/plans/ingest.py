@@ -89,7 +89,9 @@ class FeedTable:
         """Load the given files as one batch and commit them; returns the batch id."""
         batch = uuid.uuid4().hex
         chosen = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        batch_lines = join_small(lines, chosen, "source_file", "left_semi")
+        # A literal list reaches the Parquet scan as a pushed filter, so row groups of
+        # other files are skipped instead of every batch reading the whole upload table.
+        batch_lines = lines.where(F.col("source_file").isin(files))
         classified = feed.classify_lines(batch_lines)
         clustered_by_date(feed.typed_feed_events(classified), "line_no").write.mode("errorifexists").partitionBy(
             "event_date"
@@ -118,7 +120,7 @@ def pending_files(lines: DataFrame, table: FeedTable) -> list[str]:
 def ingest_event_feed(
     lines: DataFrame,
     table: FeedTable,
-    files_per_batch: int = 64,
+    files_per_batch: int = 256,
     max_batches: int | None = None,
 ) -> FeedTable:
     """Load every uncommitted file, ``files_per_batch`` at a time.
