@@ -477,6 +477,14 @@ def stratum_funding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return strata.stratum_funding_report(priority, allocation, wave.number_of_samples, total)
 
 
+def sampling_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inclusion probability and design weight of every funded stratum of wave 3."""
+    wave, _, _, total, quotas = _wave_quotas(spark, data_dir)
+    priority = strata.stratum_priority(quotas)
+    allocation = strata.allocate_sample(priority, wave.number_of_samples, total)
+    return strata.sampling_weights(priority, allocation)
+
+
 def output_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects wave 4 releases: its new draw plus every earlier-mapped subject, minus exclusions."""
     wave, units, _, total, quotas = _wave_quotas(spark, data_dir, CUMULATIVE_WAVE)

@@ -152,6 +152,24 @@ def stratum_funding_report(priority: DataFrame, allocation: DataFrame, n: int, t
     )
 
 
+def sampling_weights(priority: DataFrame, allocation: DataFrame) -> DataFrame:
+    """Per funded stratum: its size, allocation, each unit's inclusion probability
+    (allocated / bucket_size) and design weight (bucket_size / allocated).
+
+    Weighting each drawn unit by its stratum's design weight turns sample totals
+    into unbiased population totals; the weights of all drawn units sum to the
+    units of the funded strata.
+    """
+    funded = allocation.where(F.col("allocated") > 0)
+    return priority.select(*STRATUM_KEYS, "bucket_size").join(funded, list(STRATUM_KEYS)).select(
+        *STRATUM_KEYS,
+        "bucket_size",
+        "allocated",
+        (F.col("allocated") / F.col("bucket_size")).alias("inclusion_probability"),
+        (F.col("bucket_size") / F.col("allocated")).alias("design_weight"),
+    )
+
+
 def draw_from_stratum(units: DataFrame, match: dict[str, str], k: int, seed: int) -> DataFrame:
     """Draw min(k, matching units) distinct units uniformly without replacement
     from the units whose columns equal ``match``; repeatable for a seed.
@@ -334,3 +352,9 @@ SELECT w.wave_id, w.after, w.until, w.n AS output_sample_count, w.include_all_in
           AND professional_id IN (SELECT professional_id FROM drawn)) AS released_rows
 FROM wave w
 """)
+SAMPLING_WEIGHTS_SQL = strata_sql(r"""
+SELECT p.organization_id, p.professional_cohort, p.bucket_size, a.allocated,
+       a.allocated / p.bucket_size AS inclusion_probability, p.bucket_size / a.allocated AS design_weight
+FROM priority p JOIN allocation a USING (organization_id, professional_cohort)
+WHERE a.allocated > 0
+""")

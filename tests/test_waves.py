@@ -123,3 +123,28 @@ def test_keyed_pseudonym_is_recomputable(spark):
         pseudonyms.keyed_pseudonym("test-key", "kind", "original_id").alias("p")
     ).first()
     assert row["p"] == "bf183352-435d-903e-7f7c-99ee94f1f2cc"
+
+
+def test_retried_wave_keeps_its_stored_pseudonyms(spark, folder, monkeypatch):
+    store = ReleaseStore(spark, new_work_dir(spark, "t-retry"))
+    raw = tables.activity_log(spark, folder)
+    exclusions = tables.exclusion_requests(spark, folder)
+    request = WaveRequest(1, 20, date(2022, 1, 1), date(2024, 4, 1), draw_seed=5)
+    publish = ReleaseStore.write_release
+
+    def crash(self, *args, **kwargs):
+        raise RuntimeError("stopped before publishing")
+
+    monkeypatch.setattr(ReleaseStore, "write_release", crash)
+    with pytest.raises(RuntimeError):
+        run_wave(raw, exclusions, request, store, None)
+    assert not store.is_committed(1)
+    staged = {(r["kind"], r["original_id"]): r["pseudonym"] for r in store.staged_mappings(1).collect()}
+    monkeypatch.setattr(ReleaseStore, "write_release", publish)
+    run_wave(raw, exclusions, request, store, None)
+    rows = store.mappings(None).collect()
+    after = {(r["kind"], r["original_id"]): r["pseudonym"] for r in rows}
+    assert len(rows) == len(after) == len(staged)
+    assert after == staged
+    released = {r["professional_id"] for r in store.release(1).collect()}
+    assert released == {p for (kind, _), p in staged.items() if kind == "professional"}
