@@ -128,31 +128,28 @@ def generate_pseudonyms(
     The draw is materialized, so its values never change afterwards. Values equal
     to another new value, to an existing pseudonym (``existing_pseudonyms.pseudonym``)
     or to a raw id (``raw_ids.value``) are drawn again; with 122 random bits this
-    practically never happens, but the result is checked, not assumed.
+    practically never happens, but the result is checked, not assumed. Each
+    check reads the raw ids once, against the broadcast set of new values.
     """
     fresh = materialize(needed.select("kind", "original_id").withColumn("pseudonym", random_uuid()))
     for _ in range(max_rounds):
-        bad = clashing_pseudonyms(fresh, existing_pseudonyms, raw_ids)
+        bad = materialize(clashing_pseudonyms(fresh, existing_pseudonyms, raw_ids))
         if bad.limit(1).count() == 0:
             return fresh
-        keep = join_small(fresh, bad, ["kind", "original_id"], "left_anti")
-        redo = join_small(fresh, bad, ["kind", "original_id"], "left_semi").select("kind", "original_id")
+        keep = join_small(fresh, bad, "pseudonym", "left_anti")
+        redo = join_small(fresh, bad, "pseudonym", "left_semi").select("kind", "original_id")
         fresh = materialize(keep.unionByName(redo.withColumn("pseudonym", random_uuid())))
     raise RuntimeError("could not draw distinct pseudonyms")
 
 
 def clashing_pseudonyms(fresh: DataFrame, existing_pseudonyms: DataFrame, raw_ids: DataFrame) -> DataFrame:
-    """(kind, original_id) of new rows whose pseudonym is not unique or not new."""
-    values = fresh.select("pseudonym")
-    dup = (
-        fresh.groupBy("pseudonym").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pseudonym")
-    )
+    """New pseudonym values that are not unique among the new ones, or not new."""
+    values = fresh.select("pseudonym").distinct()
+    dup = fresh.groupBy("pseudonym").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pseudonym")
     taken = existing_pseudonyms.select("pseudonym")
     raw = raw_ids.select(F.col("value").alias("pseudonym"))
-    used = join_small(taken.unionByName(raw), values.distinct(), "pseudonym", "left_semi")
-    return join_small(fresh, dup.unionByName(used).distinct(), "pseudonym", "left_semi").select(
-        "kind", "original_id"
-    )
+    used = join_small(taken.unionByName(raw), values, "pseudonym", "left_semi")
+    return dup.unionByName(used).distinct()
 
 
 def raw_id_values(events: DataFrame) -> DataFrame:
