@@ -46,7 +46,8 @@ def _wave_units(spark: SparkSession, data_dir: str, wave_id: int):
 # ---------------------------------------------------------------- validation
 
 def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.quarantine_invalid_events(tables.activity_log(spark, data_dir))
+    """Write the log's invalid rows to a fresh quarantine table and read it back."""
+    return ingest.quarantine_events(tables.activity_log(spark, data_dir), new_work_dir(spark, "quarantine"))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,13 @@ def ingest_event_feed(
     return table
 
 
+def quarantine_events(raw_events: DataFrame, path: str) -> DataFrame:
+    """Write every invalid row, with its failed columns, to its own table at
+    ``path`` and return the table as stored."""
+    validation.quarantine_invalid_events(raw_events).write.mode("errorifexists").parquet(path)
+    return raw_events.sparkSession.read.parquet(path)
+
+
 class ActivityTable:
     """Versioned load of the delivered activity log: typed events partitioned by
     event date, the quarantine with failed columns, and per-column validation counts."""
