@@ -51,42 +51,51 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event column of the log: rows failing its rule and the smallest failing value."""
     return validation.validation_report(tables.activity_log(spark, data_dir))
 
 
 def validate_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct cohort text of the log, whether it is an acceptable cohort, and its rows."""
     return validation.validate_cohort(tables.activity_log(spark, data_dir))
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event-time text of the log, the time it names (NULL when not strict), and its rows."""
     return validation.parse_event_times(tables.activity_log(spark, data_dir))
 
 
 def bucketize_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid cohort text with its stratum value (monthly, the text itself) and its year."""
     return validation.bucketize_cohort(tables.activity_log(spark, data_dir))
 
 
 # ---------------------------------------------------------------- selection
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events of the four-day wave's period, end bound at midnight starting the end day."""
     wave = tables.wave_request(tables.wave_requests(spark, data_dir), SHORT_PERIOD_WAVE)
     return selection.filter_period(tables.activity_log(spark, data_dir), wave.after, wave.until)
 
 
 def explicit_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (wave, raw subject id) exclusions with their request count and first request time."""
     return selection.explicit_exclusions(tables.exclusion_requests(spark, data_dir))
 
 
 def exclude_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row (valid or not) except those of the next wave's explicitly excluded subjects."""
     excluded = selection.wave_exclusions(tables.exclusion_requests(spark, data_dir), NEXT_WAVE)
     return selection.exclude_subjects(tables.activity_log(spark, data_dir), excluded)
 
 
 def eligible_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events the next wave may draw from: valid, in period, neither excluded nor already mapped."""
     return _wave_units(spark, data_dir, NEXT_WAVE)[1]
 
 
 def select_subject_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All in-period valid events of the first wave's mapped subjects, minus its exclusions."""
     wave = tables.wave_request(tables.wave_requests(spark, data_dir), FIRST_WAVE)
     mappings = tables.id_mappings(spark, data_dir)
     excluded = selection.wave_exclusions(tables.exclusion_requests(spark, data_dir), FIRST_WAVE)
@@ -98,6 +107,7 @@ def select_subject_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ineligible_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects the next wave may not draw, flagged as explicitly excluded and/or already mapped."""
     excluded = selection.wave_exclusions(tables.exclusion_requests(spark, data_dir), NEXT_WAVE)
     return selection.ineligible_subjects(excluded, tables.id_mappings(spark, data_dir))
 
@@ -105,10 +115,12 @@ def ineligible_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- strata
 
 def history_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per sampling unit (organization, subject, cohort) among the next wave's eligible events."""
     return strata.history_length(_wave_units(spark, data_dir, NEXT_WAVE)[1])
 
 
 def stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and mean history length of each stratum (organization, cohort) of the next wave."""
     return strata.stratum_stats(history_length(spark, data_dir))
 
 
@@ -122,15 +134,18 @@ def _wave_quotas(spark: SparkSession, data_dir: str, wave_id: int = NEXT_WAVE):
 
 
 def proportional_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stratum's rounded-up proportional share of the next wave's sample size, at least one."""
     return _wave_quotas(spark, data_dir)[4]
 
 
 def stratum_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stratum's place in the next wave's funding order and the running total of quotas."""
     quotas = _wave_quotas(spark, data_dir)[4]
     return strata.stratum_priority(quotas).select(*STRATUM_KEYS, "priority", "quota", "running_total")
 
 
 def allocate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units allocated to each funded stratum of the next wave; they sum to min(N, T)."""
     wave, _, _, total, quotas = _wave_quotas(spark, data_dir)
     return strata.allocate_sample(strata.stratum_priority(quotas), wave.number_of_samples, total)
 
@@ -146,6 +161,7 @@ def draw_from_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units the next wave draws: each funded stratum's allocation, by the seeded draw key."""
     wave, units, _, total, quotas = _wave_quotas(spark, data_dir)
     allocation = strata.allocate_sample(strata.stratum_priority(quotas), wave.number_of_samples, total)
     return strata.stratified_draw(units, allocation, wave.draw_seed, wave.number_of_samples, total)
@@ -154,25 +170,30 @@ def stratified_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pseudonyms and checks
 
 def load_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pseudonym in force for each (kind, raw id), its wave, and how many pseudonyms it has."""
     return pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir))
 
 
 def unmapped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations of the next wave's eligible events that still need a pseudonym, with their events."""
     eligible = _wave_units(spark, data_dir, NEXT_WAVE)[1]
     return pseudonyms.unmapped_ids(eligible, tables.id_mappings(spark, data_dir))
 
 
 def apply_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first wave's selected events with both ids replaced by the pseudonyms in force."""
     events = select_subject_events(spark, data_dir)
     winners = pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir))
     return pseudonyms.apply_pseudonyms(events, winners)
 
 
 def export_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mappings in force as one row of two maps (organizations, professionals)."""
     return pseudonyms.export_id_mappings(pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir)))
 
 
 def check_draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stratum of the next wave: allocated and drawn units and whether they agree."""
     wave, units, _, total, quotas = _wave_quotas(spark, data_dir)
     allocation = strata.allocate_sample(strata.stratum_priority(quotas), wave.number_of_samples, total)
     drawn = strata.stratified_draw(units, allocation, wave.draw_seed, wave.number_of_samples, total)
@@ -180,33 +201,40 @@ def check_draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_wave_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects the next wave would draw although excluded or already mapped (none when correct)."""
     drawn = stratified_draw(spark, data_dir)
     return checks.check_wave_overlap(drawn, ineligible_subjects(spark, data_dir))
 
 
 def check_pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudonyms of the mapping table held by more than one raw id, with those ids."""
     return checks.check_pseudonym_collisions(tables.id_mappings(spark, data_dir))
 
 
 def check_id_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of published releases that are raw ids of the log or missing, per wave and column."""
     return checks.check_id_leaks(tables.prior_release(spark, data_dir), tables.activity_log(spark, data_dir))
 
 
 def mapping_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each fault kind in the mapping table, per kind of id."""
     return checks.mapping_integrity_report(tables.id_mappings(spark, data_dir), tables.activity_log(spark, data_dir))
 
 
 def release_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published subjects whose released rows differ from their raw in-period history."""
     return checks.release_completeness_check(
         tables.prior_release(spark, data_dir), tables.id_mappings(spark, data_dir), tables.activity_log(spark, data_dir)
     )
 
 
 def released_subjects_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each published wave contains: rows, subjects, organizations, strata, time range."""
     return checks.released_subjects_by_wave(tables.prior_release(spark, data_dir))
 
 
 def wave_overlap_across_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects mapped by more than one wave, with the waves and their pseudonym count."""
     return checks.wave_overlap_across_mappings(tables.id_mappings(spark, data_dir))
 
 
@@ -227,63 +255,78 @@ def _first_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean history length of the whole valid log and of the first published wave, and the difference."""
     return quality.compare_mean_history(_valid(spark, data_dir), _first_release(spark, data_dir))
 
 
 def compare_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles 10..90 of history length, whole valid log against the first published wave."""
     return quality.compare_history_percentiles(_valid(spark, data_dir), _first_release(spark, data_dir))
 
 
 def sample_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published wave: units, mean and median history against the published period's population."""
     return quality.sample_quality_report(_published_period(spark, data_dir), tables.prior_release(spark, data_dir))
 
 
 def cohort_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's share of units in the published period's population and in the first wave."""
     return quality.cohort_share_comparison(_published_period(spark, data_dir), _first_release(spark, data_dir))
 
 
 def event_type_mix_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's share of rows in the published period's population and in the first wave."""
     return quality.event_type_mix_comparison(_published_period(spark, data_dir), _first_release(spark, data_dir))
 
 
 def history_percentiles_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stratum of the next wave: units, p10, p50, p90 and maximum of history length."""
     return quality.history_percentiles_by_stratum(history_length(spark, data_dir))
 
 
 def organization_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organization of the valid log: subjects, cohorts, events, first and last event time."""
     return profiles.organization_activity_summary(_valid(spark, data_dir))
 
 
 def cohort_population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort in the published period: organizations, subjects, units and events."""
     return profiles.cohort_population_summary(_published_period(spark, data_dir))
 
 
 def multi_stratum_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects forming several sampling units in the published period, which can be drawn twice."""
     return profiles.multi_stratum_subjects(_published_period(spark, data_dir))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows delivered more than once, with copies, files and first and last arrival."""
     return profiles.duplicate_event_report(tables.activity_log(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event month: rows, rows arriving over 48 hours late, and the largest lateness in days."""
     return profiles.late_arrival_report(_valid(spark, data_dir, ("received_at",)))
 
 
 def exclusion_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each explicit exclusion: exact and loose (trimmed, lower-case) matches in the log."""
     exclusions = selection.explicit_exclusions(tables.exclusion_requests(spark, data_dir))
     return profiles.exclusion_match_report(exclusions, tables.activity_log(spark, data_dir))
 
 
 def approx_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles 10..90 of history length over all units, from a quantile sketch."""
     return approx.approx_history_percentiles(_valid(spark, data_dir))
 
 
 def approx_distinct_subjects_per_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct subjects per stratum in the published period (HyperLogLog++)."""
     return approx.approx_distinct_subjects_per_stratum(_published_period(spark, data_dir))
 
 
 def approx_top_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations holding at least 1% of valid rows, with their row counts."""
     return approx.approx_top_organizations(_valid(spark, data_dir))
 
 
@@ -387,6 +430,7 @@ def merge_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- wave requests and series
 
 def validate_wave_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wave request with its resolved period and the reason it cannot run, if any."""
     return tables.resolved_wave_requests(tables.wave_requests(spark, data_dir)).select(
         "wave_id", "after", "until", "problem"
     )
@@ -412,10 +456,12 @@ def wave_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfunded_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runnable pending request: strata and units left without allocation."""
     return series.unfunded_report(_pending_allocations(spark, data_dir)[1])
 
 
 def check_quota_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runnable pending request: whether allocations sum to min(N, T)."""
     return series.quota_total_report(_pending_allocations(spark, data_dir)[1])
 
 
@@ -435,14 +481,17 @@ def release_wave_series(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feed and ingest
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: required columns missing from its header and extra header names."""
     return feed.feed_header_check(tables.feed_lines(spark, data_dir))
 
 
 def scan_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of accepted uploads split into the five event columns by header name, text verbatim."""
     return feed.scan_event_csv(tables.feed_lines(spark, data_dir))
 
 
 def parse_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: whether it loads as one event dataset, and why not."""
     return feed.parse_event_files(tables.feed_lines(spark, data_dir))
 
 
@@ -511,26 +560,31 @@ def stream_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's history length and latest event time, kept by a stream over the log."""
     table = feeds.stream_history_length(_event_stream(spark, data_dir), new_work_dir(spark, "stream-history"))
     return table.latest(feeds.UNIT_HISTORY_SCHEMA)
 
 
 def stream_stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratum sizes, events and mean history, kept current by a stream over the log."""
     table = feeds.stream_stratum_stats(_event_stream(spark, data_dir), new_work_dir(spark, "stream-strata"))
     return table.latest(feeds.STRATUM_STATS_SCHEMA)
 
 
 def stream_late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows arriving over 48 hours after their event time, appended by a stream."""
     path = feeds.stream_late_event_report(_event_stream(spark, data_dir), new_work_dir(spark, "stream-late"))
     return spark.read.parquet(path)
 
 
 def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: valid and invalid rows and the failing rules, kept by a stream."""
     table = feeds.stream_validation_counts(_event_stream(spark, data_dir), new_work_dir(spark, "stream-checks"))
     return table.latest(feeds.VALIDATION_COUNTS_SCHEMA)
 
 
 def stream_daily_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events per organization from a stream, late rows dropped by a two-day watermark."""
     path = feeds.stream_daily_counts_watermarked(_event_stream(spark, data_dir), new_work_dir(spark, "stream-daily"))
     return spark.read.parquet(path)
 
