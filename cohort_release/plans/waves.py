@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.functions.joins import join_small
 from cohort_release.operators import checks, pseudonyms, selection, strata, validation
-from cohort_release.runtime import materialize
+from cohort_release.runtime import materialize, scratch_space
 from cohort_release.schema import KIND_PROFESSIONAL, ORGANIZATION, SUBJECT
 from cohort_release.sources.store import ReleaseStore, WaveAlreadyPublishedError
 from cohort_release.sources.tables import WaveRequest
@@ -71,9 +71,21 @@ def run_wave(
 
     ``base_mappings`` is the mapping table of waves released before this store
     existed (``None`` for a first wave); mappings of waves committed in the
-    store are added to it.
+    store are added to it. Intermediate tables live in a scratch folder that is
+    removed when the wave ends; everything published or remembered is in the store.
     """
     request.require_runnable()
+    with scratch_space(raw_events.sparkSession, f"wave-{request.wave_id}"):
+        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings)
+
+
+def _run_wave(
+    raw_events: DataFrame,
+    exclusion_requests: DataFrame,
+    request: WaveRequest,
+    store: ReleaseStore,
+    base_mappings: DataFrame | None,
+) -> WaveOutcome:
     wave_id = request.wave_id
     if store.is_committed(wave_id):
         raise WaveAlreadyPublishedError(f"wave {wave_id} is already published")

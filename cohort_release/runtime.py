@@ -8,7 +8,10 @@ re-read of stored files.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +41,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/cohort_release/{purpose}/{uuid.uuid4().hex}"
 
 
+# Folder that materialized tables of the current run go to, when a run owns one.
+_scratch_root: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_root", default=None)
+
+
+@contextlib.contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder for the intermediate tables of one run, removed when the run ends.
+
+    Only for runs that consume every intermediate table before they return
+    (such as one wave release); the folder is created here, so removing it
+    never touches data the run did not make.
+    """
+    root = new_work_dir(spark, f"scratch-{purpose}")
+    token = _scratch_root.set(root)
+    try:
+        yield root
+    finally:
+        _scratch_root.reset(token)
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the shared checkpoint folder
     and continue from the stored copy, cutting the lineage.
@@ -48,6 +74,7 @@ def materialize(df: DataFrame) -> DataFrame:
     and again to save it, the write computes it once, and the stored copy gives
     the optimizer real sizes for later join decisions.
     """
-    path = new_work_dir(df.sparkSession, "tables")
+    scratch = _scratch_root.get()
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_dir(df.sparkSession, "tables")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
