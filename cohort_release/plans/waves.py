@@ -66,6 +66,7 @@ def run_wave(
     request: WaveRequest,
     store: ReleaseStore,
     base_mappings: DataFrame | None,
+    validation_report: DataFrame | None = None,
 ) -> WaveOutcome:
     """Run one wave into ``store``; raises ``ReleaseCheckError`` when a check fires.
 
@@ -73,10 +74,12 @@ def run_wave(
     existed (``None`` for a first wave); mappings of waves committed in the
     store are added to it. Intermediate tables live in a scratch folder that is
     removed when the wave ends; everything published or remembered is in the store.
+    ``validation_report`` may hand over the log's per-column report when several
+    waves share one log, so the log is validated once.
     """
     request.require_runnable()
     with scratch_space(raw_events.sparkSession, f"wave-{request.wave_id}"):
-        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings)
+        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, validation_report)
 
 
 def _run_wave(
@@ -85,6 +88,7 @@ def _run_wave(
     request: WaveRequest,
     store: ReleaseStore,
     base_mappings: DataFrame | None,
+    report: DataFrame | None,
 ) -> WaveOutcome:
     wave_id = request.wave_id
     if store.is_committed(wave_id):
@@ -93,7 +97,9 @@ def _run_wave(
     n = request.number_of_samples
 
     # 1. validation counts per column, kept with the wave.
-    store.write_validation(wave_id, attempt, validation.validation_report(raw_events))
+    if report is None:
+        report = validation.validation_report(raw_events)
+    store.write_validation(wave_id, attempt, report)
 
     # 2. eligibility.
     mappings = store.mappings(base_mappings)

@@ -106,3 +106,22 @@ def test_draw_is_uniform_over_seeds(spark):
     # Each of 10 units is drawn with probability 3/10: about 90 of 300 seeds.
     assert len(hits) == 10
     assert all(55 <= c <= 125 for c in hits.values()), hits
+
+
+def test_positions_are_exact_when_one_group_holds_a_third(spark):
+    from pyspark.sql import functions as F
+
+    from cohort_release.functions.sequencing import sequence_within
+
+    rows = [("hot", i, i % 7) for i in range(3000)] + [(f"g{i % 40}", i, i % 5) for i in range(6000)]
+    df = spark.createDataFrame(rows, "grp string, item long, value long")
+    out = sequence_within(df, order=(F.col("item").asc(),), group_cols=("grp",), value_col="value",
+                          position_col="pos", running_col="run", num_ranges=8).collect()
+    expected = {}
+    for grp in {r[0] for r in rows}:
+        members = sorted((item, value) for g, item, value in rows if g == grp)
+        running = 0
+        for position, (item, value) in enumerate(members, start=1):
+            running += value
+            expected[(grp, item)] = (position, running)
+    assert {(r["grp"], r["item"]): (r["pos"], r["run"]) for r in out} == expected
