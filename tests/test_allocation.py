@@ -125,3 +125,42 @@ def test_positions_are_exact_when_one_group_holds_a_third(spark):
             running += value
             expected[(grp, item)] = (position, running)
     assert {(r["grp"], r["item"]): (r["pos"], r["run"]) for r in out} == expected
+
+
+def allocation_by_hand(strata_lengths: dict, n: int) -> dict:
+    """The funding rule written out in plain Python, to compare with the Spark jobs."""
+    import math
+
+    total = sum(len(v) for v in strata_lengths.values())
+    if n >= total:
+        return {k: len(v) for k, v in strata_lengths.items()}
+    ranked = sorted(
+        ((max(1, math.ceil(len(v) / total * n)), sum(v) / len(v), len(v), k) for k, v in strata_lengths.items()),
+        key=lambda r: (-r[0], -r[1], -r[2], r[3]),
+    )
+    out, running = {}, 0
+    for quota, _, _, name in ranked:
+        prior, running = running, running + quota
+        if prior < n:
+            out[name] = min(quota, n - prior)
+    return out
+
+
+def test_allocation_matches_the_rule_by_hand(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lengths = st.lists(st.integers(min_value=1, max_value=9), min_size=1, max_size=6)
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.dictionaries(st.sampled_from("ABCDEFGH"), lengths, min_size=1, max_size=8),
+           st.integers(min_value=0, max_value=40))
+    def check(strata_lengths, n):
+        rows = [(name, h) for name, hs in sorted(strata_lengths.items()) for h in hs]
+        got = allocation(spark, rows, n)
+        total = len(rows)
+        assert got == allocation_by_hand(strata_lengths, n)
+        assert sum(got.values()) == min(n, total)
+        assert all(got[k] <= len(strata_lengths[k]) for k in got)
+
+    check()
