@@ -567,8 +567,7 @@ def stream_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratum sizes, events and mean history, kept current by a stream over the log."""
-    table = feeds.stream_stratum_stats(_event_stream(spark, data_dir), new_work_dir(spark, "stream-strata"))
-    return table.latest(feeds.STRATUM_STATS_SCHEMA)
+    return feeds.stream_stratum_stats(_event_stream(spark, data_dir), new_work_dir(spark, "stream-strata"))
 
 
 def stream_late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:

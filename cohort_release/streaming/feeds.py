@@ -4,8 +4,8 @@ The event log is read as a file stream; every query keeps its progress and
 state in a checkpoint folder, so a stopped query resumes where it left off
 without losing or repeating rows. Append-only results go to file sinks (whose
 metadata log makes each micro-batch land exactly once); running aggregates
-are kept as Spark state and each micro-batch's complete result is written as
-a new snapshot, read back through a small snapshot log.
+are kept as Spark state and each micro-batch appends only the keys it changed
+to a change log, whose newest row per key is the current value.
 """
 
 from __future__ import annotations
@@ -87,45 +87,49 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: tup
     run_until_caught_up(writer.outputMode("append").trigger(availableNow=True).start())
 
 
-class SnapshotTable:
-    """Complete results of a stateful stream, one snapshot folder per micro-batch.
+class ChangeLogTable:
+    """Latest values of a keyed streaming aggregate, kept as an append-only change log.
 
-    A snapshot log (batch id, folder) is appended after each snapshot is
-    written; readers take the newest logged snapshot, so a half-written one is
-    never read and nothing is overwritten.
+    In update mode each micro-batch holds only the keys whose values changed;
+    it is written to a folder of its own and then listed in a small log, so a
+    half-written batch is never read and nothing is overwritten. The current
+    table takes, per key, the row of the newest batch: a grouped ``max_by``
+    that combines map-side. A replayed batch writes the same rows again, which
+    the newest-row rule absorbs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...]):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = keys
 
     def _log(self) -> str:
-        return f"{self.root}/_snapshots"
+        return f"{self.root}/_batches"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.root}/batch={batch_id}/{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(folder)
+        folder = f"{self.root}/changes/{int(batch_id):012d}-{uuid.uuid4().hex}"
+        batch.withColumn("_batch_id", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(folder)
         self.spark.createDataFrame([(int(batch_id), folder)], "batch_id long, folder string").write.mode(
             "append"
         ).parquet(self._log())
 
     def latest(self, schema: str) -> DataFrame:
+        """The current value of every key, with the columns of ``schema``."""
         if not path_exists(self.spark, self._log()):
             return self.spark.createDataFrame([], schema)
-        row = self.spark.read.parquet(self._log()).orderBy(F.col("batch_id").desc()).first()
-        return self.spark.read.schema(schema).parquet(row["folder"])
+        folders = [r["folder"] for r in self.spark.read.parquet(self._log()).select("folder").distinct().collect()]
+        changes = self.spark.read.schema(schema + ", _batch_id long").parquet(*folders)
+        values = [c for c in changes.columns if c not in self.keys and c != "_batch_id"]
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_v"))
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def keep_snapshots(df: DataFrame, table: SnapshotTable, checkpoint: str, transform=None) -> None:
-    """Run a complete-mode aggregation, storing each batch's full result (optionally transformed)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(transform(batch) if transform else batch, batch_id)
-
+def keep_changes(df: DataFrame, table: ChangeLogTable, checkpoint: str) -> None:
+    """Run an update-mode aggregation, appending each micro-batch's changed keys."""
     query = (
-        df.writeStream.outputMode("complete")
+        df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )
@@ -159,29 +163,27 @@ UNIT_HISTORY_SCHEMA = (
 )
 
 
-def stream_history_length(events: DataFrame, root: str) -> SnapshotTable:
-    table = SnapshotTable(events.sparkSession, f"{root}/history_length")
-    keep_snapshots(unit_history(events), table, f"{root}/_checkpoints/history_length")
+def stream_history_length(events: DataFrame, root: str) -> ChangeLogTable:
+    """Keep every unit's running history length; ``latest`` gives the current table."""
+    table = ChangeLogTable(events.sparkSession, f"{root}/history_length", tuple(UNIT_KEYS))
+    keep_changes(unit_history(events), table, f"{root}/_checkpoints/history_length")
     return table
 
 
-STRATUM_STATS_SCHEMA = (
-    "organization_id string, professional_cohort string, bucket_size bigint, events bigint, "
-    "avg_history_length double"
-)
-
-
 def stratum_stats_of_units(units: DataFrame) -> DataFrame:
     return units.groupBy(*STRATUM_KEYS).agg(
         F.count(F.lit(1)).alias("bucket_size"), F.sum("history_length").alias("events")
     ).withColumn("avg_history_length", F.col("events") / F.col("bucket_size"))
 
 
-def stream_stratum_stats(events: DataFrame, root: str) -> SnapshotTable:
-    """Stratum sizes and mean history, derived from the unit state after every micro-batch."""
-    table = SnapshotTable(events.sparkSession, f"{root}/stratum_stats")
-    keep_snapshots(unit_history(events), table, f"{root}/_checkpoints/stratum_stats", stratum_stats_of_units)
-    return table
+def stream_stratum_stats(events: DataFrame, root: str) -> DataFrame:
+    """Stratum sizes, events and mean history over the units kept current by the stream.
+
+    Distinct units per stratum are not a streaming aggregate, so the stream keeps
+    unit state and the strata are derived from its current table when read.
+    """
+    units = stream_history_length(events, root).latest(UNIT_HISTORY_SCHEMA)
+    return stratum_stats_of_units(units)
 
 
 def stream_late_event_report(events: DataFrame, root: str) -> str:
@@ -201,7 +203,7 @@ VALIDATION_COUNTS_SCHEMA = (
 )
 
 
-def stream_validation_counts(events: DataFrame, root: str) -> SnapshotTable:
+def stream_validation_counts(events: DataFrame, root: str) -> ChangeLogTable:
     """Running per-file counts of valid and invalid rows."""
     checks = column_validity()
     counts = checked_stream(events).groupBy("source_file").agg(
@@ -212,8 +214,8 @@ def stream_validation_counts(events: DataFrame, root: str) -> SnapshotTable:
         F.count_if(~checks["professional_cohort"]).alias("bad_cohort"),
         F.count_if(~checks["organization_id"] | ~checks["professional_id"]).alias("missing_ids"),
     )
-    table = SnapshotTable(events.sparkSession, f"{root}/validation_counts")
-    keep_snapshots(counts, table, f"{root}/_checkpoints/validation_counts")
+    table = ChangeLogTable(events.sparkSession, f"{root}/validation_counts", ("source_file",))
+    keep_changes(counts, table, f"{root}/_checkpoints/validation_counts")
     return table
 
 
