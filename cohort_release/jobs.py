@@ -535,6 +535,15 @@ def sampling_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return strata.sampling_weights(priority, allocation)
 
 
+def weighted_history_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain and design-weighted sample means of history length for wave 3 against the truth."""
+    wave, units, _, total, quotas = _wave_quotas(spark, data_dir)
+    priority = strata.stratum_priority(quotas)
+    allocation = strata.allocate_sample(priority, wave.number_of_samples, total)
+    drawn = strata.stratified_draw(units, allocation, wave.draw_seed, wave.number_of_samples, total)
+    return quality.weighted_history_estimate(units, drawn, strata.sampling_weights(priority, allocation))
+
+
 def output_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects wave 4 releases: its new draw plus every earlier-mapped subject, minus exclusions."""
     wave, units, _, total, quotas = _wave_quotas(spark, data_dir, CUMULATIVE_WAVE)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_release.functions.joins import join_small
 from cohort_release.operators.strata import history_length
 from cohort_release.runtime import materialize
 from cohort_release.operators.validation import VALID_EVENTS_SQL
@@ -139,6 +140,32 @@ def event_type_mix_comparison(population_events: DataFrame, sample_events: DataF
                             "event_type", "rows")
 
 
+def weighted_history_estimate(units: DataFrame, drawn: DataFrame, weights: DataFrame) -> DataFrame:
+    """How well a stratified draw estimates mean history length.
+
+    One row: the eligible units and their mean history; the units and mean of
+    the funded strata (the population the draw represents); the plain mean over
+    drawn units, which leans toward whatever the funding order favours; and the
+    design-weighted mean, which estimates the funded strata's mean without that
+    lean. Each unit is flagged with its stratum's weight and whether it was
+    drawn (both small sides, checked and broadcast), then one aggregation runs.
+    """
+    flagged = join_small(units, weights.select(*STRATUM_KEYS, "design_weight"), list(STRATUM_KEYS), "left")
+    flagged = join_small(flagged, drawn.select(*UNIT_KEYS).withColumn("_drawn", F.lit(True)), list(UNIT_KEYS), "left")
+    h = F.col("history_length")
+    w = F.col("design_weight")
+    is_drawn = F.coalesce(F.col("_drawn"), F.lit(False))
+    return flagged.agg(
+        F.count(F.lit(1)).alias("population_units"),
+        F.avg(h).alias("population_mean"),
+        F.count(w).alias("funded_units"),
+        F.avg(F.when(w.isNotNull(), h)).alias("funded_mean"),
+        F.count_if(is_drawn).alias("sample_units"),
+        F.avg(F.when(is_drawn, h)).alias("sample_mean"),
+        (F.sum(F.when(is_drawn, w * h)) / F.sum(F.when(is_drawn, w))).alias("weighted_mean"),
+    )
+
+
 def history_percentiles_by_stratum(units: DataFrame) -> DataFrame:
     """Per stratum: units, p10/p50/p90 of history length (interpolated) and the maximum."""
     return units.groupBy(*STRATUM_KEYS).agg(

@@ -358,3 +358,15 @@ SELECT p.organization_id, p.professional_cohort, p.bucket_size, a.allocated,
 FROM priority p JOIN allocation a USING (organization_id, professional_cohort)
 WHERE a.allocated > 0
 """)
+WEIGHTED_HISTORY_ESTIMATE_SQL = strata_sql(r"""
+, weights AS (SELECT organization_id, professional_cohort, p.bucket_size / a.allocated AS w
+              FROM priority p JOIN allocation a USING (organization_id, professional_cohort) WHERE a.allocated > 0),
+drawn_units AS (SELECT u.*, weights.w FROM units u
+                JOIN drawn USING (organization_id, professional_id, professional_cohort)
+                JOIN weights USING (organization_id, professional_cohort))
+SELECT (SELECT count(*) FROM units) AS population_units, (SELECT avg(history_length) FROM units) AS population_mean,
+       (SELECT count(*) FROM units JOIN weights USING (organization_id, professional_cohort)) AS funded_units,
+       (SELECT avg(history_length) FROM units JOIN weights USING (organization_id, professional_cohort)) AS funded_mean,
+       (SELECT count(*) FROM drawn_units) AS sample_units, (SELECT avg(history_length) FROM drawn_units) AS sample_mean,
+       (SELECT sum(w * history_length) / sum(w) FROM drawn_units) AS weighted_mean
+""")

@@ -57,6 +57,7 @@ CASES = {
     "exclusion_match_report": (jobs.exclusion_match_report, profiles.EXCLUSION_MATCH_REPORT_SQL),
     "stratum_funding_report": (jobs.stratum_funding_report, strata.STRATUM_FUNDING_REPORT_SQL),
     "sampling_weights": (jobs.sampling_weights, strata.SAMPLING_WEIGHTS_SQL),
+    "weighted_history_estimate": (jobs.weighted_history_estimate, strata.WEIGHTED_HISTORY_ESTIMATE_SQL),
     "output_roster": (jobs.output_roster, strata.OUTPUT_ROSTER_SQL),
     "feed_header_check": (jobs.feed_header_check, feed.FEED_HEADER_CHECK_SQL),
     "validate_wave_requests": (jobs.validate_wave_requests, tables.VALIDATE_WAVE_REQUESTS_SQL),
