@@ -124,8 +124,10 @@ WITH vals AS (
 )
 SELECT wave_id, column_name, value, count(*) AS rows FROM vals
 WHERE value IS NULL
-   OR (column_name = 'organization_id' AND value IN (SELECT organization_id FROM activity_log WHERE organization_id IS NOT NULL))
-   OR (column_name = 'professional_id' AND value IN (SELECT professional_id FROM activity_log WHERE professional_id IS NOT NULL))
+   OR (column_name = 'organization_id'
+       AND value IN (SELECT organization_id FROM activity_log WHERE organization_id IS NOT NULL))
+   OR (column_name = 'professional_id'
+       AND value IN (SELECT professional_id FROM activity_log WHERE professional_id IS NOT NULL))
 GROUP BY ALL
 """
 
@@ -177,9 +179,13 @@ def mapping_integrity_report(mappings: DataFrame, raw_events: DataFrame) -> Data
     raw_hits = join_small(known_raw.unionByName(log_raw).where(F.col("value").isNotNull()), pseudonyms,
                           ["kind", "value"], "left_semi").distinct()
     pseudonym_is_raw = (
-        raw_hits.groupBy("kind").agg(F.count(F.lit(1)).alias("affected")).withColumn("problem", F.lit("pseudonym_is_raw_id"))
+        raw_hits.groupBy("kind")
+        .agg(F.count(F.lit(1)).alias("affected"))
+        .withColumn("problem", F.lit("pseudonym_is_raw_id"))
     )
-    report = repeated.unionByName(self_mapped).unionByName(shared).unionByName(conflicting).unionByName(pseudonym_is_raw)
+    report = repeated
+    for part in (self_mapped, shared, conflicting, pseudonym_is_raw):
+        report = report.unionByName(part)
     return report.where(F.col("affected") > 0).select("problem", "kind", F.col("affected").cast("long"))
 
 
@@ -189,9 +195,11 @@ rep AS (SELECT 'repeated_row' AS problem, kind, sum(c - 1) AS affected
         FROM (SELECT kind, count(*) AS c FROM m GROUP BY wave_id, kind, original_id, pseudonym) GROUP BY kind),
 selfm AS (SELECT 'self_mapped', kind, count(DISTINCT original_id) FROM m WHERE original_id = pseudonym GROUP BY kind),
 shared AS (SELECT 'shared_pseudonym', kind, count(*) FROM
-           (SELECT kind, pseudonym FROM m GROUP BY kind, pseudonym HAVING count(DISTINCT original_id) > 1) GROUP BY kind),
+           (SELECT kind, pseudonym FROM m GROUP BY kind, pseudonym
+            HAVING count(DISTINCT original_id) > 1) GROUP BY kind),
 conf AS (SELECT 'conflicting_pseudonyms', kind, count(*) FROM
-         (SELECT kind, original_id FROM m GROUP BY kind, original_id HAVING count(DISTINCT pseudonym) > 1) GROUP BY kind),
+         (SELECT kind, original_id FROM m GROUP BY kind, original_id
+          HAVING count(DISTINCT pseudonym) > 1) GROUP BY kind),
 raw AS (SELECT kind, original_id AS value FROM m
         UNION SELECT 'organization', organization_id FROM activity_log WHERE organization_id IS NOT NULL
         UNION SELECT 'professional', professional_id FROM activity_log WHERE professional_id IS NOT NULL),

@@ -244,7 +244,8 @@ strata AS (
 tot AS (SELECT coalesce(sum(bucket_size), 0) AS t FROM strata),
 quotas AS (
   SELECT s.*, CAST(CASE WHEN w.n >= tot.t THEN s.bucket_size
-         ELSE greatest(1, CAST(ceil(CAST(s.bucket_size AS DOUBLE) / CAST(tot.t AS DOUBLE) * CAST(w.n AS DOUBLE)) AS BIGINT))
+         ELSE greatest(1, CAST(ceil(CAST(s.bucket_size AS DOUBLE) / CAST(tot.t AS DOUBLE)
+                                    * CAST(w.n AS DOUBLE)) AS BIGINT))
          END AS BIGINT) AS quota
   FROM strata s, tot, wave w
 ),

@@ -100,7 +100,9 @@ class FeedTable:
         )
         feed.feed_quarantine(classified).write.mode("errorifexists").parquet(self._part("quarantine", batch))
         log = chosen.select(
-            "source_file", F.lit(batch).alias("batch"), F.lit(datetime.now()).cast("timestamp_ntz").alias("committed_at")
+            "source_file",
+            F.lit(batch).alias("batch"),
+            F.lit(datetime.now()).cast("timestamp_ntz").alias("committed_at"),
         )
         log.write.mode("append").parquet(self._part("ingested_files"))
         return batch

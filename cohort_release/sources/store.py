@@ -97,7 +97,8 @@ class ReleaseStore:
         if not path_exists(self.spark, path):
             return None
         audit = self.spark.read.parquet(path)
-        return audit.select(F.col("wave_id").cast("long").alias("wave_id"), *[c for c in audit.columns if c != "wave_id"])
+        others = [c for c in audit.columns if c != "wave_id"]
+        return audit.select(F.col("wave_id").cast("long").alias("wave_id"), *others)
 
     def committed_attempt(self, wave_id: int) -> str:
         audit = self.audit()
