@@ -95,9 +95,12 @@ class ChangeLogTable:
     half-written batch is never read and nothing is overwritten. The current
     table takes, per key, the row of the newest batch: a grouped ``max_by``
     that combines map-side. A replayed batch writes the same rows again, which
-    the newest-row rule absorbs.
+    the newest-row rule absorbs. ``compact`` folds everything so far into one
+    base table, after which readers read that base and later batches only.
     """
 
+    LOG_SCHEMA = "batch_id long, folder string, kind string"
+
     def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...]):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -106,22 +109,48 @@ class ChangeLogTable:
     def _log(self) -> str:
         return f"{self.root}/_batches"
 
+    def _append_log(self, batch_id: int, folder: str, kind: str) -> None:
+        self.spark.createDataFrame([(int(batch_id), folder, kind)], self.LOG_SCHEMA).write.mode("append").parquet(
+            self._log()
+        )
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.root}/changes/{int(batch_id):012d}-{uuid.uuid4().hex}"
         batch.withColumn("_batch_id", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(int(batch_id), folder)], "batch_id long, folder string").write.mode(
-            "append"
-        ).parquet(self._log())
+        self._append_log(batch_id, folder, "changes")
+
+    def _folders(self) -> list[str]:
+        """The newest base (if any) and every change folder logged after it."""
+        log = self.spark.read.schema(self.LOG_SCHEMA).parquet(self._log())
+        base = log.where(F.col("kind") == "base").orderBy(F.col("batch_id").desc()).first()
+        changes = log.where(F.col("kind") == "changes")
+        if base is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(base["batch_id"]))
+        folders = [r["folder"] for r in changes.select("folder").distinct().collect()]
+        return ([base["folder"]] if base is not None else []) + folders
+
+    def _newest(self, schema: str) -> DataFrame:
+        changes = self.spark.read.schema(schema + ", _batch_id long").parquet(*self._folders())
+        values = [c for c in changes.columns if c not in self.keys and c != "_batch_id"]
+        newest = changes.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, "_batch_id"), "_batch_id").alias("_v")
+        )
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["_batch_id"]])
 
     def latest(self, schema: str) -> DataFrame:
         """The current value of every key, with the columns of ``schema``."""
         if not path_exists(self.spark, self._log()):
             return self.spark.createDataFrame([], schema)
-        folders = [r["folder"] for r in self.spark.read.parquet(self._log()).select("folder").distinct().collect()]
-        changes = self.spark.read.schema(schema + ", _batch_id long").parquet(*folders)
-        values = [c for c in changes.columns if c not in self.keys and c != "_batch_id"]
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_v"))
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return self._newest(schema).drop("_batch_id")
+
+    def compact(self, schema: str) -> None:
+        """Write the current table as a new base; later reads skip the folded batches."""
+        if not path_exists(self.spark, self._log()):
+            return
+        last = self.spark.read.schema(self.LOG_SCHEMA).parquet(self._log()).agg(F.max("batch_id")).first()[0]
+        folder = f"{self.root}/base/{int(last):012d}-{uuid.uuid4().hex}"
+        self._newest(schema).write.mode("errorifexists").parquet(folder)
+        self._append_log(last, folder, "base")
 
 
 def keep_changes(df: DataFrame, table: ChangeLogTable, checkpoint: str) -> None:

@@ -76,3 +76,19 @@ def test_watermark_drops_events_two_days_behind(spark, tmp_path):
     got = {(str(r["event_date"]), r["events"]) for r in spark.read.parquet(path).collect()}
     assert ("2024-01-12", 1) not in got
     assert ("2024-01-10", 1) in got and ("2024-01-20", 1) in got
+
+
+def test_compacted_change_log_reads_the_same(spark, tmp_path):
+    folder = str(tmp_path / "arrivals")
+    os.makedirs(folder)
+    root = new_work_dir(spark, "t-compact")
+    land(spark, folder, "a", [("o1", "p1", "2020-01-01", "2024-01-01T10:00:00", "x")], 1)
+    land(spark, folder, "b", [("o1", "p2", "2020-01-01", "2024-01-02T10:00:00", "x")], 2)
+    table = feeds.stream_history_length(events(spark, folder), root)
+    table.compact(feeds.UNIT_HISTORY_SCHEMA)
+    assert len(table._folders()) == 1
+    land(spark, folder, "c", [("o1", "p1", "2020-01-01", "2024-01-05T10:00:00", "x")], 3)
+    table = feeds.stream_history_length(events(spark, folder), root)
+    assert len(table._folders()) == 2
+    got = {(r["professional_id"], r["history_length"]) for r in table.latest(feeds.UNIT_HISTORY_SCHEMA).collect()}
+    assert got == {("p1", 2), ("p2", 1)}
