@@ -92,9 +92,10 @@ def event_time_text_bound(day: date) -> Column:
     redundant predicate that Parquet row-group statistics can use to skip
     data before any parsing happens.
     """
-    return F.lit(day.strftime("%Y-%m-%dT00:00:00"))
+    return F.lit(f"{day.isoformat()}T00:00:00")
 
 
 def midnight(day: date) -> Column:
-    """``day`` 00:00:00 as a ``timestamp_ntz`` literal."""
-    return F.lit(day).cast("timestamp_ntz")
+    """``day`` 00:00:00 as a ``timestamp_ntz`` literal (built from ISO text, which
+    works for every year 0001-9999)."""
+    return F.lit(day.isoformat()).cast("date").cast("timestamp_ntz")

@@ -164,3 +164,19 @@ def test_allocation_matches_the_rule_by_hand(spark):
         assert all(got[k] <= len(strata_lengths[k]) for k in got)
 
     check()
+
+
+def test_text_bounds_match_parsed_bounds_for_early_years(spark):
+    from datetime import date
+
+    from cohort_release.operators import selection
+
+    # Made-up log rows around early and late period bounds.
+    rows = [("o", "p", "2020-01-01", ts, "x", None, "f") for ts in
+            ("0999-12-31T23:59:59", "1000-01-01T00:00:00", "1000-01-02T00:00:00", "1000-01-02T00:00:01")]
+    raw = spark.createDataFrame(rows, "organization_id string, professional_id string, professional_cohort string, "
+                                      "ts string, event_type string, received_at timestamp_ntz, source_file string")
+    kept = sorted(str(r["ts"]) for r in selection.period_events(raw, date(1000, 1, 1), date(1000, 1, 2)).collect())
+    assert kept == ["1000-01-01 00:00:00", "1000-01-02 00:00:00"]
+    early = selection.period_events(raw, date(999, 12, 31), date(1000, 1, 1)).count()
+    assert early == 2
