@@ -88,3 +88,26 @@ def test_restarted_ingest_lands_every_file_once(spark):
     ingest.ingest_event_feed(lines, table)
     assert sorted(table.events().collect()) == sorted(whole.collect())
     assert table.quarantine().count() + table.events().count() == feed.classify_lines(lines).count()
+
+
+def test_split_fields_inverts_python_csv_writer(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    field = st.text(alphabet='ab ,"xé', max_size=6)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.lists(field, min_size=1, max_size=5), min_size=1, max_size=25))
+    def check(rows):
+        lines = []
+        for fields in rows:
+            buffer = io.StringIO()
+            csv.writer(buffer, lineterminator="").writerow(fields)
+            lines.append(buffer.getvalue())
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, line string")
+        got = {r["i"]: r["f"] for r in df.select("i", feed.split_fields(F.col("line")).alias("f")).collect()}
+        for i, fields in enumerate(rows):
+            assert got[i] == fields, (lines[i], got[i], fields)
+
+    check()
