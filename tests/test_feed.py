@@ -111,3 +111,16 @@ def test_split_fields_inverts_python_csv_writer(spark):
             assert got[i] == fields, (lines[i], got[i], fields)
 
     check()
+
+
+def test_reloading_the_log_replaces_instead_of_doubling(spark):
+    from cohort_release.operators import validation
+
+    folder = os.path.join(data_root(), "sf0.001")
+    raw = tables.activity_log(spark, folder)
+    table = ingest.ActivityTable(spark, new_work_dir(spark, "t-activity"))
+    table.load(raw)
+    first = table.events().count()
+    table.load(raw)
+    assert table.events().count() == first == validation.valid_events(raw).count()
+    assert table.quarantine().count() + first == raw.count()
