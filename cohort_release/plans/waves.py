@@ -173,8 +173,8 @@ def _run_wave(
     store.write_release(wave_id, attempt, released)
     store.write_exclusions(wave_id, attempt, excluded)
     released_rows = _count(released)
-    drawn_units = _count(drawn)
-    drawn_subject_count = _count(drawn_subjects)
+    drawn_counts = drawn.agg(F.count(F.lit(1)).alias("units"), F.count_distinct(SUBJECT).alias("subjects")).first()
+    drawn_units, drawn_subject_count = int(drawn_counts["units"]), int(drawn_counts["subjects"])
     new_subject_mappings = 0 if new_rows is None else _count(
         new_rows.where(F.col("kind") == F.lit(KIND_PROFESSIONAL))
     )
