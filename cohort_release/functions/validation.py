@@ -45,6 +45,7 @@ def parse_event_time(ts: Column | str = "ts") -> Column:
 
 
 def is_valid_event_time(ts: Column | str = "ts") -> Column:
+    """True when the text is a real strict event time."""
     return parse_event_time(ts).isNotNull()
 
 
@@ -77,6 +78,7 @@ def failed_columns(validity: dict[str, Column] | None = None) -> Column:
 
 
 def is_valid_event(validity: dict[str, Column] | None = None) -> Column:
+    """True when every event column passes its rule."""
     validity = validity or column_validity()
     result = None
     for name in EVENT_COLUMNS:

@@ -200,6 +200,7 @@ def export_id_mappings(winners: DataFrame) -> DataFrame:
     into one row by design, so use it for export only.
     """
     def kind_map(kind: str) -> Column:
+        """Map from raw id to pseudonym for one kind (empty when the kind has none)."""
         entry = F.when(F.col("kind") == F.lit(kind), F.struct(F.col("original_id").alias("key"),
                                                              F.col("pseudonym").alias("value")))
         return F.map_from_entries(F.collect_list(entry))

@@ -87,10 +87,12 @@ def mapped_ids(mappings: DataFrame, kind: str) -> DataFrame:
 
 
 def mapped_subjects(mappings: DataFrame) -> DataFrame:
+    """Distinct raw subject ids that already have a pseudonym."""
     return mapped_ids(mappings, KIND_PROFESSIONAL)
 
 
 def mapped_organizations(mappings: DataFrame) -> DataFrame:
+    """Distinct raw organization ids that already have a pseudonym."""
     return mapped_ids(mappings, KIND_ORGANIZATION)
 
 
@@ -182,6 +184,7 @@ eligible AS (
 
 
 def wave_sql(body: str, wave: int) -> str:
+    """A DuckDB statement over one wave's period, exclusions and eligible events."""
     return "WITH " + WAVE_PERIOD_CTE.replace("{wave}", str(wave)) + "\n" + body
 
 

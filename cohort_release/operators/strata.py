@@ -192,6 +192,7 @@ def draw_from_stratum(units: DataFrame, match: dict[str, str], k: int, seed: int
 
 
 def window_group_limit_threshold(spark) -> int:
+    """Largest rank bound Spark turns into a per-task top-k before the shuffle."""
     return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
 
 
@@ -273,6 +274,7 @@ drawn AS (
 
 
 def strata_sql(body: str, wave: int = 3) -> str:
+    """A DuckDB statement over one wave's units, strata, allocation and draw."""
     return wave_sql(_UNITS_CTES + "\n" + body, wave).replace("{wave}", str(wave))
 
 

@@ -63,12 +63,14 @@ class FeedTable:
         return base if batch is None else f"{base}/batch={batch}"
 
     def file_log(self) -> DataFrame:
+        """Commit records: one row per loaded file with its batch."""
         path = self._part("ingested_files")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], FILE_LOG_SCHEMA)
         return self.spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
 
     def committed_batches(self) -> list[str]:
+        """Ids of batches with commit records."""
         return sorted(r["batch"] for r in self.file_log().select("batch").distinct().collect())
 
     def _committed(self, name: str, schema: str) -> DataFrame:
@@ -159,6 +161,7 @@ class ActivityTable:
         return f"{self.root}/versions"
 
     def current_version(self) -> str | None:
+        """The newest committed load, or None."""
         path = self._versions_path()
         if not path_exists(self.spark, path):
             return None
@@ -169,6 +172,7 @@ class ActivityTable:
         return f"{self.root}/{part}/version={version}"
 
     def load(self, raw_events: DataFrame) -> str:
+        """Load the raw log as a new version and make it current; returns the version id."""
         version = uuid.uuid4().hex
         checked = validation.with_validity(raw_events)
         valid = checked.where(F.size("failed_columns") == 0).drop("failed_columns")

@@ -105,6 +105,7 @@ def dry_run_report(requests: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def unfunded_report(allocations: DataFrame) -> DataFrame:
+    """Per runnable request: strata and units left without allocation."""
     return allocations.select(
         "wave_id", "strata", (F.col("strata") - F.col("funded_strata")).alias("unfunded_strata"),
         "unfunded_units", "largest_unfunded",
@@ -112,6 +113,7 @@ def unfunded_report(allocations: DataFrame) -> DataFrame:
 
 
 def quota_total_report(allocations: DataFrame) -> DataFrame:
+    """Per runnable request: whether allocations sum to min(N, T)."""
     expected = F.least(F.col("n"), F.col("eligible_units"))
     return allocations.select(
         "wave_id", expected.alias("expected_total"), "allocated_total",
@@ -163,6 +165,7 @@ def _committed_outcome(store: ReleaseStore, wave_id: int) -> WaveOutcome:
 
 
 def series_summary(spark: SparkSession, outcomes: list[WaveOutcome]) -> DataFrame:
+    """One row per wave of a series: outcome and counts (0 unless published)."""
     rows = [
         (o.wave_id, o.outcome, o.drawn_units, o.drawn_subjects, o.released_rows, o.new_subject_mappings)
         if o.outcome in ("released", "empty") else (o.wave_id, o.outcome, 0, 0, 0, 0)

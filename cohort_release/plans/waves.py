@@ -46,6 +46,7 @@ class ReleaseCheckError(RuntimeError):
 
 @dataclass
 class WaveOutcome:
+    """What one wave did: its outcome and the counts of drawn units, subjects and released rows."""
     wave_id: int
     outcome: str
     drawn_units: int = 0

@@ -31,10 +31,12 @@ def _required() -> Column:
 
 
 def strip_carriage_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:
+    """A field without its enclosing quotes, doubled quotes made single."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(field)

@@ -59,6 +59,7 @@ class WaveAlreadyPublishedError(RuntimeError):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -66,6 +67,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class ReleaseStore:
+    """Restricted and shareable folders of published waves; see the module notes."""
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -75,6 +77,7 @@ class ReleaseStore:
         return f"{self.root}/restricted/{part}"
 
     def release_path(self, wave_id: int, attempt: str | None = None) -> str:
+        """Folder of a wave's shareable release (or of one attempt of it)."""
         base = f"{self.root}/shareable/releases/wave_id={wave_id}"
         return base if attempt is None else f"{base}/attempt={attempt}"
 
@@ -89,6 +92,7 @@ class ReleaseStore:
 
     # -- commit state
     def is_committed(self, wave_id: int) -> bool:
+        """Whether the wave has an audit row, i.e. is published."""
         return path_exists(self.spark, f"{self._audit_path(wave_id)}/_SUCCESS")
 
     def audit(self) -> DataFrame | None:
@@ -101,6 +105,7 @@ class ReleaseStore:
         return audit.select(F.col("wave_id").cast("long").alias("wave_id"), *others)
 
     def committed_attempt(self, wave_id: int) -> str:
+        """The attempt id recorded in the wave's audit row."""
         audit = self.audit()
         row = None if audit is None else audit.where(F.col("wave_id") == F.lit(wave_id)).select("attempt").first()
         if row is None:
@@ -108,6 +113,7 @@ class ReleaseStore:
         return row["attempt"]
 
     def committed_wave_ids(self) -> list[int]:
+        """Ids of every published wave."""
         audit = self.audit()
         if audit is None:
             return []
@@ -156,18 +162,22 @@ class ReleaseStore:
 
     # -- per-attempt tables
     def write_roster(self, wave_id: int, attempt: str, subjects: DataFrame) -> None:
+        """Write the raw ids drawn in one attempt of a wave (restricted)."""
         subjects.select("professional_id").write.mode("errorifexists").parquet(
             self._attempt_path("rosters", wave_id, attempt)
         )
 
     def roster(self, wave_id: int) -> DataFrame:
+        """The published wave's roster of raw drawn subject ids."""
         path = self._attempt_path("rosters", wave_id, self.committed_attempt(wave_id))
         return self.spark.read.parquet(path).select(F.lit(wave_id).cast("long").alias("wave_id"), "professional_id")
 
     def write_exclusions(self, wave_id: int, attempt: str, excluded: DataFrame) -> None:
+        """Keep the wave's explicit exclusions as a child table of its audit row."""
         excluded.write.mode("errorifexists").parquet(self._attempt_path("exclusions", wave_id, attempt))
 
     def write_validation(self, wave_id: int, attempt: str, report: DataFrame) -> None:
+        """Keep the per-column validation counts the wave was made from."""
         report.write.mode("errorifexists").parquet(self._attempt_path("validation", wave_id, attempt))
 
     # -- shareable release

@@ -115,6 +115,7 @@ class ChangeLogTable:
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows, then log it."""
         folder = f"{self.root}/changes/{int(batch_id):012d}-{uuid.uuid4().hex}"
         batch.withColumn("_batch_id", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(folder)
         self._append_log(batch_id, folder, "changes")
@@ -200,6 +201,7 @@ def stream_history_length(events: DataFrame, root: str) -> ChangeLogTable:
 
 
 def stratum_stats_of_units(units: DataFrame) -> DataFrame:
+    """Units, events and mean history per stratum from a unit table."""
     return units.groupBy(*STRATUM_KEYS).agg(
         F.count(F.lit(1)).alias("bucket_size"), F.sum("history_length").alias("events")
     ).withColumn("avg_history_length", F.col("events") / F.col("bucket_size"))
