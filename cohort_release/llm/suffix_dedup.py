@@ -257,7 +257,7 @@ def _shared_windows(texts: DataFrame, names: DataFrame, pieces: DataFrame, lengt
     return shared.union(single.join(again, ["high", "low"]).groupBy("anchor", "digest").agg(F.collect_list("string").alias("strings")))
 
 
-def without_repeats(texts: DataFrame, length: int, crowded: int = 20_000, per_task: int = 40_000) -> DataFrame:
+def without_repeats(texts: DataFrame, length: int, characters: bool = False, crowded: int = 20_000, per_task: int = 40_000) -> DataFrame:
     """key1, key2, ``kept`` (bytes left), n_bytes, n_removed and n_spans of each text of ``distinct_texts``.
 
     An anchor whose pieces have more than ``crowded`` different contents would overfill one
@@ -296,7 +296,7 @@ def without_repeats(texts: DataFrame, length: int, crowded: int = 20_000, per_ta
             kept, sizes, removed, spans = [], [], [], []
             for text, copies, own in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4)):
                 text = text.as_py()
-                left, n = _cut_out(text, length, copies, own.values if own.is_valid else None)
+                left, n = _cut_out(text, length, copies, own.values if own.is_valid else None, characters)
                 kept.append(left)
                 sizes.append(len(text))
                 removed.append(len(text) - len(left))
@@ -320,7 +320,7 @@ def _piece_batch(docs: list[int], texts: list[bytes], length: int) -> pa.RecordB
     )
 
 
-def _cut_out(text: bytes, length: int, copies: int, marks: pa.StructArray | None) -> tuple[bytes, int]:
+def _cut_out(text: bytes, length: int, copies: int, marks: pa.StructArray | None, characters: bool) -> tuple[bytes, int]:
     """What is left of a text, and the number of stretches removed."""
     if len(text) < length or copies == 1 and marks is None:
         return text, 0
@@ -335,24 +335,30 @@ def _cut_out(text: bytes, length: int, copies: int, marks: pa.StructArray | None
         first = at + own.values.to_numpy()
         np.add.at(change, first, 1)
         np.add.at(change, first + length, -1)
-    covered = np.cumsum(change[:-1]) > 0
-    left = np.frombuffer(text, np.uint8)[~covered].tobytes()
+    covered, data = np.cumsum(change[:-1]) > 0, np.frombuffer(text, np.uint8)
+    if characters:
+        number = np.cumsum(data & 0xC0 != 0x80)  # of the character that a byte belongs to
+        touched = np.zeros(number[-1] + 1, bool)
+        touched[number[covered]] = True
+        covered = touched[number]
+    left = data[~covered].tobytes()
     return left, int(covered[0]) + int(np.count_nonzero(covered[1:] & ~covered[:-1]))
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200, digest_only: bool = False, **limits: int) -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200, digest_only: bool = False, characters: bool = False, **limits: int) -> DataFrame:
     """Every row as ``document`` with ``kept`` (its text without repeated passages, as bytes), n_bytes, n_removed and n_spans.
 
     Removes each byte covered by a string of ``length`` bytes that also starts anywhere
     else in the collection, the same text included. Strings never cross texts and are
     judged on the input. Null texts count as empty; equal texts of at least
     ``length`` bytes lose everything. With ``digest_only``, ``kept`` is the SHA-256 of those
-    bytes in hex, which spares moving the texts. Writes its result before it returns.
+    bytes in hex, which spares moving the texts. With ``characters``, characters that are cut
+    go as a whole, so that the rest stays valid text. Writes its result before it returns.
     """
     spark, name = documents.sparkSession, f"distinct_texts_{uuid.uuid4().hex}"
     with scratch_space(spark, "suffix-dedup"):
         try:
-            left = without_repeats(distinct_texts(documents, text, name), length, **limits)
+            left = without_repeats(distinct_texts(documents, text, name), length, characters, **limits)
             if digest_only:
                 left = left.withColumn("kept", F.sha2("kept", 256))
             rows = documents.select(
