@@ -39,13 +39,13 @@ def sequence_within(
     row and all earlier rows of its group).
 
     ``order`` must be a total order within each group (end it with a unique key)
-    and group columns must be non-null. The input is checkpointed first so
-    that the range bounds, and hence the numbering, are the same on every retry.
+    and group columns must be non-null. Every row is stored with the number of its
+    range, as positions and offsets must refer to the same ranges: planned apart,
+    two range exchanges can have different bounds.
     """
-    stable = materialize(df)
     keys = [F.col(c).asc() for c in group_cols] + list(order)
-    ranged = stable.repartitionByRange(num_ranges, *keys) if num_ranges else stable.repartitionByRange(*keys)
-    ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
+    dealt = df.repartitionByRange(num_ranges, *keys) if num_ranges else df.repartitionByRange(*keys)
+    ranged = materialize(dealt.withColumn(_RANGE, F.spark_partition_id()))
 
     local_window = Window.partitionBy(_RANGE, *group_cols).orderBy(*order)
     local = ranged.withColumn(_LOCAL_POS, F.row_number().over(local_window))

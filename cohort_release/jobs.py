@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
-from cohort_release.schema import DEFAULT_PERIOD_START, STRATUM_KEYS, UNIT_KEYS
+from cohort_release.schema import DEFAULT_PERIOD_START, EVENT_SCHEMA, STRATUM_KEYS, UNIT_KEYS
 from cohort_release.plans import ingest, series, waves
 from cohort_release.runtime import materialize, new_work_dir
 from cohort_release.sources import feed, tables
@@ -337,72 +337,56 @@ def _store(spark: SparkSession, purpose: str) -> ReleaseStore:
 
 
 def _release_job(spark: SparkSession, data_dir: str, wave_id: int, with_mappings: bool):
-    """Run one wave into a fresh store; returns (store, outcome or None when a check fired)."""
+    """Run one wave into a fresh store and return the store. A check that fires ends the job."""
     store = _store(spark, f"wave-{wave_id}")
     request = tables.wave_request(tables.wave_requests(spark, data_dir), wave_id)
     base = tables.id_mappings(spark, data_dir) if with_mappings else None
-    try:
-        outcome = waves.run_wave(
-            tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store, base
-        )
-    except waves.ReleaseCheckError:
-        return store, None
-    return store, outcome
-
-
-def _empty_release(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "organization_id string, professional_id string, professional_cohort string, ts timestamp_ntz, "
-            "event_type string"
-    )
+    waves.run_wave(tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store, base)
+    return store
 
 
 def release_first_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish wave 1 from scratch (no earlier mappings) and return the published rows."""
-    store, outcome = _release_job(spark, data_dir, FIRST_WAVE, with_mappings=False)
-    return store.release(FIRST_WAVE) if outcome else _empty_release(spark)
+    store = _release_job(spark, data_dir, FIRST_WAVE, with_mappings=False)
+    return store.release(FIRST_WAVE)
 
 
 def release_next_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish wave 3 on top of the stored mappings and return the published rows."""
-    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
-    return store.release(NEXT_WAVE) if outcome else _empty_release(spark)
+    store = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    return store.release(NEXT_WAVE)
 
 
 def release_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish wave 4 (new draw plus every earlier-mapped subject). When a release
-    check fires nothing is published and the result is empty."""
-    store, outcome = _release_job(spark, data_dir, CUMULATIVE_WAVE, with_mappings=True)
-    return store.release(CUMULATIVE_WAVE) if outcome else _empty_release(spark)
+    """Publish wave 4 (new draw plus every earlier-mapped subject). Earlier mappings that
+    leak a raw id or share a pseudonym end the job before anything is published."""
+    store = _release_job(spark, data_dir, CUMULATIVE_WAVE, with_mappings=True)
+    return store.release(CUMULATIVE_WAVE)
 
 
 def sink_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave 3's shareable CSV read back as text."""
-    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
-    if outcome is None:
-        return _empty_release(spark).withColumn("ts", F.col("ts").cast("string"))
+    store = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
     return store.release_text(NEXT_WAVE)
 
 
 def sink_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave 3's roster of raw drawn subject ids, read back from restricted storage."""
-    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
-    if outcome is None:
-        return spark.createDataFrame([], "wave_id long, professional_id string")
+    store = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
     return store.roster(NEXT_WAVE)
 
 
 def sink_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping table after wave 3: earlier rows plus the wave's stored new rows."""
     base = tables.id_mappings(spark, data_dir)
-    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    store = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
     merged = store.mappings(base)
     return merged.select("wave_id", "kind", "original_id", "pseudonym")
 
 
 def wave_audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave 3's audit row, read back from the store."""
-    store, outcome = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
+    store = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
     audit = store.audit()
     if audit is None:
         return spark.createDataFrame([], waves.AUDIT_SCHEMA)
@@ -562,10 +546,7 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a fresh event table and read the table back."""
     events, _ = feeds.stream_event_feed(_event_stream(spark, data_dir), new_work_dir(spark, "stream-feed"))
-    return spark.read.parquet(events).select(
-        "organization_id", "professional_id", "professional_cohort", "ts", "event_type", "received_at",
-        "source_file", "event_date",
-    )
+    return spark.read.schema(EVENT_SCHEMA).parquet(events)
 
 
 def stream_history_length(spark: SparkSession, data_dir: str) -> DataFrame:

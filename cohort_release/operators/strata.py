@@ -191,43 +191,26 @@ def draw_from_stratum(units: DataFrame, match: dict[str, str], k: int, seed: int
     )
 
 
-def window_group_limit_threshold(spark) -> int:
-    """Largest rank bound Spark turns into a per-task top-k before the shuffle."""
-    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-
-
 def stratified_draw(units: DataFrame, allocation: DataFrame, seed: int, n: int | None = None,
                     total: int | None = None) -> DataFrame:
     """Draw each funded stratum's allocation of distinct units, repeatably.
 
-    Units are ranked inside their stratum by the seeded draw key. When the
-    largest allocation is within Spark's window-group-limit threshold, the
-    literal bound lets every task keep only the top rows of each stratum before
-    the shuffle, so a huge stratum never reaches one task whole. Larger
-    allocations use range-partitioned ranking instead. With N >= T every unit
-    is drawn.
+    Units are numbered inside their stratum in the order of the seeded draw key,
+    and the first ones are drawn. The numbering works on ranges of units, so a
+    stratum of any size is spread over many tasks. With N >= T every unit is drawn.
     """
     funded = allocation.select(*STRATUM_KEYS, "allocated").where(F.col("allocated") > 0)
     if n is not None and total is not None and n >= total:
         return join_small(units.select(*UNIT_KEYS), funded.select(*STRATUM_KEYS), list(STRATUM_KEYS), "left_semi")
-    largest = funded.agg(F.max("allocated")).first()[0]
-    if largest is None:
-        return units.select(*UNIT_KEYS).limit(0)
     keyed = join_small(units.select(*UNIT_KEYS), funded, list(STRATUM_KEYS), "inner").withColumn(
         "_draw_key", draw_key(seed)
     )
-    if largest <= window_group_limit_threshold(units.sparkSession):
-        window = Window.partitionBy(*STRATUM_KEYS).orderBy("_draw_key", SUBJECT)
-        ranked = keyed.withColumn("_rank", F.row_number().over(window)).where(
-            (F.col("_rank") <= F.lit(int(largest))) & (F.col("_rank") <= F.col("allocated"))
-        )
-    else:
-        ranked = sequence_within(
-            keyed,
-            order=(F.col("_draw_key").asc(), F.col(SUBJECT).asc()),
-            group_cols=STRATUM_KEYS,
-            position_col="_rank",
-        ).where(F.col("_rank") <= F.col("allocated"))
+    ranked = sequence_within(
+        keyed,
+        order=(F.col("_draw_key").asc(), F.col(SUBJECT).asc()),
+        group_cols=STRATUM_KEYS,
+        position_col="_rank",
+    ).where(F.col("_rank") <= F.col("allocated"))
     return ranked.select(*UNIT_KEYS)
 
 

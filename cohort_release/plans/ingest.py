@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from cohort_release.functions.joins import join_small
 from cohort_release.operators import validation
 from cohort_release.operators.validation import VALID_EVENTS_SQL
+from cohort_release.schema import EVENT_SCHEMA
 from cohort_release.sources import feed
 from cohort_release.sources.store import path_exists
 
@@ -195,12 +196,8 @@ class ActivityTable:
         return version
 
     def events(self) -> DataFrame:
-        version = self.current_version()
-        df = self.spark.read.parquet(self._path("events", version))
-        return df.select(
-            "organization_id", "professional_id", "professional_cohort", "ts", "event_type", "event_date",
-            "received_at", "source_file",
-        )
+        # The schema is named, as a log without any valid row leaves no file to take it from.
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(self._path("events", self.current_version()))
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self._path("quarantine", self.current_version()))

@@ -99,8 +99,7 @@ def _run_wave(
 
     # 1. validation counts per column, kept with the wave.
     if report is None:
-        report = validation.validation_report(raw_events)
-    store.write_validation(wave_id, attempt, report)
+        report = materialize(validation.validation_report(raw_events))
 
     # 2. eligibility.
     mappings = store.mappings(base_mappings)
@@ -128,15 +127,12 @@ def _run_wave(
     if checks.check_wave_overlap(drawn, ineligible).limit(1).count():
         raise ReleaseCheckError("wave_overlap")
 
-    # 5. roster of raw drawn ids.
+    # 5. events to release.
     drawn_subjects = drawn.select(SUBJECT).distinct()
-    store.write_roster(wave_id, attempt, drawn_subjects)
-
-    # 6. events to release.
     output = selection.output_roster(drawn, mappings, excluded, request.include_all_in_output)
     selected = materialize(selection.select_subject_events(kept, output))
 
-    # 7. pseudonyms for new ids, stored before the release reads them.
+    # 6. pseudonyms for new ids; those that an interrupted attempt stored are used again.
     needed = pseudonyms.ids_needing_pseudonyms(selected, drawn_subjects, mappings)
     staged = store.staged_mappings(wave_id)
     if staged is not None:
@@ -145,20 +141,19 @@ def _run_wave(
     existing_pseudonyms = existing[0] if existing else selected.sparkSession.createDataFrame([], "pseudonym string")
     for extra in existing[1:]:
         existing_pseudonyms = existing_pseudonyms.unionByName(extra)
-    fresh = pseudonyms.generate_pseudonyms(needed, existing_pseudonyms, pseudonyms.raw_id_values(raw_events))
-    if fresh.limit(1).count():
-        store.append_mappings(wave_id, fresh)
-    new_rows = store.staged_mappings(wave_id)
-    in_force = mappings
-    if new_rows is not None:
-        in_force = new_rows if in_force is None else in_force.unionByName(new_rows)
-
-    # 8. pseudonymize and check.
-    if in_force is None:
-        winners = selected.sparkSession.createDataFrame(
-            [], "kind string, original_id string, pseudonym string, wave_id long, candidates long")
-    else:
-        winners = pseudonyms.load_id_mappings(in_force)
+    fresh = materialize(
+        pseudonyms.generate_pseudonyms(needed, existing_pseudonyms, pseudonyms.raw_id_values(raw_events))
+    )
+    in_force = fresh.select(
+        F.lit(wave_id).cast("long").alias("wave_id"), "kind", "original_id", "pseudonym",
+        F.lit(datetime.now()).cast("timestamp_ntz").alias("created_at"),
+    )
+    for earlier in (mappings, staged):
+        if earlier is not None:
+            in_force = in_force.unionByName(earlier)
+
+    # 7. pseudonymize and check, before the store holds anything of the wave.
+    winners = pseudonyms.load_id_mappings(in_force)
     released = materialize(pseudonyms.apply_pseudonyms(selected, winners))
     used = _ids_in(selected)
     shared = checks.check_pseudonym_collisions(
@@ -170,7 +165,12 @@ def _run_wave(
     if leaks.limit(1).count():
         raise ReleaseCheckError("id_leaks")
 
-    # 9. publish, then commit.
+    # 8. remember the draw and its pseudonyms, publish, then commit.
+    store.write_validation(wave_id, attempt, report)
+    store.write_roster(wave_id, attempt, drawn_subjects)
+    if fresh.limit(1).count():
+        store.append_mappings(wave_id, fresh)
+    new_rows = store.staged_mappings(wave_id)
     store.write_release(wave_id, attempt, released)
     store.write_exclusions(wave_id, attempt, excluded)
     released_rows = _count(released)

@@ -17,22 +17,18 @@ SUBJECT = "professional_id"
 ORGANIZATION = "organization_id"
 COHORT = "professional_cohort"
 
-# Kinds of identifiers that receive pseudonyms, with the event column each replaces.
+# Kinds of identifiers that receive pseudonyms.
 KIND_ORGANIZATION = "organization"
 KIND_PROFESSIONAL = "professional"
-KIND_COLUMNS = {KIND_ORGANIZATION: ORGANIZATION, KIND_PROFESSIONAL: SUBJECT}
 
 # A wave without a start date starts here.
 DEFAULT_PERIOD_START = date(2022, 1, 1)
 
-# The five documented event types (not enforced; other values are kept).
-DOCUMENTED_EVENT_TYPES = (
-    "feedback_sent",
-    "client_account_created",
-    "message_sent",
-    "intervention_added",
-    "videocall_started",
-)
-
 # Percentile levels of the history-length comparison reports.
 REPORT_PERCENTILES = (10, 20, 30, 40, 50, 60, 70, 80, 90)
+
+# Columns of the event table; naming them lets a table without any valid row be read.
+EVENT_SCHEMA = (
+    "organization_id string, professional_id string, professional_cohort string, ts timestamp_ntz, "
+    "event_type string, received_at timestamp_ntz, source_file string, event_date date"
+)

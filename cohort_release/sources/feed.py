@@ -23,7 +23,8 @@ from cohort_release.schema import EVENT_COLUMNS
 
 # One CSV field: a quoted run (doubled quotes inside) ending at a comma or the end,
 # or any text up to the next comma; each field starts at the line start or after a comma.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# The quoted run never gives back what it has taken, so cells of any length are matched without recursion.
+CSV_FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def _required() -> Column:

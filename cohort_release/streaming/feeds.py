@@ -22,6 +22,9 @@ from cohort_release.operators.profiles import is_late, lateness_seconds
 from cohort_release.schema import STRATUM_KEYS, UNIT_KEYS
 from cohort_release.sources.store import path_exists
 
+# Files that one date may get in a micro-batch.
+WRITERS_PER_DATE = 8
+
 ACTIVITY_LOG_SCHEMA = T.StructType(
     [
         T.StructField("organization_id", T.StringType()),
@@ -172,8 +175,9 @@ def stream_event_feed(events: DataFrame, root: str) -> tuple[str, str]:
     """Append valid typed rows (partitioned by event date) and quarantine invalid ones.
     Returns the event and quarantine folders."""
     event_path, quarantine_path = f"{root}/events", f"{root}/quarantine"
-    # One writer per date within a micro-batch keeps the sink at one file per date and batch.
-    typed = valid_stream(events).repartition("event_date")
+    # Most events of a micro-batch share one or two dates, so each date is dealt to several writers.
+    writers = F.pmod(F.xxhash64("professional_id", "ts"), F.lit(WRITERS_PER_DATE))
+    typed = valid_stream(events).repartition("event_date", writers)
     append_to_files(typed, event_path, f"{root}/_checkpoints/events", ("event_date",))
     quarantined = checked_stream(events).where(F.size("failed_columns") > 0).drop("event_ts")
     append_to_files(quarantined, quarantine_path, f"{root}/_checkpoints/quarantine")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from cohort_release.functions.draw import draw_key
 from cohort_release.operators import strata
 
 # Ten units in four strata: A (1,1,2,3,3), B (2,4,6), C (9), D (1).
@@ -82,18 +85,22 @@ def test_draw_is_exact_repeatable_and_partition_independent(spark):
     assert len(set(drawn)) == 50
 
 
-def test_large_allocation_path_matches_window_path(spark):
-    rows = [("hot", 1)] * 3000 + [("cold", 2)] * 200
-    units = units_of(spark, rows)
-    _, alloc, total = strata.allocation_for(units, 2500)
-    window_path = sorted(tuple(r) for r in strata.stratified_draw(units, alloc, 3, 2500, total).collect())
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
-    try:
-        range_path = sorted(tuple(r) for r in strata.stratified_draw(units, alloc, 3, 2500, total).collect())
-    finally:
-        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
-    assert window_path == range_path
-    assert len(range_path) == 2500
+def test_large_draws_match_a_plain_window(spark):
+    strata_count, size = 8, 65_000
+    units = spark.range(strata_count * size).select(
+        F.concat(F.lit("org"), F.col("id") % strata_count).alias("organization_id"),
+        F.concat(F.lit("p"), "id").alias("professional_id"),
+        F.lit("2020-01-01").alias("professional_cohort"),
+        F.col("id").alias("history_length"),
+    )
+    funded = units.groupBy("organization_id", "professional_cohort").count().select(
+        "organization_id", "professional_cohort", F.lit(50_000).cast("long").alias("allocated"), F.lit("unread").alias("note")
+    )
+    drawn = strata.stratified_draw(units, funded, 3).select("professional_id")
+    order = Window.partitionBy("organization_id").orderBy(draw_key(3), "professional_id")
+    expected = units.withColumn("place", F.row_number().over(order)).where("place <= 50000").select("professional_id")
+    assert drawn.count() == strata_count * 50_000
+    assert drawn.exceptAll(expected).isEmpty()
 
 
 def test_draw_is_uniform_over_seeds(spark):

@@ -124,3 +124,9 @@ def test_reloading_the_log_replaces_instead_of_doubling(spark):
     table.load(raw)
     assert table.events().count() == first == validation.valid_events(raw).count()
     assert table.quarantine().count() + first == raw.count()
+
+
+def test_long_quoted_cells_are_read_whole(spark):
+    text, quotes = "x, " * 33_000 + "y", '""' * 50_000
+    lines = spark.createDataFrame([(f'a,"{text}",b,"{quotes}"',)], "line string")
+    assert lines.select(feed.split_fields(lines.line)).first()[0] == ["a", text, "b", '"' * 50_000]

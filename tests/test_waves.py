@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_release import jobs
 from cohort_release.operators import checks, pseudonyms, selection
 from cohort_release.plans.waves import ReleaseCheckError, run_wave
 from cohort_release.runtime import new_work_dir
@@ -116,6 +117,9 @@ def test_cumulative_release_with_self_mapping_publishes_nothing(spark, folder):
         run_wave(tables.activity_log(spark, folder), tables.exclusion_requests(spark, folder), request, store,
                  tables.id_mappings(spark, folder))
     assert not store.is_committed(4)
+    assert store.staged_mappings(4) is None
+    with pytest.raises(ReleaseCheckError):
+        jobs.release_cumulative(spark, folder)
 
 
 def test_keyed_pseudonym_is_recomputable(spark):
