@@ -18,7 +18,6 @@ from heapq import heappop, heappush
 from itertools import chain
 
 import pyarrow as pa
-import re
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ from cohort_release.llm.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED = 700_000  # words that a worker keeps
 LONGEST_CACHED = 64
+# White space as the pattern has it, each followed by a space.
+SPACE_AFTER_SPACE = [x + " " for x in map(chr, range(0x3001)) if regex.match(r"\s", x)]
 
 
 def merged_ranks(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -39,6 +40,7 @@ def merged_ranks(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
     pair: list[int | None] = [rank_of(word[i : i + 2]) for i in range(size - 1)]
     pair.append(None)
+    token: list[int | None] = [None] * size
     buckets: dict[int, list[int]] = {}
     words: dict[int, int] = {}
     upper = 0
@@ -66,24 +68,32 @@ def merged_ranks(word: bytes, ranks: dict[bytes, int]) -> list[int]:
             continue
         gone = after[place]
         end = after[place] = after[gone]
-        pair[gone] = None
+        pair[gone], token[place], new = None, rank, None
         if end < size:
             before[end] = place
-        for start, stop in ((place, after[end] if end < size else 0), (before[place], end)):
-            if start < 0:
-                continue
-            new = pair[start] = rank_of(word[start:stop]) if stop else None
-            if new is None:
-                continue
-            if new in buckets:
-                heappush(buckets[new], start)
-            else:
-                buckets[new] = [start]
-                words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
-                upper |= 1 << (new >> 8)
+            new = rank_of(word[place : after[end]])
+            if new is not None:
+                if new in buckets:
+                    heappush(buckets[new], place)
+                else:
+                    buckets[new] = [place]
+                    words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
+                    upper |= 1 << (new >> 8)
+        pair[place] = new
+        start = before[place]
+        if start >= 0:
+            new = pair[start] = rank_of(word[start:end])
+            if new is not None:
+                if new in buckets:
+                    heappush(buckets[new], start)
+                else:
+                    buckets[new] = [start]
+                    words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
+                    upper |= 1 << (new >> 8)
     ids, place = [], 0
     while place < size:
-        ids.append(ranks[word[place : after[place]]])
+        own = token[place]
+        ids.append(ranks[word[place : place + 1]] if own is None else own)  # a merge's rank is its id
         place = after[place]
     return ids
 
@@ -96,7 +106,9 @@ class ByteEncoder:
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-        self.bytes_of = {v: k for k, v in self.ranks.items()}
+        self.bytes_of = [b""] * (max(self.ranks.values()) + 1)
+        for word, rank in self.ranks.items():
+            self.bytes_of[rank] = word
         self.split = regex.compile(pattern).findall
         self.own = pattern != SPLIT_PATTERN
         self.known: dict[str, list[int]] = {}
@@ -129,7 +141,7 @@ class ByteEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, each match of the pattern encoded separately."""
-        if self.own or _SPACE_AFTER_SPACE(text):
+        if self.own or any(x in text for x in SPACE_AFTER_SPACE):
             return self._words(text)
         # No match of the pattern crosses the start of white space, so the parts from space to space are independent.
         if len(self.known) > CACHED:
@@ -143,7 +155,6 @@ class ByteEncoder:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
 
 def with_token_ids(documents: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,7 +181,7 @@ def round_trip(documents: DataFrame, ranks: str, doc_id: str = "doc_id", text: s
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder.load(ranks)
-        decimal = [b"%d" % i for i in range(max(encoder.bytes_of) + 1)].__getitem__
+        decimal = [b"%d" % i for i in range(len(encoder.bytes_of))].__getitem__
         for batch in batches:
             counts, first, second = [], [], []
             for text in batch.column(1):
