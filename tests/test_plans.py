@@ -35,10 +35,11 @@ def test_exclusions_and_mappings_are_broadcast_not_shuffled(spark, folder):
     assert "SortMergeJoin" not in plan
 
 
-def test_draw_limits_each_stratum_before_the_shuffle(spark):
+def test_draw_never_ranks_a_whole_stratum_in_one_task(spark):
     # At this scale the next wave asks for fewer units than exist, so strata are ranked.
     plan = plan_of(jobs.stratified_draw(spark, os.path.join(data_root(), "sf0.01")))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    windows = [line for line in plan.splitlines() if "row_number()" in line and "Window [" in line]
+    assert windows and all("], [_seq_range#" in line.replace("windowspecdefinition(", "], [") for line in windows)
 
 
 @pytest.mark.parametrize("name", ["history_length", "stratum_priority", "stratified_draw", "apply_pseudonyms",
