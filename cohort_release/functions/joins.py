@@ -1,10 +1,8 @@
-"""Joins whose small side is broadcast only after its size is checked.
+"""Joins of a large table with a list of ids: exclusions, mappings, rosters, allocations.
 
-Exclusion lists, mapping tables and allocations grow with every wave, so no
-join forces a broadcast blindly. ``join_small`` counts the small side first:
-under the bound it is broadcast (the large side is then never shuffled, which
-also makes a hot key harmless); above it the join falls back to a shuffle
-join, where adaptive execution can still split skewed partitions.
+The lists grow with every wave, so no join forces a broadcast. Spark picks one from the
+lists' real sizes, when planning or between stages, and splits the partitions of hot keys
+where it has to shuffle.
 """
 
 from __future__ import annotations
@@ -12,31 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows broadcast by default. Rows on these paths are a few ids
-# (about 100-200 bytes), so this keeps a broadcast well under 200 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` only when it is proven small.
+def join_small(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``large`` with a usually much smaller table.
 
     Semi and anti joins keep ``large``'s columns in their original order.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    joined = large.join(side, on, how)
-    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
-        joined = joined.select(*large.columns)
-    return joined
+    joined = large.join(small, on, how)
+    return joined.select(*large.columns) if how in ("left_semi", "left_anti") else joined

@@ -33,6 +33,16 @@ def is_valid_cohort(cohort: Column | str = "professional_cohort") -> Column:
     return F.coalesce(_col(cohort).rlike(COHORT_PATTERN), F.lit(False))
 
 
+def monthly(cohort: Column) -> Column:
+    """Cohort grain that keeps the text, which names a month."""
+    return cohort
+
+
+def yearly(cohort: Column) -> Column:
+    """Cohort grain of whole years, for populations too thin for months."""
+    return F.concat(F.substring(cohort, 1, 4), F.lit("-01-01"))
+
+
 def parse_event_time(ts: Column | str = "ts") -> Column:
     """Strictly parse event-time text to ``timestamp_ntz``; NULL when it is not a real time.
 

@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.functions.validation import monthly, yearly
+from cohort_release.operators import approx, checks, disclosure, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.schema import DEFAULT_PERIOD_START, EVENT_SCHEMA, STRATUM_KEYS, UNIT_KEYS
 from cohort_release.plans import ingest, series, waves
-from cohort_release.runtime import materialize, new_work_dir
+from cohort_release.runtime import materialize, new_work_dir, scratch_space
 from cohort_release.sources import feed, tables
 from cohort_release.sources.store import ReleaseStore
 from cohort_release.streaming import feeds
@@ -315,6 +316,26 @@ def exclusion_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.exclusion_match_report(exclusions, tables.activity_log(spark, data_dir))
 
 
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published subjects whom one known event singles out, at four time precisions."""
+    return disclosure.reidentification_risk(tables.prior_release(spark, data_dir), _valid(spark, data_dir))
+
+
+def respelled_subject_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose id occurs in several spellings, and which of these wave 3 may draw."""
+    return disclosure.respelled_subject_ids(_valid(spark, data_dir), ineligible_subjects(spark, data_dir))
+
+
+def trace_released_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published events with their raw subjects and delivery files, kept in restricted storage."""
+    path = new_work_dir(spark, "restricted/traces")
+    with scratch_space(spark, "traces"):
+        disclosure.trace_released_events(
+            tables.prior_release(spark, data_dir), tables.id_mappings(spark, data_dir), tables.activity_log(spark, data_dir)
+        ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def approx_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles 10..90 of history length over all units, from a quantile sketch."""
     return approx.approx_history_percentiles(_valid(spark, data_dir))
@@ -336,12 +357,13 @@ def _store(spark: SparkSession, purpose: str) -> ReleaseStore:
     return ReleaseStore(spark, new_work_dir(spark, purpose))
 
 
-def _release_job(spark: SparkSession, data_dir: str, wave_id: int, with_mappings: bool):
+def _release_job(spark: SparkSession, data_dir: str, wave_id: int, with_mappings: bool, grain=monthly):
     """Run one wave into a fresh store and return the store. A check that fires ends the job."""
     store = _store(spark, f"wave-{wave_id}")
     request = tables.wave_request(tables.wave_requests(spark, data_dir), wave_id)
     base = tables.id_mappings(spark, data_dir) if with_mappings else None
-    waves.run_wave(tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store, base)
+    waves.run_wave(tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store, base,
+                   grain=grain)
     return store
 
 
@@ -357,6 +379,16 @@ def release_next_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.release(NEXT_WAVE)
 
 
+def release_yearly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 3 with strata of organization and cohort year."""
+    return _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True, grain=yearly).release(NEXT_WAVE)
+
+
+def compare_released_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 3 and compare its history lengths with those of the whole valid log."""
+    return quality.history_comparison(_valid(spark, data_dir), release_next_wave(spark, data_dir))
+
+
 def release_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish wave 4 (new draw plus every earlier-mapped subject). Earlier mappings that
     leak a raw id or share a pseudonym end the job before anything is published."""
@@ -486,13 +518,12 @@ def ingest_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_event_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load uploads in runs of one batch each until none is pending, then once
-    more (which adds nothing), and read the event table back."""
+    """Load some uploads, stop, load the rest in a second run, run once more (which
+    adds nothing), and read the event table back."""
     lines = tables.feed_lines(spark, data_dir)
     table = ingest.FeedTable(spark, new_work_dir(spark, "feed-restart"))
-    while ingest.pending_files(lines, table):
-        ingest.ingest_event_feed(lines, table, files_per_batch=16, max_batches=1)
-    ingest.ingest_event_feed(lines, table)
+    for max_files in (16, None, None):
+        ingest.ingest_event_feed(lines, table, max_files)
     return table.events()
 
 
@@ -575,7 +606,7 @@ def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events per organization from a stream, late rows dropped by a two-day watermark."""
     path = feeds.stream_daily_counts_watermarked(_event_stream(spark, data_dir), new_work_dir(spark, "stream-daily"))
-    return spark.read.parquet(path)
+    return feeds.daily_counts(spark.read.parquet(path))
 
 
 def scan_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:

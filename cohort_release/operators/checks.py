@@ -91,23 +91,28 @@ def released_id_values(release: DataFrame) -> DataFrame:
     ).select("wave_id", "_id.column_name", "_id.value")
 
 
+def distinct_raw_ids(raw_events: DataFrame) -> DataFrame:
+    """Every (kind, value) of the id columns of an event table, once."""
+    ids = F.array(
+        F.struct(F.lit(KIND_ORGANIZATION).alias("kind"), F.col(ORGANIZATION).alias("value")),
+        F.struct(F.lit(KIND_PROFESSIONAL).alias("kind"), F.col(SUBJECT).alias("value")),
+    )
+    pairs = raw_events.select(ORGANIZATION, SUBJECT).distinct()
+    return pairs.select(F.inline(ids)).where(F.col("value").isNotNull()).distinct()
+
+
 def check_id_leaks(release: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Release ids that are missing or equal a raw id of the same column.
 
-    The distinct released values are few; they are broadcast against the raw
-    columns so the raw log is scanned once and never shuffled whole.
+    The log is scanned once and reduced to its distinct ids before the join, so
+    neither its rows nor a hot organization are shuffled.
     """
     values = released_id_values(release)
     candidates = values.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
-    raw = raw_events.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(ORGANIZATION).alias("column_name"), F.col(ORGANIZATION).alias("value")),
-                F.struct(F.lit(SUBJECT).alias("column_name"), F.col(SUBJECT).alias("value")),
-            )
-        ).alias("_id")
-    ).select("_id.column_name", "_id.value")
-    leaked = join_small(raw, candidates, ["column_name", "value"], "left_semi").distinct()
+    raw = distinct_raw_ids(raw_events).select(
+        F.when(F.col("kind") == KIND_ORGANIZATION, ORGANIZATION).otherwise(SUBJECT).alias("column_name"), "value"
+    )
+    leaked = join_small(raw, candidates, ["column_name", "value"], "left_semi")
     hits = join_small(values.where(F.col("value").isNotNull()), leaked, ["column_name", "value"], "left_semi")
     missing = values.where(F.col("value").isNull())
     return (
@@ -173,10 +178,7 @@ def mapping_integrity_report(mappings: DataFrame, raw_events: DataFrame) -> Data
     )
     pseudonyms = m.select("kind", F.col("pseudonym").alias("value")).distinct()
     known_raw = m.select("kind", F.col("original_id").alias("value"))
-    log_raw = raw_events.select(F.lit(KIND_ORGANIZATION).alias("kind"), F.col(ORGANIZATION).alias("value")).unionByName(
-        raw_events.select(F.lit(KIND_PROFESSIONAL).alias("kind"), F.col(SUBJECT).alias("value"))
-    )
-    raw_hits = join_small(known_raw.unionByName(log_raw).where(F.col("value").isNotNull()), pseudonyms,
+    raw_hits = join_small(known_raw.unionByName(distinct_raw_ids(raw_events)), pseudonyms,
                           ["kind", "value"], "left_semi").distinct()
     pseudonym_is_raw = (
         raw_hits.groupBy("kind")

@@ -12,41 +12,48 @@ from pyspark.sql import functions as F
 
 from cohort_release.functions.joins import join_small
 from cohort_release.operators.validation import VALID_EVENTS_SQL
-from cohort_release.schema import EVENT_COLUMNS, ORGANIZATION, SUBJECT
+from cohort_release.schema import EVENT_COLUMNS, ORGANIZATION, SUBJECT, UNIT_KEYS
 
 LATE_AFTER_SECONDS = 48 * 3600
 
 
+def _units(valid: DataFrame) -> DataFrame:
+    """Sampling units with their events, first and last time; distinct counts then read units, not events."""
+    return valid.groupBy(*UNIT_KEYS).agg(
+        F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
 def organization_activity_summary(valid: DataFrame) -> DataFrame:
     """Per organization: distinct subjects and cohorts, events, first and last event time."""
-    return valid.groupBy(ORGANIZATION).agg(
+    return _units(valid).groupBy(ORGANIZATION).agg(
         F.count_distinct(SUBJECT).alias("subjects"),
         F.count_distinct("professional_cohort").alias("cohorts"),
-        F.count(F.lit(1)).alias("events"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+        F.sum("events").alias("events"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
 def cohort_population_summary(valid: DataFrame) -> DataFrame:
     """Per cohort: distinct organizations, subjects and (organization, subject) pairs, and events."""
-    return valid.groupBy("professional_cohort").agg(
+    return _units(valid).groupBy("professional_cohort").agg(
         F.count_distinct(ORGANIZATION).alias("organizations"),
         F.count_distinct(SUBJECT).alias("subjects"),
-        F.count_distinct(ORGANIZATION, SUBJECT).alias("units"),
-        F.count(F.lit(1)).alias("events"),
+        F.count(F.lit(1)).alias("units"),
+        F.sum("events").alias("events"),
     )
 
 
 def multi_stratum_subjects(valid: DataFrame) -> DataFrame:
     """Subjects forming more than one sampling unit (several organization-cohort pairs)."""
     return (
-        valid.groupBy(SUBJECT)
+        _units(valid).groupBy(SUBJECT)
         .agg(
-            F.count_distinct(ORGANIZATION, "professional_cohort").alias("units"),
+            F.count(F.lit(1)).alias("units"),
             F.count_distinct(ORGANIZATION).alias("organizations"),
             F.count_distinct("professional_cohort").alias("cohorts"),
-            F.count(F.lit(1)).alias("events"),
+            F.sum("events").alias("events"),
         )
         .where(F.col("units") > 1)
     )
@@ -92,7 +99,7 @@ def late_arrival_report(valid_with_arrival: DataFrame) -> DataFrame:
 
 
 def _trimmed_lower(column: F.Column) -> F.Column:
-    return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
 
 
 def exclusion_match_report(exclusions: DataFrame, raw_events: DataFrame) -> DataFrame:

@@ -117,6 +117,10 @@ def ids_needing_pseudonyms(
     return needed
 
 
+# Every value that random_uuid can give.
+UUID_PATTERN = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+
+
 def generate_pseudonyms(
     needed: DataFrame,
     existing_pseudonyms: DataFrame,
@@ -128,9 +132,10 @@ def generate_pseudonyms(
     The draw is materialized, so its values never change afterwards. Values equal
     to another new value, to an existing pseudonym (``existing_pseudonyms.pseudonym``)
     or to a raw id (``raw_ids.value``) are drawn again; with 122 random bits this
-    practically never happens, but the result is checked, not assumed. Each
-    check reads the raw ids once, against the broadcast set of new values.
+    practically never happens, but the result is checked, not assumed. The raw ids
+    are read once, for the few that are shaped like a pseudonym.
     """
+    raw_ids = materialize(raw_ids.select("value").where(F.col("value").rlike(UUID_PATTERN)).distinct())
     fresh = materialize(needed.select("kind", "original_id").withColumn("pseudonym", random_uuid()))
     for _ in range(max_rounds):
         bad = materialize(clashing_pseudonyms(fresh, existing_pseudonyms, raw_ids))

@@ -44,6 +44,18 @@ def compare_mean_history(population_events: DataFrame, sample_events: DataFrame)
     )
 
 
+def history_comparison(population_events: DataFrame, sample_events: DataFrame) -> DataFrame:
+    """Mean and percentiles 10..90 of history length on each side, one row per ``measure``.
+
+    ``difference`` is ``sample - full_data`` for the mean and absolute for percentiles.
+    """
+    mean = compare_mean_history(population_events, sample_events).select(
+        F.lit("mean").alias("measure"), F.col("population_mean").alias("full_data"), F.col("sample_mean").alias("sample"), "difference"
+    )
+    levels = compare_history_percentiles(population_events, sample_events)
+    return mean.union(levels.select(F.concat(F.lit("p"), F.col("percentile")), "full_data", "sample", "difference"))
+
+
 def compare_history_percentiles(population_events: DataFrame, sample_events: DataFrame,
                                 levels=REPORT_PERCENTILES) -> DataFrame:
     """Percentiles 10..90 of history length on each side and their absolute difference."""

@@ -8,7 +8,9 @@ they fail, and a per-column report lets a strict caller reject a dataset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.functions.validation import (
@@ -16,7 +18,9 @@ from cohort_release.functions.validation import (
     failed_columns,
     is_valid_cohort,
     is_valid_event,
+    monthly,
     parse_event_time,
+    yearly,
 )
 from cohort_release.schema import EVENT_COLUMNS
 
@@ -175,14 +179,13 @@ FROM activity_log WHERE ts IS NOT NULL GROUP BY ts
 """
 
 
-def bucketize_cohort(events: DataFrame, grain=None) -> DataFrame:
+def bucketize_cohort(events: DataFrame, grain: Callable[[Column], Column] = monthly) -> DataFrame:
     """Map each valid cohort text to its stratum value.
 
-    ``bucket`` uses ``grain`` (a function from the cohort Column to a Column),
-    the identity by default, so strata are monthly and text after the date is
+    ``bucket`` uses ``grain`` (``run_wave`` takes the same functions), ``monthly``
+    by default, so strata are monthly and text after the date is
     kept; ``year_bucket`` is the coarser yearly grain a caller may choose.
     """
-    grain = grain or (lambda c: c)
     cohort = F.col("professional_cohort")
     return (
         events.select("professional_cohort")
@@ -191,7 +194,7 @@ def bucketize_cohort(events: DataFrame, grain=None) -> DataFrame:
         .select(
             "professional_cohort",
             grain(cohort).alias("bucket"),
-            F.concat(F.substring(cohort, 1, 4), F.lit("-01-01")).alias("year_bucket"),
+            yearly(cohort).alias("year_bucket"),
         )
     )
 

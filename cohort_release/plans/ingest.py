@@ -1,10 +1,10 @@
 """Loading raw deliveries into typed, date-partitioned event tables.
 
-Feed uploads are loaded in batches of whole files. Each batch writes its
-events (partitioned by ``event_date``) and its quarantine into a folder of its
-own, and then appends one record per file to the ingested-files log; that
-record is the commit. Readers only read batches named in the log, so the
-partial output of an interrupted batch is never seen, and a restart loads
+Each load of feed uploads takes all files without a record in one pass. It writes
+its events (partitioned by ``event_date``) and its quarantine into a folder of its
+own, and then appends one record per file to the ingested-files log; these
+records are the commit. Readers only read batches named in the log, so the
+partial output of an interrupted load is never seen, and a restart loads
 exactly the files without a record. Nothing written is ever deleted.
 
 The delivered activity log is loaded as a whole into a new version folder;
@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from cohort_release.functions.joins import join_small
 from cohort_release.operators import validation
 from cohort_release.operators.validation import VALID_EVENTS_SQL
-from cohort_release.schema import EVENT_SCHEMA
+from cohort_release.runtime import materialize, scratch_space
+from cohort_release.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from cohort_release.sources import feed
 from cohort_release.sources.store import path_exists
 
@@ -70,16 +71,12 @@ class FeedTable:
             return self.spark.createDataFrame([], FILE_LOG_SCHEMA)
         return self.spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
 
-    def committed_batches(self) -> list[str]:
-        """Ids of batches with commit records."""
-        return sorted(r["batch"] for r in self.file_log().select("batch").distinct().collect())
-
     def _committed(self, name: str, schema: str) -> DataFrame:
-        paths = [self._part(name, b) for b in self.committed_batches()]
-        if not paths:
+        """Rows of every batch with commit records."""
+        if not path_exists(self.spark, self._part(name)):
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema + ", batch string").option("basePath", self._part(name))
-        return reader.parquet(*paths).drop("batch")
+        rows = self.spark.read.schema(schema + ", batch string").parquet(self._part(name))
+        return join_small(rows, self.file_log().select("batch").distinct(), "batch", "left_semi").drop("batch")
 
     def events(self) -> DataFrame:
         df = self._committed("events", FEED_EVENT_SCHEMA)
@@ -88,21 +85,15 @@ class FeedTable:
     def quarantine(self) -> DataFrame:
         return self._committed("quarantine", "source_file string, line_no bigint, reason string, line string")
 
-    def load_batch(self, lines: DataFrame, files: list[str]) -> str:
-        """Load the given files as one batch and commit them; returns the batch id."""
-        batch = uuid.uuid4().hex
-        chosen = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        # A literal list reaches the Parquet scan as a pushed filter, so row groups of
-        # other files are skipped instead of every batch reading the whole upload table.
-        batch_lines = lines.where(F.col("source_file").isin(files))
-        classified = feed.classify_lines(batch_lines)
+    def load(self, lines: DataFrame, files: DataFrame) -> str:
+        """Load the given files (``source_file``, no repeats) as one batch and commit them; returns the batch id."""
+        batch = f"load-{uuid.uuid4().hex}"
+        classified = feed.classify_lines(join_small(lines, files, "source_file", "left_semi"))
         clustered_by_date(feed.typed_feed_events(classified), "line_no").write.mode("errorifexists").partitionBy(
             "event_date"
-        ).parquet(
-            self._part("events", batch)
-        )
+        ).parquet(self._part("events", batch))
         feed.feed_quarantine(classified).write.mode("errorifexists").parquet(self._part("quarantine", batch))
-        log = chosen.select(
+        log = files.select(
             "source_file",
             F.lit(batch).alias("batch"),
             F.lit(datetime.now()).cast("timestamp_ntz").alias("committed_at"),
@@ -111,35 +102,26 @@ class FeedTable:
         return batch
 
 
-def pending_files(lines: DataFrame, table: FeedTable) -> list[str]:
-    """Files of the upload table without a commit record, in name order.
+def pending_files(lines: DataFrame, table: FeedTable) -> DataFrame:
+    """Files of the upload table without a commit record."""
+    return join_small(lines.select("source_file").distinct(), table.file_log().select("source_file"), "source_file", "left_anti")
 
-    Only file names travel to the driver, to plan batches; lines never do.
-    """
-    files = lines.select("source_file").distinct()
-    done = table.file_log().select("source_file")
-    remaining = join_small(files, done, "source_file", "left_anti")
-    return sorted(r["source_file"] for r in remaining.collect())
-
-
-def ingest_event_feed(
-    lines: DataFrame,
-    table: FeedTable,
-    files_per_batch: int = 256,
-    max_batches: int | None = None,
-) -> FeedTable:
-    """Load every uncommitted file, ``files_per_batch`` at a time.
-
-    ``max_batches`` bounds the work of one run (an incremental backfill); a
-    later run continues with the files still pending. Rerunning after all files
-    are committed adds nothing.
+
+def ingest_event_feed(lines: DataFrame, table: FeedTable, max_files: int | None = None) -> FeedTable:
+    """Load every uncommitted file in one pass.
+
+    ``max_files`` bounds the work of one run (an incremental backfill), taking files in
+    name order; a later run continues with the files still pending. Rerunning after
+    all files are committed adds nothing.
     """
     todo = pending_files(lines, table)
-    batches = [todo[i:i + files_per_batch] for i in range(0, len(todo), files_per_batch)]
-    for i, files in enumerate(batches):
-        if max_batches is not None and i >= max_batches:
-            break
-        table.load_batch(lines, files)
+    if max_files is not None:
+        todo = todo.orderBy("source_file").limit(max_files)
+    with scratch_space(table.spark, "feed-load"):
+        # Written once, so the files that load are the files that the log names.
+        files = materialize(todo)
+        if not files.isEmpty():
+            table.load(lines, files)
     return table
 
 
@@ -197,7 +179,8 @@ class ActivityTable:
 
     def events(self) -> DataFrame:
         # The schema is named, as a log without any valid row leaves no file to take it from.
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(self._path("events", self.current_version()))
+        events = self.spark.read.schema(EVENT_SCHEMA).parquet(self._path("events", self.current_version()))
+        return events.select(*EVENT_COLUMNS, "event_date", "received_at", "source_file")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self._path("quarantine", self.current_version()))

@@ -4,11 +4,10 @@ order into one store."""
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohort_release.functions.joins import fits_broadcast, join_small
+from cohort_release.functions.joins import join_small
 from cohort_release.functions.sequencing import sequence_within
 from cohort_release.operators import selection, strata, validation
 from cohort_release.operators.validation import VALID_EVENTS_SQL
@@ -23,33 +22,37 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
                         requests: DataFrame) -> DataFrame:
     """Allocation totals of every runnable request in one pass over the log.
 
-    ``requests`` holds resolved requests (``resolved_wave_requests``). Each valid
-    event joins the (broadcast, one row per wave) requests whose period holds
-    it, exclusions are removed per wave, and units, strata, quotas, funding
-    order and allocations are computed for all waves together, keyed by
-    ``wave_id``. One row per runnable request: n, T, strata, funded strata,
+    ``requests`` holds resolved requests (``resolved_wave_requests``). Events are
+    counted per unit and per stretch of time between two period bounds, and these
+    counts, not the events, join the requests whose period holds the stretch.
+    Exclusions are removed per wave, and units, strata, quotas, funding order and
+    allocations are computed for all waves together, keyed by ``wave_id``. One row per runnable request: n, T, strata, funded strata,
     allocated total, largest allocation, unfunded units and the largest
     unfunded stratum.
     """
     runnable = requests.where(F.col("problem").isNull()).select(
         "wave_id",
         F.col("number_of_samples").alias("n"),
-        F.col("after").cast("timestamp_ntz").alias("_after"),
-        F.col("until").cast("timestamp_ntz").alias("_until"),
+        F.col("after").cast("date").alias("after"),
+        F.col("until").cast("date").alias("until"),
     )
-    if not fits_broadcast(runnable):
-        raise ValueError("too many wave requests to preview together")
-    bounds = runnable.agg(F.min("_after").alias("lo"), F.max("_until").alias("hi")).first()
+    bounds = runnable.agg(F.min("after").alias("lo"), F.max("until").alias("hi")).first()
     spark = raw_events.sparkSession
     if bounds["lo"] is None:
         return spark.createDataFrame([], PENDING_ALLOCATION_SCHEMA)
-    valid = selection.period_events(raw_events, bounds["lo"].date(), bounds["hi"].date())
-    events = valid.join(F.broadcast(runnable), F.col("ts").between(F.col("_after"), F.col("_until")))
-    excluded = exclusion_requests.where(F.col(SUBJECT).isNotNull()).select("wave_id", SUBJECT).distinct()
-    events = join_small(events, excluded, ["wave_id", SUBJECT], "left_anti")
+    days, stretches = _time_between_bounds(runnable)
+    counts = (
+        selection.period_events(raw_events, bounds["lo"], bounds["hi"])
+        .withColumn("day", F.to_date("ts"))
+        .join(days, "day")
+        .groupBy(*UNIT_KEYS, "bound", (F.col("ts") == F.col("bound").cast("timestamp_ntz")).alias("at_bound"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
     if mappings is not None:
-        events = join_small(events, selection.mapped_subjects(mappings), SUBJECT, "left_anti")
-    units = events.groupBy("wave_id", *UNIT_KEYS).agg(F.count(F.lit(1)).alias("history_length"))
+        counts = join_small(counts, selection.mapped_subjects(mappings), SUBJECT, "left_anti")
+    excluded = exclusion_requests.where(F.col(SUBJECT).isNotNull()).select("wave_id", SUBJECT).distinct()
+    counts = join_small(counts.join(stretches, ["bound", "at_bound"]), excluded, ["wave_id", SUBJECT], "left_anti")
+    units = counts.groupBy("wave_id", *UNIT_KEYS).agg(F.sum("events").alias("history_length"))
     per_stratum = units.groupBy("wave_id", *STRATUM_KEYS).agg(
         F.count(F.lit(1)).alias("bucket_size"), F.avg("history_length").alias("avg_history_length")
     )
@@ -57,7 +60,7 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
     totals = runnable.select("wave_id", "n").join(
         per_stratum.groupBy("wave_id").agg(F.sum("bucket_size").alias("t")), "wave_id", "left"
     ).select("wave_id", "n", F.coalesce("t", F.lit(0)).cast("long").alias("t"))
-    quotas = per_stratum.join(F.broadcast(totals), "wave_id").withColumn(
+    quotas = join_small(per_stratum, totals, "wave_id").withColumn(
         "quota", strata.quota_column(F.col("bucket_size"), F.col("n"), F.col("t"))
     )
     ranked = sequence_within(
@@ -90,6 +93,25 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
     )
 
 
+def _time_between_bounds(runnable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut time at every period bound of the requests.
+
+    Returns each day with the latest bound up to it, and for each wave the stretches its
+    period holds: ``bound`` with ``at_bound`` true for midnight of the bound itself and
+    false for the time from there to the next bound. Midnight of the end day belongs to
+    a period and the rest of that day does not.
+    """
+    bounds = runnable.select(F.explode(F.array("after", "until")).alias("bound")).distinct()
+    # At most one row for each day of the calendar, however many requests there are.
+    following = F.lead("bound").over(Window.orderBy("bound"))
+    days = bounds.withColumn("last", F.coalesce(F.date_sub(following, 1), F.col("bound"))).select(
+        "bound", F.explode(F.sequence("bound", "last")).alias("day")
+    )
+    held = runnable.select("wave_id", "until", F.explode(F.sequence("after", "until")).alias("bound")).join(bounds, "bound")
+    parts = F.when(F.col("bound") == F.col("until"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
+    return days, materialize(held.select("wave_id", "bound", F.explode(parts).alias("at_bound")))
+
+
 PENDING_ALLOCATION_SCHEMA = (
     "wave_id long, n long, eligible_units long, strata long, funded_strata long, allocated_total long, "
     "largest_allocation long, unfunded_units long, largest_unfunded long"

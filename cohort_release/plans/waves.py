@@ -22,16 +22,18 @@ are published.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.functions.joins import join_small
+from cohort_release.functions.validation import monthly
 from cohort_release.operators import checks, pseudonyms, selection, strata, validation
 from cohort_release.runtime import materialize, scratch_space
-from cohort_release.schema import KIND_PROFESSIONAL, ORGANIZATION, SUBJECT
+from cohort_release.schema import COHORT, KIND_PROFESSIONAL, ORGANIZATION, SUBJECT
 from cohort_release.sources.store import ReleaseStore, WaveAlreadyPublishedError
 from cohort_release.sources.tables import WaveRequest
 
@@ -68,6 +70,7 @@ def run_wave(
     store: ReleaseStore,
     base_mappings: DataFrame | None,
     validation_report: DataFrame | None = None,
+    grain: Callable[[Column], Column] = monthly,
 ) -> WaveOutcome:
     """Run one wave into ``store``; raises ``ReleaseCheckError`` when a check fires.
 
@@ -76,11 +79,12 @@ def run_wave(
     store are added to it. Intermediate tables live in a scratch folder that is
     removed when the wave ends; everything published or remembered is in the store.
     ``validation_report`` may hand over the log's per-column report when several
-    waves share one log, so the log is validated once.
+    waves share one log, so the log is validated once. ``grain`` turns each valid cohort
+    into the text that units, strata and the release see; the audit row keeps its name.
     """
     request.require_runnable()
     with scratch_space(raw_events.sparkSession, f"wave-{request.wave_id}"):
-        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, validation_report)
+        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, validation_report, grain)
 
 
 def _run_wave(
@@ -90,6 +94,7 @@ def _run_wave(
     store: ReleaseStore,
     base_mappings: DataFrame | None,
     report: DataFrame | None,
+    grain: Callable[[Column], Column],
 ) -> WaveOutcome:
     wave_id = request.wave_id
     if store.is_committed(wave_id):
@@ -104,7 +109,7 @@ def _run_wave(
     # 2. eligibility.
     mappings = store.mappings(base_mappings)
     excluded = materialize(selection.wave_exclusions(exclusion_requests, wave_id))
-    period = selection.period_events(raw_events, request.after, request.until)
+    period = selection.period_events(raw_events, request.after, request.until).withColumn(COHORT, grain(F.col(COHORT)))
     kept = selection.exclude_subjects(period, excluded)
     eligible = kept
     if mappings is not None:
@@ -201,6 +206,7 @@ def _run_wave(
                 drawn_units,
                 drawn_subject_count,
                 released_rows,
+                grain.__name__,
                 attempt,
                 datetime.now(),
             )
@@ -208,7 +214,7 @@ def _run_wave(
         "wave_id long, after date, until date, output_sample_count long, include_all_in_output boolean, "
         "draw_seed long, explicit_exclusions long, input_subject_mappings long, "
         "input_organization_mappings long, eligible_units long, eligible_subjects long, drawn_units long, "
-        "drawn_subjects long, released_rows long, attempt string, committed_at timestamp_ntz",
+        "drawn_subjects long, released_rows long, cohort_grain string, attempt string, committed_at timestamp_ntz",
     )
     store.write_audit(wave_id, audit)
     return WaveOutcome(

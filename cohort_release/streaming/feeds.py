@@ -259,23 +259,32 @@ def stream_daily_counts_watermarked(events: DataFrame, root: str) -> str:
     latest event time seen are dropped by the watermark. Each day is appended
     once the watermark has passed it.
 
+    A row dated after its arrival counts for its own day but moves the watermark no
+    further than its arrival, so one wrong date does not drop everybody's rows. A
+    day may therefore be appended in parts; readers add them up (``daily_counts``).
+
     As everywhere in Structured Streaming, a row counts as late against the
     watermark of the previous micro-batch, so a row is dropped once the
     watermark had passed its day before the batch that brings it.
     """
     daily = (
         valid_stream(events)
-        .withColumn("event_time", F.col("ts").cast("timestamp"))
+        .withColumn("event_time", F.least("ts", F.col("received_at").cast("timestamp_ntz")).cast("timestamp"))
         .withWatermark("event_time", WATERMARK_DELAY)
-        .groupBy(F.window("event_time", "1 day").alias("day"), "organization_id")
+        .groupBy(F.window("event_time", "1 day"), F.to_date("ts").alias("event_date"), "organization_id")
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.to_date(F.col("day.start")).alias("event_date"), "organization_id", "events")
+        .select("event_date", "organization_id", "events")
     )
     path = f"{root}/daily_counts"
     append_to_files(daily, path, f"{root}/_checkpoints/daily_counts")
     return path
 
 
+def daily_counts(parts: DataFrame) -> DataFrame:
+    """One row per day and organization from the parts that the stream appended."""
+    return parts.groupBy("event_date", "organization_id").agg(F.sum("events").alias("events"))
+
+
 # DuckDB statements stating the end result of each stream once every row has arrived.
 _VALID = "WITH valid AS (" + VALID_EVENTS_SQL + ")"
 

@@ -78,13 +78,15 @@ def test_restarted_ingest_lands_every_file_once(spark):
     lines = tables.feed_lines(spark, folder)
     whole = ingest.ingest_event_feed(lines, ingest.FeedTable(spark, new_work_dir(spark, "t-feed"))).events()
     table = ingest.FeedTable(spark, new_work_dir(spark, "t-feed-restart"))
-    ingest.ingest_event_feed(lines, table, files_per_batch=2, max_batches=1)
+    ingest.ingest_event_feed(lines, table, max_files=2)
     # An interrupted batch: events written, no commit record.
-    pending = ingest.pending_files(lines, table)[:1]
-    chosen = lines.where(lines.source_file.isin(pending))
-    feed.typed_feed_events(feed.classify_lines(chosen)).write.parquet(f"{table.root}/events/batch=interrupted")
-    while ingest.pending_files(lines, table):
-        ingest.ingest_event_feed(lines, table, files_per_batch=3, max_batches=1)
+    pending = ingest.pending_files(lines, table).orderBy("source_file").limit(1)
+    chosen = lines.join(pending, "source_file", "left_semi")
+    feed.typed_feed_events(feed.classify_lines(chosen)).write.partitionBy("event_date").parquet(
+        f"{table.root}/events/batch=interrupted"
+    )
+    while not ingest.pending_files(lines, table).isEmpty():
+        ingest.ingest_event_feed(lines, table, max_files=8)
     ingest.ingest_event_feed(lines, table)
     assert sorted(table.events().collect()) == sorted(whole.collect())
     assert table.quarantine().count() + table.events().count() == feed.classify_lines(lines).count()

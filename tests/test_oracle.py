@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cohort_release import jobs
-from cohort_release.operators import approx, checks, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.operators import approx, checks, disclosure, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.plans import ingest, series
 from cohort_release.sources import feed, tables
 from cohort_release.streaming import feeds
@@ -73,6 +73,9 @@ CASES = {
     "stream_stratum_stats": (jobs.stream_stratum_stats, feeds.STREAM_STRATUM_STATS_SQL),
     "stream_late_event_report": (jobs.stream_late_event_report, feeds.STREAM_LATE_EVENT_REPORT_SQL),
     "stream_validation_counts": (jobs.stream_validation_counts, feeds.STREAM_VALIDATION_COUNTS_SQL),
+    "reidentification_risk": (jobs.reidentification_risk, disclosure.REIDENTIFICATION_RISK_SQL),
+    "respelled_subject_ids": (jobs.respelled_subject_ids, disclosure.RESPELLED_SUBJECT_IDS_SQL),
+    "trace_released_events": (jobs.trace_released_events, disclosure.TRACE_RELEASED_EVENTS_SQL),
     "approx_top_organizations": (jobs.approx_top_organizations, approx.APPROX_TOP_ORGANIZATIONS_SQL),
 }
 

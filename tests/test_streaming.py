@@ -78,6 +78,23 @@ def test_watermark_drops_events_two_days_behind(spark, tmp_path):
     assert ("2024-01-10", 1) in got and ("2024-01-20", 1) in got
 
 
+def test_a_far_future_date_does_not_drop_later_rows(spark, tmp_path):
+    folder = str(tmp_path / "arrivals")
+    os.makedirs(folder)
+    # Made-up arrivals; they come in March 2024, the second one dated 2090.
+    for order, ts in enumerate(["2024-03-01T05:00:00", "2090-01-01T05:00:00", "2024-03-02T05:00:00", "2024-03-03T05:00:00", "2024-03-20T05:00:00"], 1):
+        land(spark, folder, f"f{order}", [("o1", "p1", "2020-01-01", ts, "x")], order)
+    land(spark, folder, "last", [("o1", "p1", "2020-01-01", "2024-03-28T05:00:00", "x")], 29)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        path = feeds.stream_daily_counts_watermarked(events(spark, folder), new_work_dir(spark, "t-future"))
+        got = {(str(r["event_date"]), r["events"]) for r in feeds.daily_counts(spark.read.parquet(path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got >= {("2024-03-01", 1), ("2090-01-01", 1), ("2024-03-02", 1), ("2024-03-03", 1)}
+
+
 def test_compacted_change_log_reads_the_same(spark, tmp_path):
     folder = str(tmp_path / "arrivals")
     os.makedirs(folder)
