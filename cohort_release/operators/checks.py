@@ -219,13 +219,15 @@ def release_completeness_check(prior_release: DataFrame, mappings: DataFrame, ra
 
     Released count: release rows per (wave, subject pseudonym). Expected count:
     valid raw rows in the period of every raw id whose winning subject mapping is
-    that pseudonym. Rows whose pseudonym maps to no raw id are reported with
-    ``raw_found`` false and a NULL expected count.
+    that pseudonym. Of several raw ids only those that the release's own wave mapped
+    count, if there are any, as a wave publishes the subjects it mapped. Rows whose
+    pseudonym maps to no raw id are reported with ``raw_found`` false and a NULL
+    expected count.
     """
     until = until or PUBLISHED_PERIOD_END
     released = prior_release.groupBy("wave_id", SUBJECT).agg(F.count(F.lit(1)).alias("released_rows"))
     winners = load_id_mappings(mappings).where(F.col("kind") == F.lit(KIND_PROFESSIONAL)).select(
-        F.col("pseudonym").alias(SUBJECT), F.col("original_id").alias("_raw")
+        F.col("pseudonym").alias(SUBJECT), F.col("original_id").alias("_raw"), F.col("wave_id").alias("_mapped_by")
     )
     pseudonyms = released.select(SUBJECT).distinct()
     wanted = join_small(winners, pseudonyms, SUBJECT, "left_semi")
@@ -237,10 +239,15 @@ def release_completeness_check(prior_release: DataFrame, mappings: DataFrame, ra
     ).groupBy("_raw").agg(F.count(F.lit(1)).alias("_n"))
     expected = (
         wanted.join(raw_counts, "_raw", "left")
-        .groupBy(SUBJECT)
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("expected_rows"))
+        .groupBy(SUBJECT, "_mapped_by")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_n"))
+    )
+    own = F.sum(F.when(F.col("_mapped_by") == F.col("wave_id"), F.col("_n")))
+    joined = (
+        released.join(expected, SUBJECT, "left")
+        .groupBy("wave_id", SUBJECT, "released_rows")
+        .agg(F.coalesce(own, F.sum("_n")).alias("expected_rows"))
     )
-    joined = released.join(expected, SUBJECT, "left")
     return joined.where(F.col("expected_rows").isNull() | (F.col("expected_rows") != F.col("released_rows"))).select(
         "wave_id",
         SUBJECT,
@@ -293,15 +300,16 @@ FROM id_mappings WHERE kind = 'professional' GROUP BY original_id HAVING count(D
 
 RELEASE_COMPLETENESS_CHECK_SQL = r"""
 WITH valid AS (""" + VALID_EVENTS_SQL + r"""),
-win AS (SELECT original_id, arg_min(pseudonym, (wave_id, created_at, pseudonym)) AS pseudonym
+win AS (SELECT original_id, arg_min(pseudonym, (wave_id, created_at, pseudonym)) AS pseudonym, min(wave_id) AS mapped_by
         FROM id_mappings WHERE kind = 'professional' GROUP BY original_id),
-raw_n AS (SELECT professional_id AS original_id, count(*) AS n FROM valid
-          WHERE ts >= TIMESTAMP '2022-01-01 00:00:00' AND ts <= TIMESTAMP '2024-04-01 00:00:00' GROUP BY ALL),
-expected AS (SELECT win.pseudonym, CAST(coalesce(sum(raw_n.n), 0) AS BIGINT) AS expected_rows
-             FROM win LEFT JOIN raw_n USING (original_id) GROUP BY win.pseudonym),
-rel AS (SELECT wave_id, professional_id, count(*) AS released_rows FROM prior_release GROUP BY ALL)
-SELECT rel.wave_id, rel.professional_id, e.expected_rows IS NOT NULL AS raw_found, rel.released_rows,
-       e.expected_rows
-FROM rel LEFT JOIN expected e ON e.pseudonym = rel.professional_id
-WHERE e.expected_rows IS NULL OR e.expected_rows <> rel.released_rows
+raw_n AS (SELECT win.*, coalesce(v.n, 0) AS n FROM win LEFT JOIN (
+            SELECT professional_id AS original_id, count(*) AS n FROM valid
+            WHERE ts >= TIMESTAMP '2022-01-01 00:00:00' AND ts <= TIMESTAMP '2024-04-01 00:00:00' GROUP BY ALL) v USING (original_id)),
+rel AS (SELECT wave_id, professional_id, count(*) AS released_rows FROM prior_release GROUP BY ALL),
+found AS (
+  SELECT rel.wave_id, rel.professional_id, rel.released_rows,
+         CAST(coalesce(sum(n) FILTER (WHERE mapped_by = rel.wave_id), sum(n)) AS BIGINT) AS expected_rows
+  FROM rel LEFT JOIN raw_n ON raw_n.pseudonym = rel.professional_id GROUP BY ALL)
+SELECT wave_id, professional_id, expected_rows IS NOT NULL AS raw_found, released_rows, expected_rows
+FROM found WHERE expected_rows IS NULL OR expected_rows <> released_rows
 """
