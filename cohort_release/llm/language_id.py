@@ -191,7 +191,8 @@ def train(
             ["lang", "word", "n"],
         )
 
-    sample = rows.join(chosen.select("id", "lang").distinct(), ["id", "lang"]).select("lang", "text")
+    # At most per_language ids a language, so the list may go to every task and the texts stay where they are.
+    sample = rows.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"]).select("lang", "text")
     words: dict[str, dict[str, int]] = {}
     for own, word, n in sample.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n")).toLocalIterator():
         words.setdefault(own, {})[word] = n

@@ -210,23 +210,34 @@ def delete_documents(index: LineIndex, ids: DataFrame) -> LineIndex:
     return _changed(index, materialize(index.references.join(gone, "doc_id", "left_anti").select(*KEY, "doc_id")))
 
 
-def drop_repeated_lines(index: LineIndex, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Indexed ``documents`` without the lines that a document with a smaller id holds.
-
-    Returns ``document`` (the row as it was), ``text`` (what is left), ``n_lines`` (before) and
-    ``n_dropped``. Lines end at a newline and keep their order; short lines always stay. A
-    null or empty text is one empty line. Rows with equal ids count as one document.
-    """
+def lines_to_drop(index: LineIndex) -> DataFrame:
+    """``_doc_id`` and ``drops`` (line keys) of each document with lines that one with a smaller id holds."""
     held = _possible_hits(index.filters, index.counts.select("shard", *KEY))
     shared = index.counts.where("several").join(held, KEY).select(*KEY, "first_doc")
-    drops = (
+    return (
         index.references.join(shared, KEY)
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(*KEY)).alias("drops"))
         .select(F.col("doc_id").alias("_doc_id"), "drops")
     )
-    least = index.least
+
+
+def drop_repeated_lines(index: LineIndex, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Indexed ``documents`` without the lines that a document with a smaller id holds.
+
+    Returns ``document`` (the row without its text), ``text`` (what is left), ``n_lines`` (before) and
+    ``n_dropped``. Lines end at a newline and keep their order; short lines always stay. A
+    null or empty text is one empty line. Rows with equal ids count as one document.
+    """
+    return without_lines(documents, lines_to_drop(index), index.least, doc_id, text)
+
+
+def without_lines(documents: DataFrame, drops: DataFrame, least: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` without the lines that ``drops`` lists; columns as in ``drop_repeated_lines``.
+
+    ``least`` is that of the index which ``drops`` comes from.
+    """
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.llm.tables import read_table, stored
-from cohort_release.runtime import materialize, new_work_dir, scratch_space
+from cohort_release.runtime import materialize, scratch_space
 
 EMPTY = 0xFF  # never a byte of UTF-8 text
 STIR = np.uint64(0x9E3779B97F4A7C15)
@@ -179,8 +179,8 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def distinct_texts(documents: DataFrame, text: str, name: str) -> DataFrame:
-    """Each different text once, as the table ``name``: key1, key2, doc (a number), text (bytes), copies.
+def distinct_texts(documents: DataFrame, text: str, name: str, path: str) -> DataFrame:
+    """Each different text once, as the table ``name`` in ``path``: key1, key2, doc (a number), text (bytes), copies.
 
     The table is stored in buckets of its key, so that joins on the key leave the texts where they are.
     """
@@ -192,7 +192,7 @@ def distinct_texts(documents: DataFrame, text: str, name: str) -> DataFrame:
         .groupBy("key1", "key2")
         .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
         .withColumn("doc", F.monotonically_increasing_id())
-        .write.bucketBy(buckets, "key1", "key2").option("path", new_work_dir(spark, "distinct-texts")).saveAsTable(name)
+        .write.bucketBy(buckets, "key1", "key2").option("path", path).saveAsTable(name)
     )
     return spark.table(name)
 
@@ -356,9 +356,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200,
     go as a whole, so that the rest stays valid text. Writes its result before it returns.
     """
     spark, name = documents.sparkSession, f"distinct_texts_{uuid.uuid4().hex}"
-    with scratch_space(spark, "suffix-dedup"):
+    with scratch_space(spark, "suffix-dedup") as scratch:
         try:
-            left = without_repeats(distinct_texts(documents, text, name), length, characters, **limits)
+            left = without_repeats(distinct_texts(documents, text, name, f"{scratch}/distinct-texts"), length, characters, **limits)
             if digest_only:
                 left = left.withColumn("kept", F.sha2("kept", 256))
             rows = documents.select(

@@ -4,6 +4,8 @@ Each stage takes (spark, docs, folder of tables) and works on all documents that
 before it kept. ``run`` writes every stage's result to shared storage and reads it
 again as the next stage's documents. All stages but the last return the columns of
 ``documents``.
+
+Stages store what they decide (lines to drop, documents to keep), not another copy of the texts.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm import language_id, line_dedup, packing, simhash_dedup, suffix_dedup
 from cohort_release.llm.tables import read_table, stored
-from cohort_release.runtime import scratch_space
+from cohort_release.runtime import materialize, scratch_space
 
 
 def _with_text(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
@@ -31,8 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps each line only in the first document that holds it."""
     with scratch_space(spark, "pipeline-lines"):
-        left = line_dedup.drop_repeated_lines(line_dedup.build_index(docs), docs)
-        return stored(_with_text(left, "text", docs.columns), "pipeline-lines-result")
+        index = line_dedup.build_index(docs)
+        drops = stored(line_dedup.lines_to_drop(index), "pipeline-lines-to-drop")
+    return _with_text(line_dedup.without_lines(docs, drops, index.least), "text", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     with scratch_space(spark, "pipeline-simhash"):
         near = simhash_dedup.near_duplicates(rows, doc_id="_row", words=3, distance=2)
-        first = near.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-        kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"])
-        return stored(kept.select(*docs.columns), "pipeline-simhash-result")
+        first = stored(near.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct(), "pipeline-documents-to-keep")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,6 +69,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"pipeline-{name}")
-    return docs
+    with scratch_space(spark, "pipeline"):
+        for _, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, folder))
+        return stored(STAGES[-1][1](spark, docs, folder), "pipeline-result")
