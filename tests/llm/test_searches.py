@@ -75,3 +75,15 @@ def test_empty_and_single_vectors(spark):
         vectors = usable_vectors(spark.createDataFrame([(0, [1.0, 2.0])][:n], "vec_id long, v array<double>"), "vec_id", "v")
         assert metric_tree.largest_products(vectors, F.lit(True), 5).isEmpty()
         assert neighbour_graph.search_graph(*neighbour_graph.neighbour_graph(vectors, rounds=1), F.lit(True), 5).isEmpty()
+
+
+def test_graph_and_search_go_on_until_neighbours_are_found(spark):
+    values = np.random.default_rng(6).standard_normal((3000, 48))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    vectors = usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, v array<double>"), "vec_id", "v")
+    nodes, graph = neighbour_graph.neighbour_graph(vectors, keep=20, sample=10, cell=250, views=1)
+    found = neighbour_graph.nearest_nodes(nodes, graph, F.col("vec_id") % 20 == 0, 10, breadth=40).collect()
+    scores = values[::20] @ values.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -1
+    true = np.argsort(-scores, axis=1)[:, :10]
+    assert sum(r.vec_id in true[r.query_id // 20] for r in found) >= 0.93 * 1500
