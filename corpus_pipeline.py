@@ -25,8 +25,14 @@ def _with_text(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter, or whose language is less sure than not."""
-    found = language_id.with_language(docs, language_id.trained_on(docs))
+    """Drops documents without a letter, or whose language is less sure than not.
+
+    Where no labelled document is there to learn a language from, all documents with a letter stay.
+    """
+    model = language_id.trained_on(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.with_language(docs, model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -51,3 +52,10 @@ def test_all_documents_kept_are_packed(spark, folder):
     packed = corpus_pipeline.run(spark, folder).collect()
     assert len({r.doc_id for r in packed}) == 46
     assert max(r.offset + r.length for r in packed) <= 2048
+
+
+def test_unlabelled_documents_with_a_letter_are_kept(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {*range(40), 50, 51, 60, 61, 70, 71, None}
