@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def draw_key(seed: int, organization: str = "organization_id", cohort: str = "professional_cohort",
+def draw_key(seed: int | Column, organization: str = "organization_id", cohort: str = "professional_cohort",
              subject: str = "professional_id") -> Column:
     """SHA-256 hex of ``seed|organization|cohort|subject``."""
     return F.sha2(
-        F.concat_ws("|", F.lit(str(seed)), F.col(organization), F.col(cohort), F.col(subject)), 256
+        F.concat_ws("|", seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed)), F.col(organization), F.col(cohort), F.col(subject)), 256
     )

@@ -20,8 +20,8 @@ COHORT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # nothing before or after (\z also refuses a trailing newline, unlike $).
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
-# Text form of a parsed event time, as written to shareable files.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+# For each precision, how many characters of YYYY-MM-DD HH:MM:SS tell it, and the text that completes them.
+TIME_PRECISIONS = {"second": (19, ""), "hour": (13, ":00:00"), "day": (10, ""), "month": (7, "-01"), "year": (4, "-01-01")}
 
 
 def _col(c: Column | str) -> Column:
@@ -54,6 +54,20 @@ def parse_event_time(ts: Column | str = "ts") -> Column:
     return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
+def event_time_text(ts: Column | str = "ts") -> Column:
+    """A parsed event time as YYYY-MM-DDTHH:MM:SS, without a detour through any time zone."""
+    return F.translate(_col(ts).cast("string"), " ", "T")
+
+
+def cut_down(ts: Column | str, precision: str) -> Column:
+    """The start of the second, hour, day, month or year that a parsed event time lies in.
+
+    Works on the text of the time: ``date_trunc`` would move times that the session's zone skips.
+    """
+    length, rest = TIME_PRECISIONS[precision]
+    return F.concat(F.substring(_col(ts).cast("string"), 1, length), F.lit(rest)).try_cast("timestamp_ntz")
+
+
 def is_valid_event_time(ts: Column | str = "ts") -> Column:
     """True when the text is a real strict event time."""
     return parse_event_time(ts).isNotNull()

@@ -14,17 +14,19 @@ release uses wave 4.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.functions.validation import monthly, yearly
-from cohort_release.operators import approx, checks, disclosure, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.functions.validation import event_time_text, monthly, yearly
+from cohort_release.operators import approx, checks, disclosure, people, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.schema import DEFAULT_PERIOD_START, EVENT_SCHEMA, STRATUM_KEYS, UNIT_KEYS
-from cohort_release.plans import ingest, series, waves
-from cohort_release.runtime import materialize, new_work_dir, scratch_space
+from cohort_release.plans import ingest, repair, series, waves
+from cohort_release.runtime import lasting_dir, materialize, new_work_dir, scratch_space
 from cohort_release.sources import feed, tables
 from cohort_release.sources.store import ReleaseStore
-from cohort_release.streaming import feeds
+from cohort_release.streaming import arrivals, feeds, unit_days
 
 NEXT_WAVE = 3
 FIRST_WAVE = 1
@@ -188,11 +190,6 @@ def apply_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.apply_pseudonyms(events, winners)
 
 
-def export_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mappings in force as one row of two maps (organizations, professionals)."""
-    return pseudonyms.export_id_mappings(pseudonyms.load_id_mappings(tables.id_mappings(spark, data_dir)))
-
-
 def check_draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stratum of the next wave: allocated and drawn units and whether they agree."""
     wave, units, _, total, quotas = _wave_quotas(spark, data_dir)
@@ -336,6 +333,18 @@ def trace_released_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def misspelled_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects whose id is one typing error away from an excluded id."""
+    return people.misspelled_exclusions(tables.exclusion_requests(spark, data_dir), tables.activity_log(spark, data_dir))
+
+
+def withdrawal_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published ids of people who withdrew consent, with their rows in each wave."""
+    return people.withdrawal_notice(
+        tables.exclusion_requests(spark, data_dir), tables.id_mappings(spark, data_dir), tables.prior_release(spark, data_dir)
+    )
+
+
 def approx_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles 10..90 of history length over all units, from a quantile sketch."""
     return approx.approx_history_percentiles(_valid(spark, data_dir))
@@ -357,13 +366,13 @@ def _store(spark: SparkSession, purpose: str) -> ReleaseStore:
     return ReleaseStore(spark, new_work_dir(spark, purpose))
 
 
-def _release_job(spark: SparkSession, data_dir: str, wave_id: int, with_mappings: bool, grain=monthly):
+def _release_job(spark: SparkSession, data_dir: str, wave_id: int, with_mappings: bool, grain=monthly, least_people: int = 0):
     """Run one wave into a fresh store and return the store. A check that fires ends the job."""
     store = _store(spark, f"wave-{wave_id}")
     request = tables.wave_request(tables.wave_requests(spark, data_dir), wave_id)
     base = tables.id_mappings(spark, data_dir) if with_mappings else None
     waves.run_wave(tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store, base,
-                   grain=grain)
+                   grain=grain, least_people=least_people)
     return store
 
 
@@ -396,6 +405,77 @@ def release_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.release(CUMULATIVE_WAVE)
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> repair.PseudonymLedger:
+    """Replacements outlive a run, so every run over the same tables finds those of the first."""
+    return repair.PseudonymLedger(spark, lasting_dir(spark, "restricted/pseudonym-ledger", data_dir))
+
+
+def _repaired_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    mappings = tables.id_mappings(spark, data_dir)
+    with scratch_space(spark, "repair"):
+        raw_ids = materialize(repair.known_raw_ids(mappings, tables.activity_log(spark, data_dir)))
+        return repair.repair_id_mappings(mappings, raw_ids, _ledger(spark, data_dir))
+
+
+def repair_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pseudonym in force of every mapped id, unsafe ones replaced for good."""
+    return _repaired_mappings(spark, data_dir).select("kind", "original_id", "old_pseudonym", "pseudonym", "reissued")
+
+
+def release_cumulative_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 4 (new draw plus every earlier-mapped subject) with repaired mappings, which pass the checks."""
+    store = _store(spark, "wave-repaired")
+    request = tables.wave_request(tables.wave_requests(spark, data_dir), CUMULATIVE_WAVE)
+    waves.run_wave(tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir), request, store,
+                   _repaired_mappings(spark, data_dir))
+    return store.release(CUMULATIVE_WAVE)
+
+
+def reissue_published_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new version of every released wave: same subjects, today's log, exclusions and safe pseudonyms."""
+    store = repair.ReissueStore(spark, new_work_dir(spark, "reissues"))
+    version = repair.reissue_waves(
+        tables.activity_log(spark, data_dir), tables.exclusion_requests(spark, data_dir),
+        tables.pending_wave_requests(tables.wave_requests(spark, data_dir), "released"),
+        tables.id_mappings(spark, data_dir), _ledger(spark, data_dir), store,
+    )
+    return store.rows(version)
+
+
+def release_coarsened_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish wave 3 with event times only as precise as five people share."""
+    return _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True, least_people=5).release(NEXT_WAVE)
+
+
+# The wave that is drawn from uploads alone.
+UPLOAD_WAVE = tables.WaveRequest(1, 300, date(2022, 1, 1), date(2024, 7, 1), draw_seed=20240701)
+
+
+def release_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all uploads, draw 300 units from them and publish their events with the uploads' ``channel`` column."""
+    uploads = ingest.FeedTable(spark, new_work_dir(spark, "restricted/uploads"), extra_columns=("channel",))
+    events = ingest.ingest_event_feed(tables.feed_lines(spark, data_dir), uploads).events()
+    store = _store(spark, "wave-uploads")
+    nobody = spark.createDataFrame([], "wave_id long, professional_id string")
+    waves.run_wave(events.withColumn("ts", event_time_text("ts")), nobody, UPLOAD_WAVE, store, None, extra_columns=uploads.extra_columns)
+    return store.release(UPLOAD_WAVE.wave_id)
+
+
+def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a log with one id for each person and redelivered events once, with exclusions and mappings under
+    the same ids and a quarantine of rows that name nobody; returns the cleaned events."""
+    root, log = new_work_dir(spark, "restricted/clean-log"), tables.activity_log(spark, data_dir)
+    cleaned = people.one_id_each(log)
+    cleaned.withColumn("ts", event_time_text("ts")).write.parquet(tables.table_path(root, tables.ACTIVITY_LOG))
+    people.nameless_events(log).write.parquet(f"{root}/nameless_events")
+    exclusions = tables.exclusion_requests(spark, data_dir)
+    exclusions.withColumn("professional_id", disclosure.subject_key(F.col("professional_id"))).write.parquet(
+        tables.table_path(root, tables.EXCLUSION_REQUESTS))
+    key = F.when(F.col("kind") == "professional", disclosure.subject_key(F.col("original_id"))).otherwise(F.col("original_id"))
+    tables.id_mappings(spark, data_dir).withColumn("original_id", key).write.parquet(tables.table_path(root, tables.ID_MAPPINGS))
+    return validation.valid_events(tables.activity_log(spark, root))
+
+
 def sink_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave 3's shareable CSV read back as text."""
     store = _release_job(spark, data_dir, NEXT_WAVE, with_mappings=True)
@@ -609,6 +689,41 @@ def stream_daily_counts_watermarked(spark: SparkSession, data_dir: str) -> DataF
     return feeds.daily_counts(spark.read.parquet(path))
 
 
+def stream_event_feed_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log as daily deliveries: every valid event with its delivery's watermark and whether it was late."""
+    root = new_work_dir(spark, "stream-arrivals")
+    arrivals.lay_out_deliveries(tables.activity_log(spark, data_dir), f"{root}/deliveries")
+    table = arrivals.ArrivalTable(spark, root)
+    table.catch_up(arrivals.deliveries(spark, f"{root}/deliveries"))
+    return table.events()
+
+
+def _unit_days(spark: SparkSession, data_dir: str) -> unit_days.UnitDayTable:
+    table = unit_days.UnitDayTable(spark, new_work_dir(spark, "stream-unit-days"))
+    table.catch_up(_event_stream(spark, data_dir))
+    return table
+
+
+def stream_daily_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sampling unit's events per day, kept by a stream over the log."""
+    return _unit_days(spark, data_dir).counts()
+
+
+def stream_wave_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that every runnable pending wave would draw, from the daily counts that a stream keeps.
+
+    The draws are checked against their allocations and kept in restricted storage.
+    """
+    requests = tables.resolved_wave_requests(tables.wave_requests(spark, data_dir)).where(F.col("status") == F.lit("pending"))
+    path = new_work_dir(spark, "restricted/wave-draws")
+    with scratch_space(spark, "wave-draws"):
+        runnable = series.runnable_requests(requests)
+        units = materialize(_unit_days(spark, data_dir).wave_units(
+            runnable, tables.exclusion_requests(spark, data_dir), tables.id_mappings(spark, data_dir)))
+        series.checked_draws(units, runnable).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def scan_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier waves' mappings as stored: one typed row per mapping row, both kinds,
     repeats and conflicts kept (``load_id_mappings`` resolves them)."""

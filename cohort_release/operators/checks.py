@@ -107,9 +107,14 @@ def check_id_leaks(release: DataFrame, raw_events: DataFrame) -> DataFrame:
     The log is scanned once and reduced to its distinct ids before the join, so
     neither its rows nor a hot organization are shuffled.
     """
+    return leaked_ids(release, distinct_raw_ids(raw_events))
+
+
+def leaked_ids(release: DataFrame, raw_ids: DataFrame) -> DataFrame:
+    """Release ids that are missing or among ``raw_ids`` (kind, value), with their waves, columns and rows."""
     values = released_id_values(release)
     candidates = values.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
-    raw = distinct_raw_ids(raw_events).select(
+    raw = raw_ids.select(
         F.when(F.col("kind") == KIND_ORGANIZATION, ORGANIZATION).otherwise(SUBJECT).alias("column_name"), "value"
     )
     leaked = join_small(raw, candidates, ["column_name", "value"], "left_semi")

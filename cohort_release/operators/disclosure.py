@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.functions.joins import join_small
-from cohort_release.functions.validation import parse_event_time
+from cohort_release.functions.validation import TIME_PRECISIONS, cut_down, parse_event_time
 from cohort_release.operators.validation import VALID_EVENTS_SQL
 from cohort_release.runtime import materialize
 from cohort_release.schema import EVENT_COLUMNS, KIND_ORGANIZATION, KIND_PROFESSIONAL, ORGANIZATION, SUBJECT
@@ -21,9 +21,9 @@ PRECISIONS = ("second", "hour", "day", "month")
 PATTERN = ("precision", "professional_cohort", "event_type", "moment")
 
 
-def _at_each_precision(rows: DataFrame) -> DataFrame:
+def _at_each_precision(rows: DataFrame, precisions: tuple[str, ...] = PRECISIONS) -> DataFrame:
     """Every row once for each precision, with ``moment``: its ``ts`` cut down to that precision."""
-    moments = [F.struct(F.lit(p).alias("precision"), F.date_trunc(p, "ts").cast("timestamp_ntz").alias("moment")) for p in PRECISIONS]
+    moments = [F.struct(F.lit(p).alias("precision"), cut_down("ts", p).alias("moment")) for p in precisions]
     return rows.select("*", F.inline(F.array(*moments)))
 
 
@@ -53,6 +53,27 @@ def reidentification_risk(releases: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def with_shared_times(rows: DataFrame, everyone: DataFrame, people: int) -> DataFrame:
+    """Rows with ``ts`` cut down to the finest ``precision`` that leaves nobody alone.
+
+    At that precision (second, hour, day, month or year) at least ``people`` subjects of
+    ``everyone`` have an event of the same cohort, type and time. Rows without such a
+    precision are left out. Only patterns that occur in ``rows`` are counted, and their
+    subjects are counted by Spark's distinct aggregation, never gathered.
+    """
+    keys = ["professional_cohort", "event_type", "ts"]
+    wanted = materialize(_at_each_precision(rows.select(*keys).distinct(), tuple(TIME_PRECISIONS)))
+    met = _at_each_precision(everyone.select(SUBJECT, *keys), tuple(TIME_PRECISIONS)).drop("ts")
+    shared = (
+        join_small(met, wanted.select(*PATTERN).distinct(), list(PATTERN), "left_semi")
+        .groupBy(*PATTERN).agg(F.count_distinct(SUBJECT).alias("people")).where(F.col("people") >= people)
+    )
+    fineness = F.array_position(F.array(*map(F.lit, TIME_PRECISIONS)), F.col("precision"))
+    finest = wanted.join(shared, list(PATTERN)).groupBy(*keys).agg(F.min_by(F.struct("precision", "moment"), fineness).alias("_shown"))
+    columns = [F.col("_shown.moment").alias("ts") if c == "ts" else F.col(c) for c in rows.columns]
+    return join_small(rows, finest, keys).select(*columns, "_shown.precision")
+
+
 REIDENTIFICATION_RISK_SQL = "WITH valid AS (" + VALID_EVENTS_SQL + r"""),
 levels AS (SELECT unnest(['second', 'hour', 'day', 'month']) AS precision),
 published AS (

@@ -198,24 +198,6 @@ def merge_mappings(old: DataFrame, new: DataFrame, wave_id: int) -> DataFrame:
     return old_rows.unionByName(additions)
 
 
-def export_id_mappings(winners: DataFrame) -> DataFrame:
-    """One row with two maps, raw id to pseudonym, for organizations and subjects.
-
-    This is the small document form other tools load; it gathers every mapping
-    into one row by design, so use it for export only.
-    """
-    def kind_map(kind: str) -> Column:
-        """Map from raw id to pseudonym for one kind (empty when the kind has none)."""
-        entry = F.when(F.col("kind") == F.lit(kind), F.struct(F.col("original_id").alias("key"),
-                                                             F.col("pseudonym").alias("value")))
-        return F.map_from_entries(F.collect_list(entry))
-
-    return winners.agg(
-        kind_map(KIND_ORGANIZATION).alias("organizations"),
-        kind_map(KIND_PROFESSIONAL).alias("professionals"),
-    )
-
-
 APPLY_PSEUDONYMS_SQL = wave_sql(
     r""",
 win AS (SELECT kind, original_id, arg_min(pseudonym, (wave_id, created_at, pseudonym)) AS pseudonym

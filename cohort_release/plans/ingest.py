@@ -54,11 +54,16 @@ def clustered_by_date(events: DataFrame, tiebreak: str) -> DataFrame:
 
 
 class FeedTable:
-    """The typed event table, quarantine and file log loaded from feed uploads."""
+    """The typed event table, quarantine and file log loaded from feed uploads.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``extra_columns`` names header columns that are loaded as text beside the event
+    columns: NULL for files without the column.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, extra_columns: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.extra_columns = extra_columns
 
     def _part(self, name: str, batch: str | None = None) -> str:
         base = f"{self.root}/{name}"
@@ -79,8 +84,8 @@ class FeedTable:
         return join_small(rows, self.file_log().select("batch").distinct(), "batch", "left_semi").drop("batch")
 
     def events(self) -> DataFrame:
-        df = self._committed("events", FEED_EVENT_SCHEMA)
-        return df.select(*[c.split(" ")[0] for c in FEED_EVENT_SCHEMA.split(", ")])
+        df = self._committed("events", FEED_EVENT_SCHEMA + "".join(f", `{c}` string" for c in self.extra_columns))
+        return df.select(*[c.split(" ")[0] for c in FEED_EVENT_SCHEMA.split(", ")], *self.extra_columns)
 
     def quarantine(self) -> DataFrame:
         return self._committed("quarantine", "source_file string, line_no bigint, reason string, line string")
@@ -88,8 +93,8 @@ class FeedTable:
     def load(self, lines: DataFrame, files: DataFrame) -> str:
         """Load the given files (``source_file``, no repeats) as one batch and commit them; returns the batch id."""
         batch = f"load-{uuid.uuid4().hex}"
-        classified = feed.classify_lines(join_small(lines, files, "source_file", "left_semi"))
-        clustered_by_date(feed.typed_feed_events(classified), "line_no").write.mode("errorifexists").partitionBy(
+        classified = feed.classify_lines(join_small(lines, files, "source_file", "left_semi"), self.extra_columns)
+        clustered_by_date(feed.typed_feed_events(classified, self.extra_columns), "line_no").write.mode("errorifexists").partitionBy(
             "event_date"
         ).parquet(self._part("events", batch))
         feed.feed_quarantine(classified).write.mode("errorifexists").parquet(self._part("quarantine", batch))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_release.functions.draw import draw_key
 from cohort_release.functions.joins import join_small
 from cohort_release.functions.sequencing import sequence_within
 from cohort_release.operators import selection, strata, validation
@@ -30,12 +31,7 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
     allocated total, largest allocation, unfunded units and the largest
     unfunded stratum.
     """
-    runnable = requests.where(F.col("problem").isNull()).select(
-        "wave_id",
-        F.col("number_of_samples").alias("n"),
-        F.col("after").cast("date").alias("after"),
-        F.col("until").cast("date").alias("until"),
-    )
+    runnable = runnable_requests(requests)
     bounds = runnable.agg(F.min("after").alias("lo"), F.max("until").alias("hi")).first()
     spark = raw_events.sparkSession
     if bounds["lo"] is None:
@@ -53,24 +49,7 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
     excluded = exclusion_requests.where(F.col(SUBJECT).isNotNull()).select("wave_id", SUBJECT).distinct()
     counts = join_small(counts.join(stretches, ["bound", "at_bound"]), excluded, ["wave_id", SUBJECT], "left_anti")
     units = counts.groupBy("wave_id", *UNIT_KEYS).agg(F.sum("events").alias("history_length"))
-    per_stratum = units.groupBy("wave_id", *STRATUM_KEYS).agg(
-        F.count(F.lit(1)).alias("bucket_size"), F.avg("history_length").alias("avg_history_length")
-    )
-    per_stratum = materialize(per_stratum)
-    totals = runnable.select("wave_id", "n").join(
-        per_stratum.groupBy("wave_id").agg(F.sum("bucket_size").alias("t")), "wave_id", "left"
-    ).select("wave_id", "n", F.coalesce("t", F.lit(0)).cast("long").alias("t"))
-    quotas = join_small(per_stratum, totals, "wave_id").withColumn(
-        "quota", strata.quota_column(F.col("bucket_size"), F.col("n"), F.col("t"))
-    )
-    ranked = sequence_within(
-        quotas, order=strata.priority_order(), group_cols=["wave_id"], value_col="quota",
-        position_col="priority", running_col="running_total",
-    )
-    allocated = ranked.withColumn(
-        "allocated",
-        strata.allocation_column(F.col("quota"), F.col("running_total"), F.col("bucket_size"), F.col("n"), F.col("t")),
-    )
+    totals, allocated = allocate_waves(units, runnable)
     funded = F.col("allocated") > 0
     summary = allocated.groupBy("wave_id").agg(
         F.count(F.lit(1)).alias("strata"),
@@ -93,6 +72,72 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
     )
 
 
+def runnable_requests(requests: DataFrame) -> DataFrame:
+    """Resolved requests without a problem: wave_id, n, after, until and draw_seed."""
+    return requests.where(F.col("problem").isNull()).select(
+        "wave_id",
+        F.col("number_of_samples").alias("n"),
+        F.col("after").cast("date").alias("after"),
+        F.col("until").cast("date").alias("until"),
+        "draw_seed",
+    )
+
+
+def allocate_waves(units: DataFrame, runnable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the sample size of every wave across its strata, all waves in one pass.
+
+    ``units`` holds the eligible units of each wave with their history length. Returns
+    (wave_id, n, t) with the number of eligible units t, and every stratum of every
+    wave with ``allocated`` (0 if it is not funded).
+    """
+    per_stratum = units.groupBy("wave_id", *STRATUM_KEYS).agg(
+        F.count(F.lit(1)).alias("bucket_size"), F.avg("history_length").alias("avg_history_length")
+    )
+    per_stratum = materialize(per_stratum)
+    totals = runnable.select("wave_id", "n").join(
+        per_stratum.groupBy("wave_id").agg(F.sum("bucket_size").alias("t")), "wave_id", "left"
+    ).select("wave_id", "n", F.coalesce("t", F.lit(0)).cast("long").alias("t"))
+    quotas = join_small(per_stratum, totals, "wave_id").withColumn(
+        "quota", strata.quota_column(F.col("bucket_size"), F.col("n"), F.col("t"))
+    )
+    ranked = sequence_within(
+        quotas, order=strata.priority_order(), group_cols=["wave_id"], value_col="quota",
+        position_col="priority", running_col="running_total",
+    )
+    allocated = ranked.withColumn(
+        "allocated",
+        strata.allocation_column(F.col("quota"), F.col("running_total"), F.col("bucket_size"), F.col("n"), F.col("t")),
+    )
+    return totals, allocated
+
+
+def draw_waves(units: DataFrame, allocated: DataFrame, runnable: DataFrame) -> DataFrame:
+    """The units that each wave draws with its own seed, as ``strata.stratified_draw`` does for one wave."""
+    funded = allocated.where(F.col("allocated") > 0).select("wave_id", *STRATUM_KEYS, "allocated")
+    seeded = funded.join(runnable.select("wave_id", "draw_seed"), "wave_id")
+    keyed = join_small(units, seeded, ["wave_id", *STRATUM_KEYS]).withColumn("_draw_key", draw_key(F.col("draw_seed")))
+    ranked = sequence_within(
+        keyed, order=(F.col("_draw_key").asc(), F.col(SUBJECT).asc()), group_cols=["wave_id", *STRATUM_KEYS], position_col="_rank",
+    )
+    return ranked.where(F.col("_rank") <= F.col("allocated")).select("wave_id", *UNIT_KEYS, "history_length")
+
+
+def checked_draws(units: DataFrame, runnable: DataFrame) -> DataFrame:
+    """Allocate and draw every wave; raises ``ReleaseCheckError`` if a wave's allocations do not sum to min(N, T)
+    or a stratum's draw differs from its allocation."""
+    totals, allocated = allocate_waves(units, runnable)
+    allocated = materialize(allocated)
+    drawn = materialize(draw_waves(units, allocated, runnable))
+    sums = allocated.groupBy("wave_id").agg(F.sum("allocated").alias("allocated"))
+    short = totals.join(sums, "wave_id", "left").where(F.coalesce("allocated", F.lit(0)) != F.least("n", "t"))
+    if not short.isEmpty():
+        raise ReleaseCheckError("quota_total")
+    counts = drawn.groupBy("wave_id", *STRATUM_KEYS).agg(F.count(F.lit(1)).alias("drawn"))
+    if not allocated.join(counts, ["wave_id", *STRATUM_KEYS], "left").where(F.coalesce("drawn", F.lit(0)) != F.col("allocated")).isEmpty():
+        raise ReleaseCheckError("draw_counts")
+    return drawn
+
+
 def _time_between_bounds(runnable: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut time at every period bound of the requests.
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.functions.joins import join_small
 from cohort_release.functions.validation import monthly
-from cohort_release.operators import checks, pseudonyms, selection, strata, validation
+from cohort_release.operators import checks, disclosure, pseudonyms, selection, strata, validation
 from cohort_release.runtime import materialize, scratch_space
 from cohort_release.schema import COHORT, KIND_PROFESSIONAL, ORGANIZATION, SUBJECT
 from cohort_release.sources.store import ReleaseStore, WaveAlreadyPublishedError
@@ -71,6 +71,8 @@ def run_wave(
     base_mappings: DataFrame | None,
     validation_report: DataFrame | None = None,
     grain: Callable[[Column], Column] = monthly,
+    extra_columns: tuple[str, ...] = (),
+    least_people: int = 0,
 ) -> WaveOutcome:
     """Run one wave into ``store``; raises ``ReleaseCheckError`` when a check fires.
 
@@ -81,10 +83,16 @@ def run_wave(
     ``validation_report`` may hand over the log's per-column report when several
     waves share one log, so the log is validated once. ``grain`` turns each valid cohort
     into the text that units, strata and the release see; the audit row keeps its name.
+
+    ``extra_columns`` are text columns of the log that are published unchanged beside the
+    five event columns; they play no part in units, strata or the draw. With ``least_people``
+    each event is published with its time only as precise as that many people share it (see
+    ``disclosure.with_shared_times``); other columns of the draw are as without it.
     """
     request.require_runnable()
     with scratch_space(raw_events.sparkSession, f"wave-{request.wave_id}"):
-        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, validation_report, grain)
+        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, validation_report, grain,
+                         extra_columns, least_people)
 
 
 def _run_wave(
@@ -95,6 +103,8 @@ def _run_wave(
     base_mappings: DataFrame | None,
     report: DataFrame | None,
     grain: Callable[[Column], Column],
+    extra_columns: tuple[str, ...],
+    least_people: int,
 ) -> WaveOutcome:
     wave_id = request.wave_id
     if store.is_committed(wave_id):
@@ -109,7 +119,7 @@ def _run_wave(
     # 2. eligibility.
     mappings = store.mappings(base_mappings)
     excluded = materialize(selection.wave_exclusions(exclusion_requests, wave_id))
-    period = selection.period_events(raw_events, request.after, request.until).withColumn(COHORT, grain(F.col(COHORT)))
+    period = selection.period_events(raw_events, request.after, request.until, extra_columns).withColumn(COHORT, grain(F.col(COHORT)))
     kept = selection.exclude_subjects(period, excluded)
     eligible = kept
     if mappings is not None:
@@ -136,6 +146,11 @@ def _run_wave(
     drawn_subjects = drawn.select(SUBJECT).distinct()
     output = selection.output_roster(drawn, mappings, excluded, request.include_all_in_output)
     selected = materialize(selection.select_subject_events(kept, output))
+    shown = selected
+    if least_people:
+        everyone = validation.valid_events(raw_events).withColumn(COHORT, grain(F.col(COHORT)))
+        shown = disclosure.with_shared_times(selected, everyone, least_people)
+        extra_columns = (*extra_columns, "precision")
 
     # 6. pseudonyms for new ids; those that an interrupted attempt stored are used again.
     needed = pseudonyms.ids_needing_pseudonyms(selected, drawn_subjects, mappings)
@@ -159,8 +174,8 @@ def _run_wave(
 
     # 7. pseudonymize and check, before the store holds anything of the wave.
     winners = pseudonyms.load_id_mappings(in_force)
-    released = materialize(pseudonyms.apply_pseudonyms(selected, winners))
-    used = _ids_in(selected)
+    released = materialize(pseudonyms.apply_pseudonyms(shown, winners))
+    used = ids_in(selected)
     shared = checks.check_pseudonym_collisions(
         join_small(winners.select("kind", "original_id", "pseudonym"), used, ["kind", "original_id"], "left_semi")
     )
@@ -176,7 +191,7 @@ def _run_wave(
     if fresh.limit(1).count():
         store.append_mappings(wave_id, fresh)
     new_rows = store.staged_mappings(wave_id)
-    store.write_release(wave_id, attempt, released)
+    store.write_release(wave_id, attempt, released, extra_columns)
     store.write_exclusions(wave_id, attempt, excluded)
     released_rows = _count(released)
     drawn_counts = drawn.agg(F.count(F.lit(1)).alias("units"), F.count_distinct(SUBJECT).alias("subjects")).first()
@@ -206,6 +221,8 @@ def _run_wave(
                 drawn_units,
                 drawn_subject_count,
                 released_rows,
+                _count(selected) - released_rows,
+                list(extra_columns),
                 grain.__name__,
                 attempt,
                 datetime.now(),
@@ -214,7 +231,8 @@ def _run_wave(
         "wave_id long, after date, until date, output_sample_count long, include_all_in_output boolean, "
         "draw_seed long, explicit_exclusions long, input_subject_mappings long, "
         "input_organization_mappings long, eligible_units long, eligible_subjects long, drawn_units long, "
-        "drawn_subjects long, released_rows long, cohort_grain string, attempt string, committed_at timestamp_ntz",
+        "drawn_subjects long, released_rows long, withheld_rows long, extra_columns array<string>, cohort_grain string, "
+        "attempt string, committed_at timestamp_ntz",
     )
     store.write_audit(wave_id, audit)
     return WaveOutcome(
@@ -227,7 +245,7 @@ def _run_wave(
     )
 
 
-def _ids_in(selected: DataFrame) -> DataFrame:
+def ids_in(selected: DataFrame) -> DataFrame:
     """(kind, original_id) of the raw ids present in the selected events."""
     orgs = selected.select(F.lit("organization").alias("kind"), F.col(ORGANIZATION).alias("original_id"))
     subjects = selected.select(F.lit(KIND_PROFESSIONAL).alias("kind"), F.col(SUBJECT).alias("original_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import contextvars
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -41,6 +42,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/cohort_release/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared checkpoint folder where every run over ``source`` keeps what must not change."""
+    return f"{checkpoint_dir(spark)}/cohort_release/{purpose}/{hashlib.sha256(source.encode()).hexdigest()[:32]}"
+
+
 # Folder that materialized tables of the current run go to, when a run owns one.
 _scratch_root: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_root", default=None)
 

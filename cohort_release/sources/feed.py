@@ -14,6 +14,8 @@ carriage return per line is dropped, and blank lines are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,10 +94,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("ragged", F.size("fields") != F.size("header")).drop("_text")
 
 
-def event_cells(lines_with_fields: DataFrame) -> list[Column]:
-    """The five event columns picked from ``fields`` by header name (NULL when absent)."""
+def event_cells(extra_columns: Sequence[str] = ()) -> list[Column]:
+    """The five event columns and the named extra ones, picked from ``fields`` by header name (NULL when absent).
+
+    Of several header cells with a name, the first counts.
+    """
     cells = []
-    for name in EVENT_COLUMNS:
+    for name in (*EVENT_COLUMNS, *extra_columns):
         position = F.array_position(F.col("header"), F.lit(name))
         inside = (position > 0) & (position <= F.size("fields"))
         cells.append(F.when(inside, F.element_at(F.col("fields"), position.cast("int"))).alias(name))
@@ -106,16 +111,16 @@ def scan_event_csv(lines: DataFrame) -> DataFrame:
     """Lines of accepted files with the right field count, as the five event
     columns of text exactly as written (extra columns dropped, no type check)."""
     rows = data_lines(lines).where((F.size("missing_columns") == 0) & ~F.col("ragged"))
-    return rows.select("source_file", "line_no", *event_cells(rows))
+    return rows.select("source_file", "line_no", *event_cells())
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Every data line with ``reason``: NULL when it loads, else 'rejected_file'
     (header misses a required column), 'malformed_line' (wrong field count) or
     'invalid_row' (cohort or time fails; empty ids and event types are values).
-    Also adds ``bad_cohort`` and ``bad_ts`` and the five event columns as text."""
+    Also adds ``bad_cohort`` and ``bad_ts``, the five event columns and the named extra ones as text."""
     rows = data_lines(lines)
-    rows = rows.select("source_file", "line_no", "line", "missing_columns", "ragged", *event_cells(rows))
+    rows = rows.select("source_file", "line_no", "line", "missing_columns", "ragged", *event_cells(extra_columns))
     cohort_present = F.col("professional_cohort").isNotNull()
     ts_present = F.col("ts").isNotNull()
     bad_cohort = cohort_present & ~is_valid_cohort("professional_cohort")
@@ -166,8 +171,8 @@ def parse_event_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_feed_events(classified: DataFrame) -> DataFrame:
-    """Loadable lines as typed events with ``event_date``."""
+def typed_feed_events(classified: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Loadable lines as typed events with ``event_date`` and the named extra columns."""
     return classified.where(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
@@ -176,6 +181,7 @@ def typed_feed_events(classified: DataFrame) -> DataFrame:
         "professional_cohort",
         parse_event_time("ts").alias("ts"),
         "event_type",
+        *extra_columns,
     ).withColumn("event_date", F.to_date("ts"))
 
 

@@ -17,13 +17,14 @@ no pseudonym changes once written. One writer per store at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohort_release.functions.validation import EVENT_TIME_FORMAT
+from cohort_release.functions.validation import event_time_text
 from cohort_release.schema import EVENT_COLUMNS
 
 MAPPING_SCHEMA = T.StructType(
@@ -35,8 +36,6 @@ MAPPING_SCHEMA = T.StructType(
     ]
 )
 
-RELEASE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EVENT_COLUMNS])
-
 # CSV dialect of releases: header line, fields quoted when needed, quotes doubled inside.
 # Cell text is kept exactly: no trimming of edge spaces on write or read.
 CSV_OPTIONS = {
@@ -49,8 +48,7 @@ CSV_OPTIONS = {
 }
 
 
-# Releases never hold NULLs (the checks refuse them), so reading maps no text to
-# NULL: an empty field comes back as the empty string it was written as.
+# Empty strings are written as "" and NULLs as nothing between two commas, so both come back as they were.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\ue000no-null\ue000"}
 
 
@@ -66,6 +64,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def as_release_text(released: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The columns that a shareable file has, times as text."""
+    return released.select(*[event_time_text("ts").alias("ts") if c == "ts" else F.col(c) for c in (*EVENT_COLUMNS, *extra_columns)])
+
+
+def read_release_text(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """A shareable file's cells as text."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*EVENT_COLUMNS, *extra_columns)])
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
+def with_parsed_times(text: DataFrame) -> DataFrame:
+    """Release rows with ``ts`` as a time."""
+    return text.withColumn("ts", F.col("ts").try_cast("timestamp_ntz"))
+
+
 class ReleaseStore:
     """Restricted and shareable folders of published waves; see the module notes."""
     def __init__(self, spark: SparkSession, root: str):
@@ -181,28 +195,26 @@ class ReleaseStore:
         report.write.mode("errorifexists").parquet(self._attempt_path("validation", wave_id, attempt))
 
     # -- shareable release
-    def write_release(self, wave_id: int, attempt: str, released: DataFrame) -> None:
-        """Write the release as CSV text with a header; times as YYYY-MM-DDTHH:MM:SS."""
+    def write_release(self, wave_id: int, attempt: str, released: DataFrame, extra_columns: Sequence[str] = ()) -> None:
+        """Write the release as CSV text with a header; times as YYYY-MM-DDTHH:MM:SS.
+
+        Only the event columns and the named extra text columns are written.
+        """
         if self.is_committed(wave_id):
             raise WaveAlreadyPublishedError(f"wave {wave_id} is already published")
-        text = released.select(
-            *[
-                F.date_format("ts", EVENT_TIME_FORMAT).alias("ts") if c == "ts" else F.col(c)
-                for c in EVENT_COLUMNS
-            ]
+        as_release_text(released, extra_columns).write.mode("errorifexists").options(**CSV_OPTIONS).csv(
+            self.release_path(wave_id, attempt)
         )
-        text.write.mode("errorifexists").options(**CSV_OPTIONS).csv(self.release_path(wave_id, attempt))
 
     def release_text(self, wave_id: int) -> DataFrame:
-        """The committed release of a wave, read back as text."""
-        path = self.release_path(wave_id, self.committed_attempt(wave_id))
-        return self.spark.read.schema(RELEASE_TEXT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+        """The committed release of a wave, read back as text, with the extra columns it was published with."""
+        attempt = self.committed_attempt(wave_id)
+        extra = self.audit().where(F.col("wave_id") == F.lit(wave_id)).select("extra_columns").first()[0]
+        return read_release_text(self.spark, self.release_path(wave_id, attempt), extra)
 
     def release(self, wave_id: int) -> DataFrame:
         """The committed release of a wave with ``ts`` parsed."""
-        text = self.release_text(wave_id)
-        return text.select(*[F.col(c).try_cast("timestamp_ntz").alias(c) if c == "ts" else F.col(c)
-                             for c in EVENT_COLUMNS])
+        return with_parsed_times(self.release_text(wave_id))
 
     # -- commit
     def write_audit(self, wave_id: int, row: DataFrame) -> None:

@@ -109,12 +109,12 @@ def wave_request(requests: DataFrame, wave_id: int) -> WaveRequest:
     return _to_request(rows[0])
 
 
-def pending_wave_requests(requests: DataFrame) -> list[WaveRequest]:
-    """All pending requests in wave order. The request table holds one row per
-    wave and does not grow with the data, so it is read on the driver."""
+def pending_wave_requests(requests: DataFrame, status: str = "pending") -> list[WaveRequest]:
+    """All pending requests (or those of another status) in wave order. The request table
+    holds one row per wave and does not grow with the data, so it is read on the driver."""
     rows = (
         resolved_wave_requests(requests)
-        .where(F.col("status") == F.lit("pending"))
+        .where(F.col("status") == F.lit(status))
         .orderBy("wave_id")
         .collect()
     )

@@ -21,9 +21,9 @@ FILES = {
                       "2024-06-04T00:00:00,feedback_sent,o4,p4,2021-01-01,web"],
     "ragged.csv": [HEADER, "o5,p5,2020-01-01,2024-06-05T00:00:00", "o6,p6,2020-01-01,2024-06-06T00:00:00,x"],
     "badcell.csv": [HEADER, "o7,p7,2020-13-45,2024-02-30T00:00:00,x", "o9,p9,2019-1-1,2024-02-01T00:00:00,x"],
-    "missing.csv": ["organization_id,professional_id,professional_cohortes,ts,event_type",
+    "missing.csv": ["organization_id,professional_id,cohort_of_professional,ts,event_type",
                     "o8,p8,2020,2024-01-01T00:00:00,x"],
-    "missing_bad.csv": ["organization_id,professional_id,professional_cohortes,ts,event_type", "o8,p8,2020,2024,x"],
+    "missing_bad.csv": ["organization_id,professional_id,cohort_of_professional,ts,event_type", "o8,p8,2020,2024,x"],
 }
 
 

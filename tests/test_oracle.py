@@ -7,10 +7,10 @@ import os
 import pytest
 
 from cohort_release import jobs
-from cohort_release.operators import approx, checks, disclosure, profiles, pseudonyms, quality, selection, strata, validation
+from cohort_release.operators import approx, checks, disclosure, people, profiles, pseudonyms, quality, selection, strata, validation
 from cohort_release.plans import ingest, series
 from cohort_release.sources import feed, tables
-from cohort_release.streaming import feeds
+from cohort_release.streaming import feeds, unit_days
 from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
@@ -77,6 +77,9 @@ CASES = {
     "respelled_subject_ids": (jobs.respelled_subject_ids, disclosure.RESPELLED_SUBJECT_IDS_SQL),
     "trace_released_events": (jobs.trace_released_events, disclosure.TRACE_RELEASED_EVENTS_SQL),
     "approx_top_organizations": (jobs.approx_top_organizations, approx.APPROX_TOP_ORGANIZATIONS_SQL),
+    "clean_event_log": (jobs.clean_event_log, people.ONE_ID_EACH_SQL),
+    "withdrawal_notice": (jobs.withdrawal_notice, people.WITHDRAWAL_NOTICE_SQL),
+    "stream_daily_unit_counts": (jobs.stream_daily_unit_counts, unit_days.DAILY_UNIT_COUNTS_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]

@@ -169,19 +169,3 @@ def test_merging_a_batch_twice_adds_nothing(spark):
         (1, "organization", "o1", "x1"), (1, "professional", "p1", "y1"), (1, "professional", "p1", "y1"),
         (3, "professional", "p2", "y2"),
     ]
-
-
-def test_export_gives_empty_map_for_a_missing_kind_and_round_trips(spark):
-    from cohort_release.sources.mapping_json import import_mapping_json, write_mapping_json
-
-    # Made-up mapping rows for the test, with a comma and a quote in the ids.
-    winners = pseudonyms.load_id_mappings(spark.createDataFrame(
-        [(1, "organization", 'o,"1"', "x1", None), (2, "organization", "o2", "x2", None)],
-        "wave_id long, kind string, original_id string, pseudonym string, created_at timestamp_ntz",
-    ))
-    row = pseudonyms.export_id_mappings(winners).first()
-    assert row["organizations"] == {'o,"1"': "x1", "o2": "x2"} and row["professionals"] == {}
-    path = new_work_dir(spark, "t-json")
-    write_mapping_json(pseudonyms.export_id_mappings(winners), path)
-    back = sorted(tuple(r) for r in import_mapping_json(spark, path).collect())
-    assert back == [("organization", 'o,"1"', "x1"), ("organization", "o2", "x2")]
