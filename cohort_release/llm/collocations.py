@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from cohort_release.llm.tables import read_table, stored
 from cohort_release.runtime import materialize, scratch_space
 
-SHARD_WORDS = 1 << 20  # words of a shard; a worker holds twice as many
-SLICE = 1 << 22  # bytes of a text that are split at once
-MAP_BITS = 1 << 26
+SHARD_WORDS = 1 << 18  # words of a shard; a worker holds twice as many
+SLICE = 1 << 20  # bytes of a text that are split at once
+MAP_BITS = 1 << 25
 
 # Upper-case letters become lower-case, tabs blanks, and all characters that end a piece new lines.
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")

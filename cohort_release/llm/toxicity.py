@@ -25,7 +25,7 @@ from cohort_release.llm.tables import read_table
 from cohort_release.runtime import materialize, scratch_space
 
 BINS = 1 << 22  # words are told apart by a hash with so many values
-CACHED = 1_000_000  # words that a worker keeps
+CACHED = 500_000  # words that a worker keeps
 _words = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
 
 
@@ -41,15 +41,17 @@ class ToxicityModel:
     weights: dict[int, float]
     start: float
 
-    def scores(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
-        """Chance of each text to be toxic, 0 to 1. ``known`` keeps the weights of words."""
+    def scores(self, texts: list[str], known: dict[str, float] | None = None) -> np.ndarray:
+        """Chance of each text to be toxic, 0 to 1. ``known`` keeps the weights of words between calls."""
+        known = {} if known is None else known
         total = np.empty(len(texts))
         for i, text in enumerate(texts):
             words = set(_words(text.lower()))
             if len(known) > CACHED:
                 known.clear()
-            for word in words - known.keys():
-                known[word] = self.weights.get(zlib.crc32(word.encode()) % BINS, 0.0)
+            for word in words:
+                if word not in known:
+                    known[word] = self.weights.get(zlib.crc32(word.encode()) % BINS, 0.0)
             total[i] = sum(map(known.__getitem__, words))
         return _chance(total + self.start)
 
