@@ -717,10 +717,9 @@ def stream_wave_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.resolved_wave_requests(tables.wave_requests(spark, data_dir)).where(F.col("status") == F.lit("pending"))
     path = new_work_dir(spark, "restricted/wave-draws")
     with scratch_space(spark, "wave-draws"):
-        runnable = series.runnable_requests(requests)
         units = materialize(_unit_days(spark, data_dir).wave_units(
-            runnable, tables.exclusion_requests(spark, data_dir), tables.id_mappings(spark, data_dir)))
-        series.checked_draws(units, runnable).write.parquet(path)
+            series.runnable_requests(requests), tables.exclusion_requests(spark, data_dir), tables.id_mappings(spark, data_dir)))
+        series.checked_draws(units, requests).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -73,13 +73,12 @@ def pending_allocations(raw_events: DataFrame, exclusion_requests: DataFrame, ma
 
 
 def runnable_requests(requests: DataFrame) -> DataFrame:
-    """Resolved requests without a problem: wave_id, n, after, until and draw_seed."""
+    """Resolved requests without a problem: wave_id, n, after and until."""
     return requests.where(F.col("problem").isNull()).select(
         "wave_id",
         F.col("number_of_samples").alias("n"),
         F.col("after").cast("date").alias("after"),
         F.col("until").cast("date").alias("until"),
-        "draw_seed",
     )
 
 
@@ -111,10 +110,10 @@ def allocate_waves(units: DataFrame, runnable: DataFrame) -> tuple[DataFrame, Da
     return totals, allocated
 
 
-def draw_waves(units: DataFrame, allocated: DataFrame, runnable: DataFrame) -> DataFrame:
+def draw_waves(units: DataFrame, allocated: DataFrame, requests: DataFrame) -> DataFrame:
     """The units that each wave draws with its own seed, as ``strata.stratified_draw`` does for one wave."""
     funded = allocated.where(F.col("allocated") > 0).select("wave_id", *STRATUM_KEYS, "allocated")
-    seeded = funded.join(runnable.select("wave_id", "draw_seed"), "wave_id")
+    seeded = funded.join(requests.select("wave_id", "draw_seed"), "wave_id")
     keyed = join_small(units, seeded, ["wave_id", *STRATUM_KEYS]).withColumn("_draw_key", draw_key(F.col("draw_seed")))
     ranked = sequence_within(
         keyed, order=(F.col("_draw_key").asc(), F.col(SUBJECT).asc()), group_cols=["wave_id", *STRATUM_KEYS], position_col="_rank",
@@ -122,12 +121,12 @@ def draw_waves(units: DataFrame, allocated: DataFrame, runnable: DataFrame) -> D
     return ranked.where(F.col("_rank") <= F.col("allocated")).select("wave_id", *UNIT_KEYS, "history_length")
 
 
-def checked_draws(units: DataFrame, runnable: DataFrame) -> DataFrame:
+def checked_draws(units: DataFrame, requests: DataFrame) -> DataFrame:
     """Allocate and draw every wave; raises ``ReleaseCheckError`` if a wave's allocations do not sum to min(N, T)
     or a stratum's draw differs from its allocation."""
-    totals, allocated = allocate_waves(units, runnable)
+    totals, allocated = allocate_waves(units, runnable_requests(requests))
     allocated = materialize(allocated)
-    drawn = materialize(draw_waves(units, allocated, runnable))
+    drawn = materialize(draw_waves(units, allocated, requests))
     sums = allocated.groupBy("wave_id").agg(F.sum("allocated").alias("allocated"))
     short = totals.join(sums, "wave_id", "left").where(F.coalesce("allocated", F.lit(0)) != F.least("n", "t"))
     if not short.isEmpty():
