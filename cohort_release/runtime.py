@@ -70,7 +70,7 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the shared checkpoint folder
     and continue from the stored copy, cutting the lineage.
 
@@ -78,9 +78,10 @@ def materialize(df: DataFrame) -> DataFrame:
     need the exact same rows (partition ids, generated values) on every retry.
     Unlike an eager ``checkpoint()``, which computes its input once to count it
     and again to save it, the write computes it once, and the stored copy gives
-    the optimizer real sizes for later join decisions.
+    the optimizer real sizes for later join decisions. ``rows_per_file`` keeps tables of
+    very large rows in small files, so that later tasks read few rows each.
     """
     scratch = _scratch_root.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_dir(df.sparkSession, "tables")
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
