@@ -28,7 +28,7 @@ from cohort_release.runtime import materialize, scratch_space
 
 SHARD_WORDS = 1 << 18  # words of a shard; a worker holds twice as many
 SLICE = 1 << 20  # bytes of a text that are split at once
-MAP_BITS = 1 << 25
+MAP_BITS = 1 << 24
 
 # Upper-case letters become lower-case, tabs blanks, and all characters that end a piece new lines.
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -117,6 +117,7 @@ def word_index(documents: DataFrame, lang: str, text: str, depth: int, shard: in
                     yield from shards.add(own, [_END])
             for own in list(shards.held):
                 yield shards.row(own)
+            pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
         for own, weight, words, bwt in rows():
             yield pa.RecordBatch.from_arrays(
@@ -128,7 +129,7 @@ def word_index(documents: DataFrame, lang: str, text: str, depth: int, shard: in
     rows = documents.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text")
     )
-    return materialize(rows.mapInArrow(indexed, INDEX))
+    return materialize(rows.mapInArrow(indexed, INDEX), rows_per_file=4)
 
 
 def _set(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
