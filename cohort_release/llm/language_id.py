@@ -22,51 +22,96 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm.tables import read_table
 
-REACH = 7  # bytes in the longest piece used; a piece and its length fit into one 64-bit number
+PARTS = 32  # of each language, when training rows are chosen
 CACHED = 500_000  # words that a worker keeps
 UNKNOWN = "und"
 _letters = regex.compile(r"\p{L}+").findall
 _has_letter = regex.compile(r"\p{L}").search
 
 
-def _codes(words: np.ndarray, length: int) -> np.ndarray:
-    """Pieces of ``length`` bytes that start at each place of each word (one word in a row), as numbers."""
-    wide = words.astype(np.uint64)
-    code = np.full((wide.shape[0], wide.shape[1] - length + 1), length, np.uint64)
-    for i in range(length):
-        code = code << np.uint64(8) | wide[:, i : i + code.shape[1]]
-    return code
+@dataclass
+class Vocabulary:
+    """Pieces as a tree of bytes: ``steps`` (node * 256 + next byte, sorted) lead to ``nodes``, and
+    ``piece`` numbers the piece that ends at a node, or is -1. ``size`` counts the pieces."""
+
+    steps: np.ndarray
+    nodes: np.ndarray
+    piece: np.ndarray
+    size: int
 
 
-def read_vocabulary(path: str) -> np.ndarray:
-    """Sorted codes of the pieces of a rank file; all single bytes are included."""
+def read_vocabulary(path: str) -> Vocabulary:
+    """All pieces of a rank file, and all single bytes."""
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]) for line in file} | {bytes([i]) for i in range(256)}
-    return np.array(sorted(int.from_bytes(bytes([len(x)]) + x, "big") for x in pieces if len(x) <= REACH), np.uint64)
-
-
-def _piece_numbers(words: np.ndarray, vocabulary: np.ndarray) -> list[np.ndarray]:
-    """For each length, the vocabulary number of the piece at each place, or the vocabulary's size for none."""
-    found = []
-    for length in range(1, min(REACH, words.shape[1]) + 1):
-        code = _codes(words, length)
-        at = np.searchsorted(vocabulary, code)
-        found.append(np.where(vocabulary[np.minimum(at, len(vocabulary) - 1)] == code, at, len(vocabulary)))
-    return found
-
-
-def _padded(words: list[bytes]) -> np.ndarray:
-    width = max(map(len, words))
-    return np.frombuffer(b"".join(x.ljust(width, b"\xff") for x in words), np.uint8).reshape(-1, width)
+    steps: dict[int, int] = {}
+    ends = {}
+    for number, piece in enumerate(sorted(pieces - {b""})):
+        node = 0
+        for byte in piece:
+            node = steps.setdefault(node * 256 + byte, len(steps) + 1)
+        ends[node] = number
+    order = np.array(sorted(steps), np.int64)
+    return Vocabulary(order, np.array([steps[x] for x in order.tolist()], np.int64), np.array([ends.get(i, -1) for i in range(len(steps) + 1)]), len(ends))
+
+
+def _groups(words: list[bytes]) -> Iterator[list[int]]:
+    """Places of words of similar length, so that each group fits into one array of bounded size."""
+    order = sorted(range(len(words)), key=lambda i: len(words[i]))
+    start = 0
+    while start < len(order):
+        longest, stop = len(words[order[start]]) + 3, start + 1
+        while stop < len(order) and len(words[order[stop]]) <= longest and (stop - start) * longest < 400_000:
+            stop += 1
+        yield order[start:stop]
+        start = stop
+
+
+def _cuts(words: list[bytes], vocabulary: Vocabulary) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+    """For each end in the words, the pieces that end there: their start, the words (by place) and the piece numbers."""
+    size = np.array([len(x) for x in words])
+    width = int(size.max())
+    table = np.frombuffer(b"".join(x.ljust(width, b"\0") for x in words), np.uint8).reshape(-1, width)
+    start, row = np.nonzero(np.arange(width)[:, None] < size)
+    node, length = np.zeros(len(row), np.int64), 0
+    ending: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(width + 1)]
+    while len(row):  # only places where a longer piece may follow go on
+        step = node * 256 + table[row, start + length]
+        at = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+        length += 1
+        on = vocabulary.steps[at] == step
+        start, row, node = start[on], row[on], vocabulary.nodes[at[on]]
+        piece = vocabulary.piece[node]
+        whole = piece >= 0
+        starts, rows, pieces = start[whole], row[whole], piece[whole]
+        bounds = np.flatnonzero(np.diff(starts, prepend=-1, append=width + 1))
+        for a, b in zip(bounds, bounds[1:]):
+            ending[starts[a] + length].append((int(starts[a]), rows[a:b], pieces[a:b]))
+        more = start + length < size[row]
+        start, row, node = start[more], row[more], node[more]
+    return ending
+
+
+def _forward(cuts: list, count: int, pieces: np.ndarray) -> np.ndarray:
+    """Log probability of the first bytes of each word, summed over all their segmentations: (end, word, language)."""
+    sums = np.zeros((len(cuts), count, pieces.shape[1]))
+    for end in range(1, len(cuts)):
+        total = np.zeros(sums.shape[1:])
+        for start, row, piece in cuts[end]:
+            # Relative to the last place, so that words of any length stay within range.
+            part = pieces[piece]
+            total[row] += part if start == end - 1 else part * np.exp(sums[start, row] - sums[end - 1, row])
+        sums[end] = sums[end - 1] + np.log(np.maximum(total, 1e-300))
+    return sums
 
 
 @dataclass
 class LanguageModel:
-    """``pieces[i, k]``: probability of piece i in language k; the last row is zero.
+    """``pieces[i, k]``: probability of piece i in language k.
     ``known`` keeps log probabilities of words in a worker."""
 
     languages: list[str]
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     pieces: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
@@ -75,32 +120,10 @@ class LanguageModel:
         """Log probability of each word (lower-case letters) in each language."""
         encoded = [b" " + x.encode() for x in words]
         out = np.empty((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(encoded[i]))
-        start = 0
-        while start < len(order):  # words of similar length together, as one array of bounded size
-            longest, stop = len(encoded[order[start]]) + 3, start + 1
-            while stop < len(order) and len(encoded[order[stop]]) <= longest and (stop - start) * longest < 400_000:
-                stop += 1
-            rows = order[start:stop]
-            out[rows] = self._forward([encoded[i] for i in rows])
-            start = stop
-        return out
-
-    def _forward(self, words: list[bytes]) -> np.ndarray:
-        table = _padded(words)
-        size = np.array([len(x) for x in words])
-        numbers = _piece_numbers(table, self.vocabulary)
-        reach = [np.ones((len(words), len(self.languages)))]  # sums for the last places, the newest first
-        scale, out = np.zeros((len(words), 1)), np.empty((len(words), len(self.languages)))
-        for end in range(1, table.shape[1] + 1):
-            total = sum(reach[n] * self.pieces[numbers[n][:, end - n - 1]] for n in range(min(len(reach), REACH)))
-            reach = [total, *reach[: REACH - 1]]
-            done = size == end
-            if done.any():
-                out[done] = np.log(np.maximum(total[done], 1e-300)) + scale[done]
-            if end % 16 == 0:
-                most = np.maximum(np.max(reach, axis=(0, 2))[:, None], 1e-300)
-                reach, scale = [x / most for x in reach], scale + np.log(most)
+        for rows in _groups(encoded):
+            group = [encoded[i] for i in rows]
+            sums = _forward(_cuts(group, self.vocabulary), len(group), self.pieces)
+            out[rows] = sums[[len(x) for x in group], np.arange(len(group))]
         return out
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
@@ -133,36 +156,22 @@ class LanguageModel:
         )
 
 
-def fit_pieces(words: dict[str, int], vocabulary: np.ndarray, rounds: int = 4) -> np.ndarray:
-    """Piece probabilities of one language from counted words, with 0 for "no piece" at the end."""
-    usable = {b" " + w.encode(): n for w, n in words.items() if len(w.encode()) < 40}
-    chance = np.full(len(vocabulary) + 1, 1 / len(vocabulary))
-    chance[-1] = 0
-    if not usable:
-        return chance
-    table, weight = _padded(list(usable)), np.array(list(usable.values()), float)
-    size = np.array([len(x) for x in usable])
-    numbers = _piece_numbers(table, vocabulary)
-    width = table.shape[1]
-    for _ in range(rounds):
-        ahead = np.zeros((width + 1, len(table)))
-        ahead[0] = 1
-        for end in range(1, width + 1):
-            for n in range(min(end, len(numbers))):
-                ahead[end] += ahead[end - n - 1] * chance[numbers[n][:, end - n - 1]]
-        back = np.zeros_like(ahead)
-        back[size, np.arange(len(table))] = 1
-        for start in range(width - 1, -1, -1):
-            for n in range(min(width - start, len(numbers))):
-                back[start] += back[start + n + 1] * chance[numbers[n][:, start]]
-        share = weight / np.maximum(back[0], 1e-300)
-        count = np.zeros(len(chance))
-        for n, found in enumerate(numbers):
-            for start in range(found.shape[1]):
-                own = found[:, start]
-                count += np.bincount(own, share * ahead[start] * chance[own] * back[start + n + 1], len(chance))
-        count[:-1] += 0.01  # pieces never met keep a small chance
-        count[-1] = 0
+def fit_pieces(words: dict[str, int], vocabulary: Vocabulary, rounds: int = 4) -> np.ndarray:
+    """Piece probabilities of one language, fitted to all its counted words."""
+    encoded, weight = [b" " + w.encode() for w in words], np.array(list(words.values()), float)
+    groups = [([len(encoded[i]) for i in rows], weight[rows], _cuts([encoded[i] for i in rows], vocabulary)) for rows in _groups(encoded)]
+    chance = np.full(vocabulary.size, 1 / vocabulary.size)
+    for _ in range(rounds if groups else 0):
+        count = np.full(vocabulary.size, 0.01)  # pieces never met keep a small chance
+        for size, times, cuts in groups:
+            sums = _forward(cuts, len(size), chance[:, None])[:, :, 0]
+            cut = np.zeros_like(sums)  # how often a segmentation of the word has a cut at this place
+            cut[size, np.arange(len(size))] = times
+            for end in range(len(cuts) - 1, 0, -1):
+                for start, row, piece in cuts[end]:
+                    used = cut[end, row] * chance[piece] * np.exp(sums[start, row] - sums[end, row])
+                    cut[start, row] += used
+                    np.add.at(count, piece, used)
         chance = count / count.sum()
     return chance
 
@@ -177,8 +186,10 @@ def train(
     language don't count. Without any labelled row the model knows no language.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = rows.select("id", "lang", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):  # first within parts, so that no task meets all rows of a common language
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -197,7 +208,7 @@ def train(
     for own, word, n in sample.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n")).toLocalIterator():
         words.setdefault(own, {})[word] = n
     codes, languages = read_vocabulary(vocabulary), sorted(words)
-    pieces = np.stack([fit_pieces(words[x], codes) for x in languages], 1) if languages else np.zeros((len(codes) + 1, 0))
+    pieces = np.stack([fit_pieces(words[x], codes) for x in languages], 1) if languages else np.zeros((codes.size, 0))
     return LanguageModel(languages, codes, pieces)
 
 

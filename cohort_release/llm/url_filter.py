@@ -92,20 +92,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     path of the URL starts with the rule's; the longest rule text wins, and ``verdict``
     is ``otherwise`` where none fits. Null URLs and URLs without ``://`` have an empty host
     and path. Existing columns of these four names are replaced. Only the distinct path
-    lengths of the rules reach the driver; the longest path bounds their number.
+    lengths and label counts of the rules reach the driver; the longest rule bounds their number.
     """
     rules = rules.select(
         F.concat("host", "path").alias("listed"), F.length("host").alias("host_length"),
-        F.length("path").alias("path_length"), F.col("verdict").alias("rule_verdict"),
+        F.length("path").alias("path_length"), F.size(F.split("host", "[.]")).alias("labels"), F.col("verdict").alias("rule_verdict"),
     )
     count = rules.count()
     blocks = max(1, -(-count // TEXTS_PER_BLOCK))
-    lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect() if r[0] is not None)
+    lengths, depths = (
+        sorted(r[0] for r in rules.where("listed is not null").select(c).distinct().collect()) for c in ("path_length", "labels")
+    )
     parts = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     parts = parts.withColumn("_head", F.substring("path", 1, max(lengths, default=0)))
 
     heads = parts.select("host", "_head").distinct()
-    domains = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, 1000000), '.'))")
+    # A rule of n labels can only fit the last n labels of a host, so long hosts have no more candidates than short ones.
+    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in depths] or [F.lit(None).cast("string")]))
     prefixes = F.array(*[F.when(F.length("_head") >= n, F.substring("_head", 1, n)) for n in lengths] or [F.lit(None).cast("string")])
     candidates = (
         heads.withColumn("_domain", F.explode(domains))
