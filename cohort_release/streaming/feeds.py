@@ -42,15 +42,31 @@ ACTIVITY_LOG_SCHEMA = T.StructType(
 WATERMARK_DELAY = "2 days"
 
 
+# What ``stream_late_event_report`` and ``stream_daily_counts_watermarked`` append.
+LATE_EVENTS_SCHEMA = (
+    "organization_id string, professional_id string, professional_cohort string, ts timestamp_ntz, event_type string, "
+    "received_at timestamp_ntz, lateness_seconds bigint"
+)
+DAILY_COUNTS_SCHEMA = "event_date date, organization_id string, events bigint"
+
+
 def event_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                 files_per_trigger: int = 16) -> DataFrame:
-    """Arriving event rows: Parquet files landing in ``folder`` (matching ``file_pattern``)."""
-    return (
-        spark.readStream.schema(ACTIVITY_LOG_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+                 files_per_trigger: int | None = 16) -> DataFrame:
+    """Arriving event rows: Parquet files landing in ``folder`` (matching ``file_pattern``).
+
+    A micro-batch takes up to ``files_per_trigger`` files, or all that have landed if that is None.
+    """
+    reader = spark.readStream.schema(ACTIVITY_LOG_SCHEMA).option("pathGlobFilter", file_pattern)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 16) -> DataFrame:
+    """The rows of an event table at ``path``, be it a single Parquet file or a folder of them."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    # Spark streams from folders only, but a pattern may also stand for a file.
+    return event_stream(spark, f"{parent}/{{{name}}}", "*", files_per_trigger)
 
 
 def checked_stream(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from cohort_release import jobs
 from cohort_release.runtime import new_work_dir
 from cohort_release.streaming import feeds
 
@@ -109,3 +110,28 @@ def test_compacted_change_log_reads_the_same(spark, tmp_path):
     assert len(table._folders()) == 2
     got = {(r["professional_id"], r["history_length"]) for r in table.latest(feeds.UNIT_HISTORY_SCHEMA).collect()}
     assert got == {("p1", 2), ("p2", 1)}
+
+
+# Made-up events, each arriving at the end of March 2024; the first two are late.
+LOG = [("o1", "p1", "2020-01-01", "2024-01-01T10:00:00", "x"), ("o1", "p2", "2020-01-01", "2024-01-20T10:00:00", "x"),
+       ("o2", "p1", "2020-01-01", "2024-03-30T23:00:00", "x")]
+
+
+def stored_log(spark, folder, rows, files):
+    """The rows as an event log of one file each, in a folder named like the table."""
+    log = spark.createDataFrame([(*r, None, "f") for r in rows], COLUMNS)
+    log = log.withColumn("received_at", F.lit("2024-03-31 00:00:00").cast("timestamp_ntz"))
+    log.repartitionByRange(files, F.desc("ts")).write.parquet(f"{folder}/activity_log.parquet")
+    return str(folder)
+
+
+def test_late_events_of_a_log_in_several_files(spark, tmp_path):
+    folder = stored_log(spark, tmp_path, LOG, 3)
+    got = {(r["professional_id"], r["lateness_seconds"]) for r in jobs.stream_late_event_report(spark, folder).collect()}
+    assert got == {("p1", 7740000), ("p2", 6098400)}
+    assert jobs.stream_event_feed(spark, folder).count() == 3
+
+
+def test_late_event_report_without_late_events(spark, tmp_path):
+    report = jobs.stream_late_event_report(spark, stored_log(spark, tmp_path, LOG[2:], 1))
+    assert report.count() == 0 and report.columns[-1] == "lateness_seconds"
