@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohort_release import jobs
@@ -135,3 +136,11 @@ def test_late_events_of_a_log_in_several_files(spark, tmp_path):
 def test_late_event_report_without_late_events(spark, tmp_path):
     report = jobs.stream_late_event_report(spark, stored_log(spark, tmp_path, LOG[2:], 1))
     assert report.count() == 0 and report.columns[-1] == "lateness_seconds"
+
+
+@pytest.mark.parametrize("files", [1, 3, 20])
+def test_daily_counts_of_a_log_in_several_files(spark, tmp_path, files):
+    rows = [(o, p, c, f"2024-03-{day:02d}T10:00:00", e) for day in range(1, 29) for o, p, c, _, e in LOG[:1]]
+    got = {(str(r["event_date"]), r["events"]) for r in jobs.stream_daily_counts_watermarked(spark, stored_log(spark, tmp_path, rows, files)).collect()}
+    # Later days are still open: the watermark lies two days behind March 28.
+    assert got == {(f"2024-03-{day:02d}", 1) for day in range(1, 26)}
