@@ -1,8 +1,8 @@
 """Cheap estimates for planning: sketches instead of exact distinct counts and sorts.
 
-``percentile_approx`` (a mergeable quantile summary) and
-``approx_count_distinct`` (HyperLogLog++) aggregate partially in every task
-and merge small sketches, so their cost does not depend on group sizes.
+``percentile_approx`` (a mergeable quantile summary) and ``hll_sketch_agg``
+(HyperLogLog) aggregate partially in every task and merge small sketches, so
+their cost does not depend on group sizes.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from cohort_release.schema import ORGANIZATION, REPORT_PERCENTILES, STRATUM_KEYS
 # Quantile summary accuracy: rank error at most 1 / accuracy of the units (0.1%).
 PERCENTILE_ACCURACY = 1000
 
-# HyperLogLog++ relative standard deviation; 1% keeps 99% of strata well within 5%.
-DISTINCT_RSD = 0.01
+# Binary logarithm of a full sketch's registers. Its relative standard deviation is below 1%,
+# which keeps 99% of strata well within 5%.
+DISTINCT_LG_REGISTERS = 14
 
 
 def approx_history_percentiles(valid: DataFrame, levels=REPORT_PERCENTILES) -> DataFrame:
@@ -36,10 +37,13 @@ def approx_history_percentiles(valid: DataFrame, levels=REPORT_PERCENTILES) -> D
 
 
 def approx_distinct_subjects_per_stratum(valid: DataFrame) -> DataFrame:
-    """Estimated distinct subjects per stratum (HyperLogLog++)."""
-    return valid.groupBy(*STRATUM_KEYS).agg(
-        F.approx_count_distinct(SUBJECT, DISTINCT_RSD).cast("double").alias("subjects_estimate")
-    )
+    """Estimated distinct subjects per stratum (HyperLogLog).
+
+    Sketches hold a short list of hashes until a stratum has many subjects, so the many
+    small strata of a large log take little memory.
+    """
+    sketch = F.hll_sketch_agg(SUBJECT, DISTINCT_LG_REGISTERS)
+    return valid.groupBy(*STRATUM_KEYS).agg(F.hll_sketch_estimate(sketch).cast("double").alias("subjects_estimate"))
 
 
 def approx_top_organizations(valid: DataFrame, min_share: float = 0.01) -> DataFrame:

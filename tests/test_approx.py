@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohort_release import jobs
-from cohort_release.operators import selection, strata, validation
+from cohort_release.operators import approx, selection, strata, validation
 from cohort_release.sources import tables
 from tests.conftest import data_root
 
@@ -40,6 +40,14 @@ def test_distinct_subjects_within_five_percent(spark, folder):
     assert close >= 0.99 * len(exact)
 
 
+def test_strata_of_a_thousand_subjects_are_counted_almost_exactly(spark):
+    events = spark.range(30_000).select(
+        (F.col("id") % 30).cast("string").alias("organization_id"), F.lit("2020-01-01").alias("professional_cohort"),
+        F.col("id").cast("string").alias("professional_id"))
+    estimates = [r["subjects_estimate"] for r in approx.approx_distinct_subjects_per_stratum(events).collect()]
+    assert len(estimates) == 30 and all(abs(n - 1000) <= 1 for n in estimates)
+
+
 def test_top_organizations_meet_the_thresholds(spark, folder):
     valid = validation.valid_events(tables.activity_log(spark, folder))
     counts = {r[0]: r[1] for r in valid.groupBy("organization_id").count().collect()}
