@@ -6,9 +6,10 @@ finding them, so they stay in restricted storage.
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_release.functions.joins import join_small
@@ -18,6 +19,7 @@ from cohort_release.runtime import materialize
 from cohort_release.schema import EVENT_COLUMNS, KIND_ORGANIZATION, KIND_PROFESSIONAL, ORGANIZATION, SUBJECT
 
 PRECISIONS = ("second", "hour", "day", "month")
+WITHIN_DAY = ("second", "hour", "day")
 PATTERN = ("precision", "professional_cohort", "event_type", "moment")
 
 
@@ -27,25 +29,41 @@ def _at_each_precision(rows: DataFrame, precisions: tuple[str, ...] = PRECISIONS
     return rows.select("*", F.inline(F.array(*moments)))
 
 
+def _shared_patterns(everyone: DataFrame, people: int, precisions: tuple[str, ...]) -> DataFrame:
+    """The patterns that events of at least ``people`` subjects have, at each precision.
+
+    Events are shuffled once, by cohort, type and day, which serves each precision up to
+    a day. For months and years, ``people`` subjects of each day are
+    enough: if a day has more, its month is shared anyway.
+    """
+    keys = ["professional_cohort", "event_type"]
+    known = everyone.where(F.col(SUBJECT).isNotNull()).select(SUBJECT, *keys, "ts")
+    daily = known.repartition(*keys, F.to_date("ts")).withColumn("day", F.to_date("ts"))
+    fine = [
+        _at_each_precision(daily, (p,)).groupBy("day", *PATTERN).agg(F.count_distinct(SUBJECT).alias("people")).select(*PATTERN, "people")
+        for p in precisions if p in WITHIN_DAY
+    ]
+    first = Window.partitionBy(*keys, "day").orderBy(SUBJECT)
+    some = daily.select(SUBJECT, *keys, "day").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= people)
+    longer = tuple(p for p in precisions if p not in WITHIN_DAY)
+    coarse = _at_each_precision(some.withColumn("ts", F.col("day").cast("timestamp_ntz")), longer).groupBy(*PATTERN).agg(F.count_distinct(SUBJECT).alias("people"))
+    return reduce(DataFrame.union, fine, coarse).where(F.col("people") >= people).select(*PATTERN)
+
+
 def reidentification_risk(releases: DataFrame, valid: DataFrame) -> DataFrame:
     """Per wave and time precision: published subjects, and how many of them one known event singles out.
 
     A published row singles its subject out when at most one subject of the log has an event
     of its cohort, type and time, the time cut down to the precision. Rows whose time cannot
-    be read or whose type is missing single nobody out. A pattern belongs to one subject
-    when its smallest and largest subject id agree, so the log is reduced to one row for each
-    second first and no ids are gathered.
+    be read or whose type is missing single nobody out.
     """
-    ids = (F.min("low").alias("low"), F.max("high").alias("high"))
-    seconds = valid.withColumns({"low": F.col(SUBJECT), "high": F.col(SUBJECT)}).groupBy("professional_cohort", "event_type", "ts").agg(*ids)
-    known = _at_each_precision(seconds).groupBy(*PATTERN).agg(*ids)
     text = F.when(F.substring("ts", 11, 1) == " ", F.overlay("ts", F.lit("T"), 11))
     published = _at_each_precision(
         releases.select("wave_id", SUBJECT, "professional_cohort", "event_type", parse_event_time(text).alias("ts")).distinct()
     )
-    readable = F.col("moment").isNotNull() & F.col("event_type").isNotNull()
-    alone = readable & (F.col("low").isNull() | (F.col("low") == F.col("high")))
-    subjects = published.join(known, list(PATTERN), "left").groupBy("wave_id", "precision", SUBJECT).agg(F.max(alone).alias("alone"))
+    shared = _shared_patterns(valid, 2, PRECISIONS).withColumn("shared", F.lit(True))
+    alone = F.col("moment").isNotNull() & F.col("event_type").isNotNull() & F.col("shared").isNull()
+    subjects = published.join(shared, list(PATTERN), "left").groupBy("wave_id", "precision", SUBJECT).agg(F.max(alone).alias("alone"))
     return (
         subjects.groupBy("wave_id", "precision")
         .agg(F.count(SUBJECT).alias("subjects"), F.count_if("alone").alias("singled_out"))
@@ -58,16 +76,11 @@ def with_shared_times(rows: DataFrame, everyone: DataFrame, people: int) -> Data
 
     At that precision (second, hour, day, month or year) at least ``people`` subjects of
     ``everyone`` have an event of the same cohort, type and time. Rows without such a
-    precision are left out. Only patterns that occur in ``rows`` are counted, and their
-    subjects are counted by Spark's distinct aggregation, never gathered.
+    precision are left out.
     """
     keys = ["professional_cohort", "event_type", "ts"]
-    wanted = materialize(_at_each_precision(rows.select(*keys).distinct(), tuple(TIME_PRECISIONS)))
-    met = _at_each_precision(everyone.select(SUBJECT, *keys), tuple(TIME_PRECISIONS)).drop("ts")
-    shared = (
-        join_small(met, wanted.select(*PATTERN).distinct(), list(PATTERN), "left_semi")
-        .groupBy(*PATTERN).agg(F.count_distinct(SUBJECT).alias("people")).where(F.col("people") >= people)
-    )
+    wanted = _at_each_precision(rows.select(*keys).distinct(), tuple(TIME_PRECISIONS))
+    shared = _shared_patterns(everyone, people, tuple(TIME_PRECISIONS))
     fineness = F.array_position(F.array(*map(F.lit, TIME_PRECISIONS)), F.col("precision"))
     finest = wanted.join(shared, list(PATTERN)).groupBy(*keys).agg(F.min_by(F.struct("precision", "moment"), fineness).alias("_shown"))
     columns = [F.col("_shown.moment").alias("ts") if c == "ts" else F.col(c) for c in rows.columns]

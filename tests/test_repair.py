@@ -137,6 +137,16 @@ def test_times_are_cut_down_until_enough_people_share_them(spark):
         assert sorted((r.professional_id, r.precision, str(r.ts)) for r in found) == sorted(expected)
 
 
+def test_people_within_a_day_are_counted_in_one_shuffle(spark):
+    events = spark.createDataFrame([("o", "p", "c", "2022-01-01 10:00:00", "x")], EVENTS).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    plan = disclosure._shared_patterns(events, 2, disclosure.PRECISIONS)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for precision in disclosure.WITHIN_DAY:
+        at = next(n for n, line in enumerate(plan) if "Generate" in line and f"precision, {precision}" in line)
+        above = [plan[n] for n in range(at) if depth[n] < min(depth[n + 1 : at + 1])]
+        assert above and not any("Exchange" in line for line in above)
+
+
 def test_times_that_a_time_zone_skips_are_published_as_they_are(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
