@@ -42,7 +42,8 @@ def approx_distinct_subjects_per_stratum(valid: DataFrame) -> DataFrame:
     Sketches hold a short list of hashes until a stratum has many subjects, so the many
     small strata of a large log take little memory.
     """
-    sketch = F.hll_sketch_agg(SUBJECT, DISTINCT_LG_REGISTERS)
+    # Sketches leave out empty texts, but an empty id is an id.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), SUBJECT), DISTINCT_LG_REGISTERS)
     return valid.groupBy(*STRATUM_KEYS).agg(F.hll_sketch_estimate(sketch).cast("double").alias("subjects_estimate"))
 
 

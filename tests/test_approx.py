@@ -48,6 +48,12 @@ def test_strata_of_a_thousand_subjects_are_counted_almost_exactly(spark):
     assert len(estimates) == 30 and all(abs(n - 1000) <= 1 for n in estimates)
 
 
+def test_an_empty_id_is_a_subject(spark):
+    rows = [("o", "c", ""), ("o", "c", "p"), ("o", "d", "")]
+    events = spark.createDataFrame(rows, "organization_id string, professional_cohort string, professional_id string")
+    assert {r[1]: r[2] for r in approx.approx_distinct_subjects_per_stratum(events).collect()} == {"c": 2, "d": 1}
+
+
 def test_top_organizations_meet_the_thresholds(spark, folder):
     valid = validation.valid_events(tables.activity_log(spark, folder))
     counts = {r[0]: r[1] for r in valid.groupBy("organization_id").count().collect()}
