@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from cohort_release.functions.draw import draw_key
 from cohort_release.functions.joins import join_small
 from cohort_release.functions.sequencing import sequence_within
-from cohort_release.operators import selection, strata, validation
+from cohort_release.operators import selection, strata
 from cohort_release.operators.validation import VALID_EVENTS_SQL
-from cohort_release.plans.waves import ReleaseCheckError, WaveOutcome, run_wave
-from cohort_release.runtime import materialize
+from cohort_release.plans.waves import ReleaseCheckError, WaveOutcome, check_log, run_wave
+from cohort_release.runtime import materialize, scratch_space
 from cohort_release.schema import STRATUM_KEYS, SUBJECT, UNIT_KEYS
 from cohort_release.sources.store import ReleaseStore
 from cohort_release.sources.tables import WaveRequest, WaveRequestError
@@ -199,20 +199,21 @@ def release_wave_series(
     write nothing and the series goes on; committed waves are not redrawn when
     the series is run again after a stop."""
     outcomes = []
-    report = None
-    for request in sorted(requests, key=lambda r: r.wave_id):
-        if store.is_committed(request.wave_id):
-            outcomes.append(_committed_outcome(store, request.wave_id))
-            continue
-        try:
-            if report is None and request.problem is None:
-                # Every wave of the series reads the same log: validate it once.
-                report = materialize(validation.validation_report(raw_events))
-            outcomes.append(run_wave(raw_events, exclusion_requests, request, store, base_mappings, report))
-        except WaveRequestError as err:
-            outcomes.append(WaveOutcome(request.wave_id, "rejected", detail=str(err)))
-        except (ReleaseCheckError, strata.AllocationError) as err:
-            outcomes.append(WaveOutcome(request.wave_id, "failed", detail=str(err)))
+    checked = None
+    with scratch_space(raw_events.sparkSession, "series"):
+        for request in sorted(requests, key=lambda r: r.wave_id):
+            if store.is_committed(request.wave_id):
+                outcomes.append(_committed_outcome(store, request.wave_id))
+                continue
+            try:
+                if checked is None and request.problem is None:
+                    # Every wave of the series reads the same log: validate it once.
+                    checked = check_log(raw_events)
+                outcomes.append(run_wave(raw_events, exclusion_requests, request, store, base_mappings, checked))
+            except WaveRequestError as err:
+                outcomes.append(WaveOutcome(request.wave_id, "rejected", detail=str(err)))
+            except (ReleaseCheckError, strata.AllocationError) as err:
+                outcomes.append(WaveOutcome(request.wave_id, "failed", detail=str(err)))
     return outcomes
 
 

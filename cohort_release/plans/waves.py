@@ -59,6 +59,25 @@ class WaveOutcome:
     counts: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class CheckedLog:
+    """What every wave of one log needs, computed once: the per-column validation report, the
+    valid events with ``ts`` parsed, and the distinct raw ids (``value``)."""
+
+    report: DataFrame
+    valid: DataFrame
+    raw_ids: DataFrame
+
+
+def check_log(raw_events: DataFrame) -> CheckedLog:
+    """Validate and store a log for several waves."""
+    return CheckedLog(
+        materialize(validation.validation_report(raw_events)),
+        materialize(validation.valid_events(raw_events)),
+        materialize(pseudonyms.raw_id_values(raw_events).distinct()),
+    )
+
+
 def _count(df: DataFrame) -> int:
     return int(df.count())
 
@@ -69,7 +88,7 @@ def run_wave(
     request: WaveRequest,
     store: ReleaseStore,
     base_mappings: DataFrame | None,
-    validation_report: DataFrame | None = None,
+    checked: CheckedLog | None = None,
     grain: Callable[[Column], Column] = monthly,
     extra_columns: tuple[str, ...] = (),
     least_people: int = 0,
@@ -80,8 +99,8 @@ def run_wave(
     existed (``None`` for a first wave); mappings of waves committed in the
     store are added to it. Intermediate tables live in a scratch folder that is
     removed when the wave ends; everything published or remembered is in the store.
-    ``validation_report`` may hand over the log's per-column report when several
-    waves share one log, so the log is validated once. ``grain`` turns each valid cohort
+    ``checked`` may hand over what ``check_log`` made of ``raw_events`` when several waves
+    share one log, so the log is validated once; it has no ``extra_columns``. ``grain`` turns each valid cohort
     into the text that units, strata and the release see; the audit row keeps its name.
 
     ``extra_columns`` are text columns of the log that are published unchanged beside the
@@ -91,7 +110,7 @@ def run_wave(
     """
     request.require_runnable()
     with scratch_space(raw_events.sparkSession, f"wave-{request.wave_id}"):
-        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, validation_report, grain,
+        return _run_wave(raw_events, exclusion_requests, request, store, base_mappings, checked, grain,
                          extra_columns, least_people)
 
 
@@ -101,7 +120,7 @@ def _run_wave(
     request: WaveRequest,
     store: ReleaseStore,
     base_mappings: DataFrame | None,
-    report: DataFrame | None,
+    checked: CheckedLog | None,
     grain: Callable[[Column], Column],
     extra_columns: tuple[str, ...],
     least_people: int,
@@ -113,13 +132,16 @@ def _run_wave(
     n = request.number_of_samples
 
     # 1. validation counts per column, kept with the wave.
-    if report is None:
-        report = materialize(validation.validation_report(raw_events))
+    report = checked.report if checked else materialize(validation.validation_report(raw_events))
 
     # 2. eligibility.
     mappings = store.mappings(base_mappings)
     excluded = materialize(selection.wave_exclusions(exclusion_requests, wave_id))
-    period = selection.period_events(raw_events, request.after, request.until, extra_columns).withColumn(COHORT, grain(F.col(COHORT)))
+    if checked and not extra_columns:
+        period = selection.in_period(checked.valid, request.after, request.until)
+    else:
+        period = selection.period_events(raw_events, request.after, request.until, extra_columns)
+    period = period.withColumn(COHORT, grain(F.col(COHORT)))
     kept = selection.exclude_subjects(period, excluded)
     eligible = kept
     if mappings is not None:
@@ -161,9 +183,8 @@ def _run_wave(
     existing_pseudonyms = existing[0] if existing else selected.sparkSession.createDataFrame([], "pseudonym string")
     for extra in existing[1:]:
         existing_pseudonyms = existing_pseudonyms.unionByName(extra)
-    fresh = materialize(
-        pseudonyms.generate_pseudonyms(needed, existing_pseudonyms, pseudonyms.raw_id_values(raw_events))
-    )
+    raw_ids = checked.raw_ids if checked else pseudonyms.raw_id_values(raw_events)
+    fresh = materialize(pseudonyms.generate_pseudonyms(needed, existing_pseudonyms, raw_ids))
     in_force = fresh.select(
         F.lit(wave_id).cast("long").alias("wave_id"), "kind", "original_id", "pseudonym",
         F.lit(datetime.now()).cast("timestamp_ntz").alias("created_at"),

@@ -87,6 +87,19 @@ def test_series_goes_on_past_waves_that_publish_nothing(spark, log, monkeypatch)
     assert drawn.count() == drawn.select("professional_id").distinct().count() == 20
 
 
+def test_waves_of_a_series_share_one_validated_log(spark, log, monkeypatch):
+    def validate_again(*args):
+        raise AssertionError("the log was validated again")
+
+    monkeypatch.setattr(selection, "period_events", validate_again)
+    store = ReleaseStore(spark, new_work_dir(spark, "t-shared-log"))
+    requests = [WaveRequest(w, 5, date(2022, 1, 1), date(2023, 1, 4), draw_seed=w) for w in (1, 2)]
+    outcomes = series.release_wave_series(log, spark.createDataFrame([], EXCLUSIONS), requests, store, None)
+    assert [(o.outcome, o.drawn_units) for o in outcomes] == [("released", 5)] * 2
+    # The end of the period is midnight at the start of its last day.
+    assert store.release(1).union(store.release(2)).agg(F.max("ts")).first()[0] <= datetime(2023, 1, 4)
+
+
 def test_yearly_grain_reaches_strata_and_release(spark, log):
     store = ReleaseStore(spark, new_work_dir(spark, "t-yearly"))
     outcome = run_wave(log, spark.createDataFrame([], EXCLUSIONS), WaveRequest(1, 100, date(2022, 1, 1), date(2024, 1, 1), draw_seed=1),
