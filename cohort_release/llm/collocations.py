@@ -7,8 +7,9 @@ a time: an interval of d words is one of d - 1 words with a word in front (a ste
 transform), whose first d - 1 words are an interval too. Counts are summed across shards
 after each step, and only phrases that are frequent everywhere taken together are extended.
 
-What is frequent comes back to the shards as a bit map of fixed size. A bit that two phrases
-share only lets a rare phrase be counted once more; the sums decide.
+These sums run on hashes of the phrases. What may be frequent comes back to the shards as a
+bit map of fixed size. In the end the phrases on the maps are counted by their words. A bit that
+two phrases share only lets a rare phrase be counted once more; the last sums decide.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from cohort_release.runtime import materialize, scratch_space
 SHARD_WORDS = 1 << 18  # words of a shard; a worker holds twice as many
 SLICE = 1 << 20  # bytes of a text that are split at once
 MAP_BITS = 1 << 24
+HELD = 1 << 21  # phrases whose counts a worker holds before it passes them on
 
 # Upper-case letters become lower-case, tabs blanks, and all characters that end a piece new lines.
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -137,56 +139,105 @@ def _set(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
 
-def _intervals(lang: str, words: pa.Array, bwt: np.ndarray, maps: Sequence[np.ndarray], depth: int) -> pa.Table:
-    """The phrases of ``depth`` words in a shard with their counts; ``maps`` tells which shorter ones are frequent."""
+def _intervals(lang: str, words: pa.Array, bwt: np.ndarray, maps: Sequence[np.ndarray], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For phrases of 1 to ``depth`` words: their marks and counts in a shard, and the numbers of their words.
+
+    ``maps`` tells which phrases may be frequent, for as many lengths as it has; others are left out.
+    """
     size = np.bincount(bwt, minlength=len(words))
     first = np.repeat(np.arange(len(words)), size)  # first word of each place in the order of the index
     after = np.argsort(bwt, kind="stable")  # the place where the rest of its text begins
     own = np.array([xxhash.xxh64_intdigest(f"{lang}\n{w}") for w in words.to_pylist()], np.uint64)
     mark, interval, alive = own[first], first, first > 0
-    for known in range(1, depth):
-        alive = alive & _set(maps[known - 1], mark)
-        alive = alive & alive[after]
-        rest = interval[after]
-        interval = np.cumsum(np.append(False, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
-        mark = own[first] + mark[after] * np.uint64(0x9E3779B97F4A7C15)
-    start = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-    count = np.diff(np.append(start, len(interval)))
-    start, count = start[alive[start]], count[alive[start]]
-    parts, place = [], start
-    for _ in range(depth):
-        parts.append(words.take(pa.array(first[place])))
-        place = after[place]
-    phrase = pc.binary_join_element_wise(*parts, " ") if depth > 1 else parts[0]
-    return pa.table({"phrase": phrase, "mark": pa.array(mark[start].view(np.int64)), "n": pa.array(count, pa.int64())})
-
-
-def _frequent(index: DataFrame, maps: Sequence[np.ndarray], depth: int, least: int) -> DataFrame:
-    """Phrases of ``depth`` words that occur ``least`` times in all shards together."""
+    for known in range(1, depth + 1):
+        if known > 1:
+            alive = alive & alive[after]
+            rest = interval[after]
+            interval = np.cumsum(np.append(False, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
+            mark = own[first] + mark[after] * np.uint64(0x9E3779B97F4A7C15)
+        if known <= len(maps):
+            alive = alive & _set(maps[known - 1], mark)
+        start = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
+        count = np.diff(np.append(start, len(interval)))
+        start, count = start[alive[start]], count[alive[start]]
+        numbers, place = [], start
+        for _ in range(known):
+            numbers.append(first[place])
+            place = after[place]
+        yield mark[start], count, numbers
+
+
+def _summed(key: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, with the sums of their counts."""
+    order = np.argsort(key)
+    key = key[order]
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
+    return key[start], np.add.reduceat(count[order], start) if len(key) else count
+
+
+def _possible(index: DataFrame, maps: Sequence[np.ndarray], depth: int, least: int) -> np.ndarray:
+    """A bit map of the phrases of ``depth`` words that can occur ``least`` times in all shards together.
+
+    Phrases are counted under 36 bits of their marks, as numbers take far less room in a
+    shuffle than words. Phrases that share these bits are counted as one, so none is missed.
+    """
     shared = index.sparkSession.sparkContext.broadcast(list(maps))  # a few maps of fixed size
 
+    def packed(marks: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        mark = np.concatenate(marks)
+        # The place in the map comes first: its upper 12 bits are the part, the other 24 bits the code.
+        key, count = _summed((mark % np.uint64(MAP_BITS)) << np.uint64(12) | (mark >> np.uint64(24)) & np.uint64(0xFFF), np.concatenate(counts))
+        part = (key >> np.uint64(24)).astype(np.int32)
+        start = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.empty(0, np.int64)
+        ends = pa.array(np.append(start, len(part)), pa.int32())
+        high, low = (key >> np.uint64(16)).astype(np.uint8).view(np.int8), key.astype(np.uint16).view(np.int16)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[start]), *(pa.ListArray.from_arrays(ends, x) for x in (pa.array(high), pa.array(low), pa.array(count, pa.int32())))],
+            ["part", "high", "low", "counts"],
+        )
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, counts = [], []
         for batch in batches:
             for i in range(len(batch)):
-                lang, weight = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                found = _intervals(lang, batch.column(2)[i].values, batch.column(3)[i].values.to_numpy(), shared.value, depth)
-                found = found.set_column(2, "n", pc.multiply(found["n"], weight)).add_column(0, "lang", pa.repeat(lang, len(found)))
-                yield from found.to_batches(max_chunksize=100_000)
+                *_, (mark, count, _) = _intervals(batch.column(0)[i].as_py(), batch.column(2)[i].values, batch.column(3)[i].values.to_numpy(), shared.value, depth)
+                marks.append(mark)
+                counts.append(count * batch.column(1)[i].as_py())
+                if sum(map(len, marks)) >= HELD:
+                    yield packed(marks, counts)
+                    marks, counts = [], []
+        if marks:
+            yield packed(marks, counts)
+
+    def mapped(table: pa.Table) -> pa.Table:
+        high, low, counts = (np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in ("high", "low", "counts"))
+        code, count = _summed(high.view(np.uint8).astype(np.uint32) << 16 | low.view(np.uint16), counts.astype(np.int64))
+        bits = np.zeros(1 << 12, bool)
+        bits[code[count >= least] >> 12] = True
+        return pa.table({"part": table["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    parts = index.mapInArrow(counted, "part int, high array<tinyint>, low array<smallint>, counts array<int>").groupBy("part").applyInArrow(mapped, "part int, bits binary")
+    found = np.zeros((MAP_BITS >> 12, 1 << 9), np.uint8)
+    for part, bits in parts.collect():  # at most MAP_BITS bits
+        found[part] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
 
-    local = index.mapInArrow(counted, "lang string, phrase string, mark long, n long")
-    return materialize(local.groupBy("lang", "phrase", "mark").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
 
+def _spelled(index: DataFrame, maps: Sequence[np.ndarray]) -> DataFrame:
+    """The phrases on the maps with their counts in each shard."""
+    shared = index.sparkSession.sparkContext.broadcast(list(maps))
 
-def _bit_map(frequent: DataFrame) -> np.ndarray:
-    """A map with the bits of all frequent phrases: at most MAP_BITS bits reach the driver."""
-    bit = F.conv(F.hex("mark"), 16, 10).cast("decimal(20,0)") % MAP_BITS + 1
-    rows = frequent.select(bit.cast("long").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
-    found = np.zeros((MAP_BITS >> 15, 1 << 12), np.uint8)
-    for part, bits in rows.collect():
-        found[part - 1] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                lang, weight, words = batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), batch.column(2)[i].values
+                for _, count, numbers in _intervals(lang, words, batch.column(3)[i].values.to_numpy(), shared.value, len(shared.value)):
+                    parts = [words.take(pa.array(x)) for x in numbers]
+                    phrase = pc.binary_join_element_wise(*parts, " ") if len(parts) > 1 else parts[0]
+                    found = pa.table({"lang": pa.repeat(lang, len(phrase)), "phrase": phrase, "n": pa.array(count * weight, pa.int64())})
+                    yield from found.to_batches(max_chunksize=100_000)
+
+    return index.mapInArrow(counted, "lang string, phrase string, n long")
 
 
 def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", longest: int = 5, least: int = 100, top: int = 2000,
@@ -205,15 +256,10 @@ def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", l
     index = word_index(documents, lang, text, longest, shard)
     ends = F.aggregate(F.transform("bwt", lambda x: (x == 0).cast("long")), F.lit(0).cast("long"), lambda a, b: a + b)
     totals = index.groupBy("lang").agg(F.sum(F.col("weight") * (F.size("bwt") - ends)).alias("n"))
-    levels, maps = [], []
+    maps: list[np.ndarray] = []
     for depth in range(1, longest + 1):
-        levels.append(_frequent(index, maps, depth, least))
-        if depth < longest:
-            maps.append(_bit_map(levels[-1]))
-    known = levels[0].select("lang", "phrase", "f")
-    for level in levels[1:]:
-        known = known.unionByName(level.select("lang", "phrase", "f"))
-    known = materialize(known)
+        maps.append(_possible(index, maps, depth, least))
+    known = materialize(_spelled(index, maps).groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
     words = F.split("phrase", " ", -1)
     candidates = known.withColumn("words", words).where(F.size("words") > 1)
     part = lambda start, length: F.array_join(F.slice("words", start, length), " ")

@@ -43,6 +43,16 @@ def test_phrases_match_a_plain_count(spark, shard, longest, top):
     assert sorted(map(tuple, found)) == plain([r[:2] for r in rows], longest, 5, top)
 
 
+def test_only_phrases_that_may_be_frequent_are_spelled_out(spark):
+    texts = [f"of the w{i} v{i}" for i in range(300)]
+    index = collocations.word_index(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), "lang", "text", 3, shard=50)
+    maps = []
+    for depth in (1, 2, 3):
+        maps.append(collocations._possible(index, maps, depth, 100))
+    found = collocations._spelled(index, maps).groupBy("phrase").sum("n").collect()
+    assert sorted(map(tuple, found)) == [("of", 300), ("of the", 300), ("the", 300)]
+
+
 def test_texts_are_split_in_slices_without_losing_words(monkeypatch):
     text = ("word another. " * 50 + "long" * 40 + " end").encode()
     whole = [w for part in collocations._tokens(text) for w in part]
