@@ -34,19 +34,21 @@ def _shared_patterns(everyone: DataFrame, people: int, precisions: tuple[str, ..
 
     Events are shuffled once, by cohort, type and day, which serves each precision up to
     a day. For months and years, ``people`` subjects of each day are
-    enough: if a day has more, its month is shared anyway.
+    enough: if a day has more, its month is shared anyway. Subjects are told apart by a hash
+    of 64 bits, a fraction of an id's size. Should two ever share one, a pattern only
+    seems to have one person less, so nobody is exposed by it.
     """
     keys = ["professional_cohort", "event_type"]
-    known = everyone.where(F.col(SUBJECT).isNotNull()).select(SUBJECT, *keys, "ts")
+    known = everyone.where(F.col(SUBJECT).isNotNull()).select(F.xxhash64(SUBJECT).alias("person"), *keys, "ts")
     daily = known.repartition(*keys, F.to_date("ts")).withColumn("day", F.to_date("ts"))
     fine = [
-        _at_each_precision(daily, (p,)).groupBy("day", *PATTERN).agg(F.count_distinct(SUBJECT).alias("people")).select(*PATTERN, "people")
+        _at_each_precision(daily, (p,)).groupBy("day", *PATTERN).agg(F.count_distinct("person").alias("people")).select(*PATTERN, "people")
         for p in precisions if p in WITHIN_DAY
     ]
-    first = Window.partitionBy(*keys, "day").orderBy(SUBJECT)
-    some = daily.select(SUBJECT, *keys, "day").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= people)
+    first = Window.partitionBy(*keys, "day").orderBy("person")
+    some = daily.select("person", *keys, "day").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= people)
     longer = tuple(p for p in precisions if p not in WITHIN_DAY)
-    coarse = _at_each_precision(some.withColumn("ts", F.col("day").cast("timestamp_ntz")), longer).groupBy(*PATTERN).agg(F.count_distinct(SUBJECT).alias("people"))
+    coarse = _at_each_precision(some.withColumn("ts", F.col("day").cast("timestamp_ntz")), longer).groupBy(*PATTERN).agg(F.count_distinct("person").alias("people"))
     return reduce(DataFrame.union, fine, coarse).where(F.col("people") >= people).select(*PATTERN)
 
 
@@ -80,7 +82,8 @@ def with_shared_times(rows: DataFrame, everyone: DataFrame, people: int) -> Data
     """
     keys = ["professional_cohort", "event_type", "ts"]
     wanted = _at_each_precision(rows.select(*keys).distinct(), tuple(TIME_PRECISIONS))
-    shared = _shared_patterns(everyone, people, tuple(TIME_PRECISIONS))
+    # Stored, as the join's conditions would else reach into each precision and the log would be shuffled once for each.
+    shared = materialize(_shared_patterns(everyone, people, tuple(TIME_PRECISIONS)))
     fineness = F.array_position(F.array(*map(F.lit, TIME_PRECISIONS)), F.col("precision"))
     finest = wanted.join(shared, list(PATTERN)).groupBy(*keys).agg(F.min_by(F.struct("precision", "moment"), fineness).alias("_shown"))
     columns = [F.col("_shown.moment").alias("ts") if c == "ts" else F.col(c) for c in rows.columns]

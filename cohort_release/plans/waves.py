@@ -170,7 +170,9 @@ def _run_wave(
     selected = materialize(selection.select_subject_events(kept, output))
     shown = selected
     if least_people:
-        everyone = validation.valid_events(raw_events).withColumn(COHORT, grain(F.col(COHORT)))
+        everyone = validation.valid_events(raw_events)
+        if grain is not monthly:  # a mere renaming would keep the steps that read the log from sharing one shuffle
+            everyone = everyone.withColumn(COHORT, grain(F.col(COHORT)))
         shown = disclosure.with_shared_times(selected, everyone, least_people)
         extra_columns = (*extra_columns, "precision")
 

@@ -147,6 +147,15 @@ def test_people_within_a_day_are_counted_in_one_shuffle(spark):
         assert above and not any("Exchange" in line for line in above)
 
 
+def test_shared_times_shuffle_the_log_once_and_without_its_ids(spark):
+    events = spark.createDataFrame([("o", "p", "c", "2022-01-01 10:00:00", "x")], EVENTS).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    plan_of = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in plan_of(disclosure.with_shared_times(events, events, 2))
+    patterns = plan_of(disclosure._shared_patterns(events, 2, disclosure.PRECISIONS)).splitlines()
+    shuffled = [patterns[n + 1] for n, line in enumerate(patterns) if "RepartitionByExpression" in line]
+    assert shuffled and all("AS person" in line for line in shuffled)
+
+
 def test_times_that_a_time_zone_skips_are_published_as_they_are(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
