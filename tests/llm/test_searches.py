@@ -70,6 +70,15 @@ def test_graph_search_finds_most_neighbours(spark):
     assert good / total >= 0.9
 
 
+def test_larger_tables_have_larger_homes_not_more(spark):
+    _, vectors = _vectors(spark, 800)
+    for part in (vectors, vectors.where("vec_id < 400")):
+        nodes, _ = neighbour_graph.neighbour_graph(part, keep=5, rounds=0, cell=50, views=1)
+        homes = [r.row >> neighbour_graph.PLACE_BITS for r in nodes.collect() if r.home == r.row >> neighbour_graph.PLACE_BITS]
+        assert len(homes) == nodes.select("row").distinct().count() == part.count()
+        assert len(set(homes)) <= neighbour_graph.HOMES
+
+
 def test_empty_and_single_vectors(spark):
     for n in (0, 1):
         vectors = usable_vectors(spark.createDataFrame([(0, [1.0, 2.0])][:n], "vec_id long, v array<double>"), "vec_id", "v")
