@@ -7,9 +7,10 @@ a time: an interval of d words is one of d - 1 words with a word in front (a ste
 transform), whose first d - 1 words are an interval too. Counts are summed across shards
 after each step, and only phrases that are frequent everywhere taken together are extended.
 
-These sums run on hashes of the phrases. What may be frequent comes back to the shards as a
-bit map of fixed size. In the end the phrases on the maps are counted by their words. A bit that
-two phrases share only lets a rare phrase be counted once more; the last sums decide.
+These sums run on short hashes of the phrases. What may be frequent comes back to the shards as a
+bit map of fixed size. In the end the phrases on the maps are counted by the 64-bit hashes of their
+words. A bit that two phrases share only lets a rare phrase be counted once more; the last sums
+decide. Phrases stay numbers until the best are known, and only these are spelled out.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ SHARD_WORDS = 1 << 18  # words of a shard; a worker holds twice as many
 SLICE = 1 << 20  # bytes of a text that are split at once
 MAP_BITS = 1 << 24
 HELD = 1 << 21  # phrases whose counts a worker holds before it passes them on
+PART_BITS = 11  # counts of a language are summed in so many parts, as a power of two
 
 # Upper-case letters become lower-case, tabs blanks, and all characters that end a piece new lines.
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -139,32 +140,37 @@ def _set(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
 
-def _intervals(lang: str, words: pa.Array, bwt: np.ndarray, maps: Sequence[np.ndarray], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For phrases of 1 to ``depth`` words: their marks and counts in a shard, and the numbers of their words.
+def _places(lang: str, words: pa.Array, bwt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place in the order of an index: the number and hash of its first word, and the place where the rest of its text begins."""
+    first = np.repeat(np.arange(len(words)), np.bincount(bwt, minlength=len(words)))
+    seed = xxhash.xxh64_intdigest(lang, 42)  # as Spark's xxhash64(lang, word)
+    own = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], np.uint64)
+    return first, own[first], np.argsort(bwt, kind="stable")
+
+
+def _mark(word: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The marks of phrases, from the hashes of their first words and the marks of what follows (0: nothing)."""
+    return word + rest * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _intervals(first: np.ndarray, own: np.ndarray, after: np.ndarray, maps: Sequence[np.ndarray], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For phrases of 1 to ``depth`` words: their marks and counts in a shard, and a place where each begins.
 
     ``maps`` tells which phrases may be frequent, for as many lengths as it has; others are left out.
     """
-    size = np.bincount(bwt, minlength=len(words))
-    first = np.repeat(np.arange(len(words)), size)  # first word of each place in the order of the index
-    after = np.argsort(bwt, kind="stable")  # the place where the rest of its text begins
-    own = np.array([xxhash.xxh64_intdigest(f"{lang}\n{w}") for w in words.to_pylist()], np.uint64)
-    mark, interval, alive = own[first], first, first > 0
+    mark, interval, alive = own, first, first > 0
     for known in range(1, depth + 1):
         if known > 1:
             alive = alive & alive[after]
             rest = interval[after]
             interval = np.cumsum(np.append(False, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
-            mark = own[first] + mark[after] * np.uint64(0x9E3779B97F4A7C15)
+            mark = _mark(own, mark[after])
         if known <= len(maps):
             alive = alive & _set(maps[known - 1], mark)
         start = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
         count = np.diff(np.append(start, len(interval)))
         start, count = start[alive[start]], count[alive[start]]
-        numbers, place = [], start
-        for _ in range(known):
-            numbers.append(first[place])
-            place = after[place]
-        yield mark[start], count, numbers
+        yield mark[start], count, start
 
 
 def _summed(key: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +206,8 @@ def _possible(index: DataFrame, maps: Sequence[np.ndarray], depth: int, least: i
         marks, counts = [], []
         for batch in batches:
             for i in range(len(batch)):
-                *_, (mark, count, _) = _intervals(batch.column(0)[i].as_py(), batch.column(2)[i].values, batch.column(3)[i].values.to_numpy(), shared.value, depth)
+                places = _places(batch.column(0)[i].as_py(), batch.column(2)[i].values, batch.column(3)[i].values.to_numpy())
+                *_, (mark, count, _) = _intervals(*places, shared.value, depth)
                 marks.append(mark)
                 counts.append(count * batch.column(1)[i].as_py())
                 if sum(map(len, marks)) >= HELD:
@@ -223,21 +230,89 @@ def _possible(index: DataFrame, maps: Sequence[np.ndarray], depth: int, least: i
     return found.ravel()
 
 
-def _spelled(index: DataFrame, maps: Sequence[np.ndarray]) -> DataFrame:
-    """The phrases on the maps with their counts in each shard."""
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The marks of the different phrases in order, the sums of their counts and the hashes of their words."""
+    count, words = (np.concatenate(x) for x in zip(*held))
+    mark = np.zeros(len(words), np.uint64)
+    for word in words.T[::-1]:
+        mark = _mark(word, mark)
+    order = np.argsort(mark)
+    mark = mark[order]
+    start = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])) if len(mark) else np.empty(0, np.int64)
+    return mark[start], np.add.reduceat(count[order], start) if len(mark) else count, words[order[start]]
+
+
+def _counted(index: DataFrame, maps: Sequence[np.ndarray], depth: int) -> DataFrame:
+    """Counts of the phrases of 1 to ``depth`` words that may be frequent, with the hashes of their words.
+
+    A task adds up the counts of all its shards before it passes them on, as most frequent
+    phrases stand in most shards. A row holds many phrases, each with ``depth`` hashes (0: no word).
+    """
     shared = index.sparkSession.sparkContext.broadcast(list(maps))
 
+    def packed(lang: str, mark: np.ndarray, count: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+        part = (mark >> np.uint64(64 - PART_BITS)).astype(np.int32)
+        start = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.empty(0, np.int64)
+        ends = np.append(start, len(part)).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(start)), pa.array(part[start]), pa.ListArray.from_arrays(pa.array(ends), pa.array(count, pa.int64())),
+             pa.ListArray.from_arrays(pa.array(ends * np.int32(depth)), pa.array(words.ravel().view(np.int64)))],
+            ["lang", "part", "counts", "words"],
+        )
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str, list] = defaultdict(list)
+        size = 0
         for batch in batches:
             for i in range(len(batch)):
-                lang, weight, words = batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), batch.column(2)[i].values
-                for _, count, numbers in _intervals(lang, words, batch.column(3)[i].values.to_numpy(), shared.value, len(shared.value)):
-                    parts = [words.take(pa.array(x)) for x in numbers]
-                    phrase = pc.binary_join_element_wise(*parts, " ") if len(parts) > 1 else parts[0]
-                    found = pa.table({"lang": pa.repeat(lang, len(phrase)), "phrase": phrase, "n": pa.array(count * weight, pa.int64())})
-                    yield from found.to_batches(max_chunksize=100_000)
-
-    return index.mapInArrow(counted, "lang string, phrase string, n long")
+                lang, weight = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+                first, own, after = _places(lang, batch.column(2)[i].values, batch.column(3)[i].values.to_numpy())
+                for known, (_, count, place) in enumerate(_intervals(first, own, after, shared.value, depth), 1):
+                    words = np.zeros((len(place), depth), np.uint64)
+                    for k in range(known):
+                        words[:, k] = own[place]
+                        place = after[place]
+                    held[lang].append((count * weight, words))
+                    size += len(words)
+                if size >= HELD // 4:  # these take more room than marks alone
+                    held.update({key: [_merged(x)[1:]] for key, x in held.items()})
+                    size = sum(len(x[0][0]) for x in held.values())
+                    if size >= HELD // 8:
+                        for key in list(held):
+                            yield packed(key, *_merged(held.pop(key)))
+                        size = 0
+        for key, x in held.items():
+            yield packed(key, *_merged(x))
+
+    return index.mapInArrow(counted, "lang string, part int, counts array<long>, words array<long>")
+
+
+def _frequent(index: DataFrame, maps: Sequence[np.ndarray], depth: int, least: int) -> DataFrame:
+    """The phrases of 1 to ``depth`` words that occur ``least`` times, as hashes of their words, with their counts f."""
+
+    def summed(table: pa.Table) -> pa.Table:
+        counts, words = (np.concatenate([x.flatten().to_numpy() for x in table[c].chunks]) for c in ("counts", "words"))
+        _, count, words = _merged([(counts, words.view(np.uint64).reshape(-1, depth))])
+        count, words = count[count >= least], words[count >= least]
+        ends = np.append(0, np.cumsum((words > 0).sum(axis=1))).astype(np.int32)
+        return pa.table({
+            "lang": pa.repeat(table["lang"][0], len(count)),
+            "words": pa.ListArray.from_arrays(pa.array(ends), pa.array(words[words > 0].view(np.int64))), "f": pa.array(count, pa.int64()),
+        })
+
+    return _counted(index, maps, depth).groupBy("lang", "part").applyInArrow(summed, "lang string, words array<long>, f long")
+
+
+def _spelled(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Add ``phrase``, the text of the hashes in ``words``."""
+    used = phrases.select("lang", F.explode("words").alias("word")).distinct()
+    texts = index.select("lang", F.explode("words").alias("text")).withColumn("word", F.xxhash64("lang", "text")).join(used, ["lang", "word"]).distinct()
+    spelled = (
+        phrases.select("lang", "words", F.posexplode("words").alias("at", "word")).join(texts, ["lang", "word"])
+        .groupBy("lang", "words").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("texts"))
+        .select("lang", "words", F.array_join("texts.text", " ").alias("phrase"))
+    )
+    return phrases.join(spelled, ["lang", "words"])
 
 
 def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", longest: int = 5, least: int = 100, top: int = 2000,
@@ -257,31 +332,33 @@ def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", l
     ends = F.aggregate(F.transform("bwt", lambda x: (x == 0).cast("long")), F.lit(0).cast("long"), lambda a, b: a + b)
     totals = index.groupBy("lang").agg(F.sum(F.col("weight") * (F.size("bwt") - ends)).alias("n"))
     maps: list[np.ndarray] = []
-    for depth in range(1, longest + 1):
+    for depth in range(1, longest):
         maps.append(_possible(index, maps, depth, least))
-    known = materialize(_spelled(index, maps).groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
-    words = F.split("phrase", " ", -1)
-    candidates = known.withColumn("words", words).where(F.size("words") > 1)
-    part = lambda start, length: F.array_join(F.slice("words", start, length), " ")
+    known = materialize(_frequent(index, maps, longest, least))
+    candidates = known.where(F.size("words") > 1)
+    part = lambda start, length: F.slice("words", start, length)
     inside = candidates.where(F.size("words") > 2).select(
-        "lang", "f", F.explode(F.array(part(1, F.size("words") - 1), part(2, F.size("words") - 1))).alias("phrase")
+        "lang", "f", F.explode(F.array(part(1, F.size("words") - 1), part(2, F.size("words") - 1))).alias("words")
     )
-    free = candidates.join(inside, ["lang", "phrase", "f"], "left_anti")
-    cuts = free.select("lang", "phrase", F.col("f").alias("a"), "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", part(1, F.col("k")).alias("first"), part(F.col("k") + 1, F.size("words")).alias("rest")
+    free = candidates.join(inside, ["lang", "words", "f"], "left_anti")
+    cuts = free.select("lang", F.col("f").alias("a"), "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
+        "lang", "words", "a", "k", part(1, F.col("k")).alias("first"), part(F.col("k") + 1, F.size("words")).alias("rest")
     )
     exact = lambda c: F.col(c).cast("decimal(19,0)")
     scored = (
-        cuts.join(known.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"])
-        .join(known.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
+        cuts.join(known.select("lang", F.col("words").alias("first"), F.col("f").alias("l")), ["lang", "first"])
+        .join(known.select("lang", F.col("words").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
         .join(totals, "lang")
         .withColumn("above", F.lit(1000).cast("decimal(4,0)") * exact("a")).withColumn("below", exact("l") * exact("r"))
         .withColumn("score", F.expr("cast(above as decimal(19,0)) * cast(n as decimal(19,0)) div below"))
-        .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-        .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+        .groupBy("lang", "words", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+        .select("lang", "words", "a", "cut.l", "cut.r", "n", "cut.score")
     )
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    first = materialize(scored.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top).drop("rank"))  # with all ties of the last
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = _spelled(index, first).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,10 +49,18 @@ def test_only_phrases_that_may_be_frequent_are_spelled_out(spark):
     maps = []
     for depth in (1, 2, 3):
         maps.append(collocations._possible(index, maps, depth, 100))
-    found = collocations._spelled(index, maps).groupBy("phrase").sum("n").collect()
+    found = collocations._spelled(index, collocations._frequent(index, maps, 3, least=1)).select("phrase", "f").collect()
     assert sorted(map(tuple, found)) == [("of", 300), ("of the", 300), ("the", 300)]
 
 
+def test_a_task_passes_each_phrase_on_once_for_all_its_shards(spark):
+    documents = spark.createDataFrame([("en", f"of the w{i}") for i in range(300)], "lang string, text string")
+    index = collocations.word_index(documents.coalesce(1), "lang", "text", 2, shard=50)
+    maps = [collocations._possible(index, [], 1, 100)]
+    counts = [n for row in collocations._counted(index.coalesce(1), maps, 2).collect() for n in row.counts]
+    assert index.count() > 10 and counts == [300, 300, 300]
+
+
 def test_texts_are_split_in_slices_without_losing_words(monkeypatch):
     text = ("word another. " * 50 + "long" * 40 + " end").encode()
     whole = [w for part in collocations._tokens(text) for w in part]
